@@ -50,4 +50,4 @@ def alert_narrative(zone_key, zone_name) -> Column:
 def spoken_text(narrative) -> Column:
     """Text before the first ``Action:`` (case-sensitive), stripped of surrounding white space."""
     head = F.substring_index(_c(narrative), "Action:", 1)
-    return F.regexp_replace(head, r"^\s+|\s+$", "")
+    return F.regexp_replace(head, r"(?U)^\s+|\s+$", "")

@@ -114,3 +114,32 @@ def interpolate_linear(t: Column, pt: Column, pv: Column, nt: Column, nv: Column
             .when(pt == t, pv)
             .when(nv.isNull(), pv)
             .otherwise(slope * (t - pt) + pv))
+
+
+def _last_k(arr: Column, k: int) -> Column:
+    return F.slice(arr, F.greatest(F.size(arr) - F.lit(k - 1), F.lit(1)), k)
+
+
+def trailing_list(df: DataFrame, keys, order_cols, bucket: Column, value: str, size: int,
+                  name: str) -> DataFrame:
+    """Adds ``name``: the ``value`` of the last ``size`` rows of the key up to and including this
+    one, oldest first. Each bucket passes its last ``size - 1`` values to the next buckets."""
+    keys = list(keys)
+    b = df.withColumn("_bk", bucket)
+    w = Window.partitionBy(*keys, "_bk").orderBy(*order_cols)
+    b = (b.withColumn("_local", F.collect_list(value).over(w.rowsBetween(-(size - 1), CUR)))
+          .withColumn("_li", F.row_number().over(w)))
+    tails = b.groupBy(*keys, "_bk").agg(F.max_by("_local", "_li").alias("_tail"))
+    tails = tails.withColumn("_tail", _last_k(F.col("_tail"), max(size - 1, 1)))
+    # Every bucket holds at least one row, so the previous size - 1 buckets cover the carry.
+    ws = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(-(max(size - 1, 1)), -1)
+    carry = tails.select(*keys, "_bk", F.flatten(F.collect_list("_tail").over(ws)).alias("_carry"))
+    out = _join_keys(b, carry, keys + ["_bk"])
+    empty = F.filter(F.col("_local"), lambda x: F.lit(False))  # typed empty array
+    carried = F.coalesce(F.col("_carry"), empty)
+    need = F.greatest(F.lit(size) - F.col("_li"), F.lit(0))
+    prefix = F.when(need > 0, F.slice(carried, F.greatest(F.size(carried) - need + 1, F.lit(1)), need))
+    full = F.concat(F.coalesce(prefix, empty), F.col("_local"))
+    if size - 1 == 0:
+        full = F.col("_local")
+    return out.withColumn(name, _last_k(full, size)).drop("_bk", "_local", "_li", "_carry")
