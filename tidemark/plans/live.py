@@ -253,35 +253,39 @@ def alert_dispatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("agencies"), F.array(F.lit(DEFAULT_AGENCY))).alias("agencies"))
 
 
-def baseline_lookup_from_tables(zone_rows: DataFrame, global_rows: DataFrame, zones: DataFrame):
-    from tidemark.operators.baselines_io import baseline_lookup
-    return baseline_lookup(zone_rows, global_rows, zones)
-
-
-def current_baseline(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    """The baseline in force at clock time ``as_of``: that of the latest tick's worst zone state
-    among readings that had arrived by then, else the global row of the clock's month."""
-    from tidemark.operators.baselines import normalize_stats
-    from tidemark.operators.baselines_io import baseline_lookup
-    t = Tables(spark, data_dir)
-    g = offline.global_baselines(spark, data_dir)
-    z = offline.zone_baselines(spark, data_dir)
+def current_baseline(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The baseline in force at clock time ``as_of`` (default: the latest arrival).
+
+    The live state is the worst zone state of the latest tick among readings that had arrived by
+    then; its zone and month select a row of the serving lookup. Without a state, the global row
+    for the month of ``as_of``.
+    """
+    from tidemark.plans.baseline_docs import serving_lookup
     scored = scored_by_zone(spark, data_dir)
-    as_of_col = F.lit(as_of).cast("timestamp")
-    arrived = scored.where(F.col("arrived_at") <= as_of_col)
+    if as_of is None:
+        clock = scored.agg(F.max("arrived_at").alias("_clock"))
+    else:
+        clock = spark.range(1).select(F.lit(as_of).cast("timestamp").alias("_clock"))
+    arrived = scored.crossJoin(F.broadcast(clock)).where(F.col("arrived_at") <= F.col("_clock"))
     ticks = rd.worst_zone_per_tick(arrived)
     state = (ticks.orderBy(F.col("tick").desc()).limit(1)
              .join(arrived.select("reading_id", "ts"), "reading_id", "inner")
-             .select("zone_key", F.month("ts").alias("month")))
-    lookup = baseline_lookup(normalize_stats(z.select("zone_key", "month", *STAT_COLUMNS)),
-                             normalize_stats(g.select("month", *STAT_COLUMNS)), t.sea_zones)
-    with_state = state.join(F.broadcast(lookup), ["zone_key", "month"], "inner").select(
-        "zone_key", "month", *STAT_COLUMNS)
-    fallback = (lookup.where(F.col("zone_key").isNull() & (F.col("month") == F.month(as_of_col)))
-                .select("zone_key", "month", *STAT_COLUMNS))
+             .select("zone_key", F.month("ts").alias("month"), F.lit(True).alias("_has")))
+    lookup = serving_lookup(spark, data_dir)  # bounded: (zones + 1) x 12 rows
+    cols = ["zone_key", "month", *STAT_COLUMNS]
+    zone_rows = lookup.where(F.col("zone_key").isNotNull()).select(
+        "zone_key", "month", F.struct(*STAT_COLUMNS).alias("_z"))
+    global_rows = lookup.where(F.col("zone_key").isNull()).select("month", F.struct(*STAT_COLUMNS).alias("_g"))
+    # A zone outside the lookup's keys is served the global row of the month.
+    with_state = (state.join(F.broadcast(zone_rows), ["zone_key", "month"], "left")
+                  .join(F.broadcast(global_rows), "month", "left")
+                  .withColumn("_s", F.coalesce("_z", "_g"))
+                  .select("zone_key", "month", *[F.col("_s." + c).alias(c) for c in STAT_COLUMNS]))
     has_state = state.agg((F.count(F.lit(1)) > 0).alias("has_state"))
-    fb = fallback.crossJoin(F.broadcast(has_state)).where(~F.col("has_state")).drop("has_state")
-    return with_state.unionByName(fb)
+    fallback = (lookup.where(F.col("zone_key").isNull()).crossJoin(F.broadcast(clock))
+                .where(F.col("month") == F.month("_clock")).crossJoin(F.broadcast(has_state))
+                .where(~F.col("has_state")).select(*cols))
+    return with_state.unionByName(fallback)
 
 
 def readings_log_rows(scored: DataFrame) -> DataFrame:

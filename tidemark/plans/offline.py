@@ -296,3 +296,73 @@ def score_survey_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _apply_baseline(obs.join(F.broadcast(g), "month", "left"))
     return df.select("btl_cnt", "month", "temp_z", "sal_z", "oxygen_z", "anomaly_score",
                      "anomaly_label", "is_anomaly")
+
+PERIOD_ASOF_SQL_CTE = r"""
+rq AS (
+  SELECT DISTINCT CAST(req_year AS INTEGER) AS req_year, CAST(req_month AS INTEGER) AS req_month
+  FROM requests WHERE req_month BETWEEN 1 AND 12 AND req_year <> 0
+),
+rz AS (SELECT r.*, z.zone_key, z.near_lat, z.near_lon FROM rq r CROSS JOIN sea_zones z),
+cand AS (
+  SELECT r.req_year, r.req_month, r.zone_key, h.year, h.month, o.rk
+  FROM rz r
+  JOIN (VALUES (0, 0), (1, 1), (2, -1), (3, 2), (4, -2)) o(rk, off) ON true
+  JOIN hist h ON h.zone_key = r.zone_key AND h.month = r.req_month + o.off AND h.year <= r.req_year
+             AND h.temp_mean IS NOT NULL
+),
+best AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (PARTITION BY req_year, req_month, zone_key ORDER BY year DESC, rk) = 1
+),
+pa AS (
+  SELECT r.req_year, r.req_month, r.zone_key, r.near_lat, r.near_lon, CAST(b.year AS INTEGER) AS matched_year,
+         CAST(b.month AS INTEGER) AS matched_month, CAST(b.month - r.req_month AS INTEGER) AS month_offset,
+         CAST(r.req_year - b.year AS INTEGER) AS years_back
+  FROM rz r LEFT JOIN best b USING (req_year, req_month, zone_key)
+)"""
+
+SNAPSHOT_SQL_CTE = r"""
+sn AS (
+  SELECT p.*, h.temp_count, h.temp_mean AS t, coalesce(h.sal_mean, b.sal_mean) AS s,
+         coalesce(h.oxygen_mean, b.oxygen_mean) AS o, b.temp_mean AS btm, greatest(b.temp_std, 1e-6) AS bts,
+         b.sal_mean AS bsm, greatest(b.sal_std, 1e-6) AS bss, b.oxygen_mean AS bom, greatest(b.oxygen_std, 1e-6) AS bos
+  FROM pa p LEFT JOIN hist h ON h.zone_key = p.zone_key AND h.year = p.matched_year AND h.month = p.matched_month
+  LEFT JOIN zb b ON b.zone_key = p.zone_key AND b.month = p.req_month
+),
+snz AS (SELECT *, (t - btm) / bts AS tz, (s - bsm) / bss AS sz, (o - bom) / bos AS oz FROM sn),
+sns AS (
+  SELECT *, CASE WHEN tz IS NULL OR sz IS NULL OR oz IS NULL THEN NULL
+                 ELSE 0.3e0 - 0.2e0 * greatest(abs(tz), abs(sz), abs(oz)) END AS score FROM snz
+)"""
+
+SNAPSHOT_SELECT = r"""
+SELECT req_year, req_month, zone_key,
+       array_to_string(list_transform(string_split(lower(replace(zone_key, '-', ' ')), ' '),
+                       lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS zone,
+       make_timestamp(req_year, req_month, 15, 12, 0, 0) AS ts,
+       CASE WHEN matched_year IS NULL THEN NULL ELSE round_even(t * 1e2, 0) / 1e2 END AS temp_c,
+       CASE WHEN matched_year IS NULL THEN NULL ELSE round_even(s * 1e3, 0) / 1e3 END AS salinity,
+       CASE WHEN matched_year IS NULL THEN NULL ELSE round_even(o * 1e3, 0) / 1e3 END AS dissolved_oxygen,
+       near_lat AS station_lat, near_lon AS station_lon,
+       CASE WHEN matched_year IS NULL THEN 0.0e0 ELSE round_even(score * 1e4, 0) / 1e4 END AS anomaly_score,
+       CASE WHEN matched_year IS NULL THEN 'NO DATA' WHEN score < -0.115e0 THEN 'CRITICAL' WHEN score < -0.09e0 THEN 'ALERT'
+            WHEN score < -0.05e0 THEN 'WATCH' ELSE 'NORMAL' END AS anomaly_label,
+       CASE WHEN matched_year IS NULL THEN false ELSE score < -0.05e0 END AS is_anomaly,
+       struct_pack(temp := CASE WHEN matched_year IS NULL THEN 0.0e0 ELSE round_even(tz * 1e3, 0) / 1e3 END,
+                   salinity := CASE WHEN matched_year IS NULL THEN 0.0e0 ELSE round_even(sz * 1e3, 0) / 1e3 END,
+                   oxygen := CASE WHEN matched_year IS NULL THEN 0.0e0 ELSE round_even(oz * 1e3, 0) / 1e3 END) AS z_scores,
+       matched_year, matched_month, CASE WHEN matched_year IS NULL THEN NULL ELSE temp_count END AS sample_count
+FROM sns"""
+
+
+def period_asof_sql(requests_cte: str) -> str:
+    """Reference SQL for period_asof over a ``requests`` CTE (req_year, req_month)."""
+    return compose(OBSERVATIONS_SQL, NEAREST_ZONE_SQL, ZONE_HISTORY_SQL, requests_cte, PERIOD_ASOF_SQL_CTE,
+                   select="SELECT req_year, req_month, zone_key, matched_year, matched_month, month_offset, "
+                          "years_back FROM pa")
+
+
+def historical_snapshot_sql(requests_cte: str) -> str:
+    """Reference SQL for historical_snapshot over a ``requests`` CTE (req_year, req_month)."""
+    return compose(OBSERVATIONS_SQL, GLOBAL_BASELINES_SQL, ZONE_BASELINES_SQL, NEAREST_ZONE_SQL,
+                   ZONE_HISTORY_SQL, requests_cte, PERIOD_ASOF_SQL_CTE, SNAPSHOT_SQL_CTE, select=SNAPSHOT_SELECT)
