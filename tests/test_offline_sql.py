@@ -22,3 +22,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_offline_matches_sql(spark, sf_dir, duck, job, sql, keys):
     assert_same_rows(job(spark, sf_dir), duck, sql, keys=keys)
+
+
+def test_training_tables_match_sql(spark, sf_dir, duck):
+    from tidemark.plans import models
+    for job, sql, keys in [(models.training_features, models.TRAINING_FEATURES_SQL, ["btl_cnt"]),
+                           (models.zone_training_features, models.ZONE_TRAINING_FEATURES_SQL, ["zone_key", "btl_cnt"]),
+                           (models.normal_core, models.NORMAL_CORE_SQL, ["btl_cnt"]),
+                           (models.normal_core_by_zone, models.NORMAL_CORE_BY_ZONE_SQL, ["zone_key", "btl_cnt"])]:
+        assert_same_rows(job(spark, sf_dir), duck, sql, keys=keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import round_even
 from tidemark.operators import cleaning, features as ft, forest as fr
 from tidemark.operators.zones import box_members
-from tidemark.plans import offline, series, store
+from tidemark.plans import offline, series, sqltext, store
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import Tables
 
@@ -167,3 +167,44 @@ def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("model_key", "n_nodes", "n_trees",
                     (F.coalesce(F.col("_s"), F.lit(True)) & F.col("_bad").isNull() & F.col("_mbad").isNull())
                     .alias("scores_equal")))
+
+
+# --- Reference SQL (DuckDB) -----------------------------------------------------------------
+
+def _z(v: str, b: str) -> str:
+    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN b.{b}_mean IS NULL OR b.{b}_std IS NULL OR b.{b}_std <= 0 "
+            f"THEN 0.0e0 ELSE ({v} - b.{b}_mean) / b.{b}_std END")
+
+
+_FINITE = " AND ".join(f"{z} IS NOT NULL AND NOT isnan({z}) AND NOT isinf({z})" for z in ft.Z_COLUMNS)
+TRAINING_SQL_CTE = f"""
+tf_all AS (
+  SELECT o.btl_cnt, CAST(month(o.ts) AS INTEGER) AS month, {_z('o.temp_c', 'temp')} AS temp_z,
+         {_z('o.salinity', 'sal')} AS sal_z, {_z('o.dissolved_oxygen', 'oxygen')} AS oxygen_z
+  FROM obs o LEFT JOIN gb b ON b.month = month(o.ts)
+  WHERE o.station_lat BETWEEN 27 AND 38 AND o.station_lon BETWEEN -125 AND -115
+    AND o.dissolved_oxygen BETWEEN 0 AND 15 AND o.ts IS NOT NULL AND o.temp_c IS NOT NULL AND o.salinity IS NOT NULL
+),
+tf AS (SELECT * FROM tf_all WHERE {_FINITE}),
+ztf_all AS (
+  SELECT z.zone_key, o.btl_cnt, CAST(month(o.ts) AS INTEGER) AS month, {_z('o.temp_c', 'temp')} AS temp_z,
+         {_z('o.salinity', 'sal')} AS sal_z, {_z('o.dissolved_oxygen', 'oxygen')} AS oxygen_z
+  FROM obs o JOIN sea_zones z
+    ON o.station_lat BETWEEN z.box_lat - z.radius_deg AND z.box_lat + z.radius_deg
+   AND o.station_lon BETWEEN z.box_lon - z.radius_deg AND z.box_lon + z.radius_deg
+  LEFT JOIN zb b ON b.zone_key = z.zone_key AND b.month = month(o.ts)
+  WHERE o.dissolved_oxygen BETWEEN 0 AND 15
+),
+ztf AS (SELECT * FROM ztf_all WHERE {_FINITE})"""
+def _CORE(k):
+    return " AND ".join(f"abs({z}) <= {k}e0" for z in ft.Z_COLUMNS)
+
+
+_BASE = (offline.OBSERVATIONS_SQL, offline.GLOBAL_BASELINES_SQL, offline.ZONE_BASELINES_SQL, TRAINING_SQL_CTE)
+TRAINING_FEATURES_SQL = sqltext.compose(*_BASE, select="SELECT * FROM tf")
+ZONE_TRAINING_FEATURES_SQL = sqltext.compose(*_BASE, select="SELECT * FROM ztf")
+NORMAL_CORE_SQL = sqltext.compose(*_BASE, select=f"SELECT * FROM tf WHERE {_CORE(0.65)}")
+NORMAL_CORE_BY_ZONE_SQL = sqltext.compose(*_BASE, f"""
+zc AS (SELECT *, {_CORE(0.9)} AS core FROM ztf),
+zh AS (SELECT zone_key, bool_or(core) AS has FROM zc GROUP BY zone_key)""", select="""
+SELECT zc.zone_key, btl_cnt, month, temp_z, sal_z, oxygen_z FROM zc JOIN zh USING (zone_key) WHERE core OR NOT has""")

@@ -165,3 +165,28 @@ def stream_buffer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     snaps = logs.read_log(spark, out + "/snapshots")
     return logs.latest_per_key(snaps, ["device_id"]).select("device_id", "emitted_at", "readings")
+
+
+# --- Reference SQL (DuckDB) for stream results that equal a batch result -----------------------
+
+def _live_sql():
+    from tidemark.plans import live as lv
+    return lv
+
+
+STREAM_SCORE_READINGS_SQL = _live_sql().compose(*_live_sql()._ZONE_BASE, select="""
+SELECT * EXCLUDE (arrived_at, baseline_source) FROM sz WHERE anomaly_score IS NOT NULL""")
+STREAM_LATEST_STATE_SQL = _live_sql().compose(*_live_sql()._ZONE_BASE, select=f"""
+SELECT zone_key, reading_id, ts, temp_c, salinity, dissolved_oxygen, station_lat, station_lon, anomaly_score,
+       anomaly_label, is_anomaly, '{LATEST_STATE_SOURCE}' AS source
+FROM sz WHERE anomaly_score IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY zone_key ORDER BY arrived_at DESC, reading_id DESC) = 1""")
+STREAM_ALERT_DEDUP_SQL = r"""
+WITH nn AS (
+  SELECT alert_id, zone_key, narrative,
+         lag(narrative) OVER (PARTITION BY zone_key ORDER BY raised_at, alert_id) AS prev
+  FROM alert_texts WHERE narrative IS NOT NULL
+)
+SELECT alert_id, zone_key,
+       regexp_replace(split_part(narrative, 'Action:', 1), '^\s+|\s+$', '', 'g') AS spoken
+FROM nn WHERE prev IS NULL OR prev <> narrative"""
