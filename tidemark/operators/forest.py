@@ -81,8 +81,10 @@ def sample_rows(features: DataFrame, trees: DataFrame, seed: int) -> DataFrame:
     tree_ids = F.sequence(F.lit(0), F.col("n_trees") - 1)
     small = F.col("n") <= F.col("psi") * EXACT_SAMPLING_FACTOR
 
+    # A model with at most psi rows gives every tree all of its rows.
+    whole = f.where(F.col("n") <= F.col("psi")).select("*", F.explode(tree_ids).alias("tree_id"))
     # Exact path: rank every row of a small model per tree by a seeded hash.
-    ex = (f.where(small).select("*", F.explode(tree_ids).alias("tree_id"))
+    ex = (f.where(small & (F.col("n") > F.col("psi"))).select("*", F.explode(tree_ids).alias("tree_id"))
           .withColumn("_h", _unit_hash(F.lit(seed), F.col("model_key"), F.col("tree_id"), F.col("row_key"))))
     from pyspark.sql import Window
     w = Window.partitionBy("model_key", "tree_id").orderBy("_h", "row_key")
@@ -108,7 +110,7 @@ def sample_rows(features: DataFrame, trees: DataFrame, seed: int) -> DataFrame:
     first = first.withColumn("_r", F.row_number().over(wj)).where(F.col("_r") <= F.col("psi"))
     pooled = first.join(pool.select("model_key", "_idx", "row_key", *FEATURES), ["model_key", "_idx"])
     cols = ["model_key", "tree_id", "row_key", *FEATURES]
-    return ex.select(*cols).unionByName(pooled.select(*cols))
+    return whole.select(*cols).unionByName(ex.select(*cols)).unionByName(pooled.select(*cols))
 
 
 def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
@@ -127,8 +129,8 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
         if usable.size == 0:
             nodes[node_id] = (depth, -1, 0.0, -1, -1, len(idx))
             return node_id
-        feat = int(rng.choice(usable))
-        thr = float(rng.uniform(lo[feat], hi[feat]))
+        feat = int(usable[rng.integers(usable.size)])
+        thr = float(lo[feat] + (hi[feat] - lo[feat]) * rng.random())
         if thr >= hi[feat]:
             thr = float(lo[feat])
         go_left = sub[:, feat] <= thr
