@@ -95,3 +95,15 @@ def test_small_model_uses_every_row(spark):
     samples = fr.sample_rows(f, f.select("model_key").distinct().withColumn("n_trees", F.lit(5)), 42)
     per_tree = samples.groupBy("tree_id").agg(F.count_distinct("row_key").alias("n")).collect()
     assert len(per_tree) == 5 and all(r.n == 40 for r in per_tree)
+
+
+def test_scoring_in_model_batches_equals_one_broadcast(spark, synthetic, monkeypatch):
+    two = synthetic.unionByName(synthetic.withColumn("model_key", F.lit("other")))
+    nodes, meta = fr.fit_forests(two, 20, 0.25, seed=42)
+    rows = two.withColumnRenamed("model_key", "zone_key").withColumnRenamed("row_key", "btl_cnt")
+    one = fr.score_rows(spark, nodes, meta, rows)
+    per_model = nodes.where(F.col("model_key") == "global").count()
+    monkeypatch.setattr(fr, "BROADCAST_NODE_LIMIT", per_model + 1)
+    assert len(fr.model_batches(nodes, per_model + 1)) == 2
+    split = fr.score_rows(spark, nodes, meta, rows)
+    assert one.exceptAll(split).isEmpty() and split.exceptAll(one).isEmpty()

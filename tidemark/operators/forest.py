@@ -207,12 +207,36 @@ class ForestArrays:
         return -np.power(2.0, -mean_path / avg_path(psi))
 
 
-def load_arrays(nodes: DataFrame, meta: DataFrame) -> ForestArrays:
-    """Collect node tables of bounded size into arrays (checked against the broadcast limit)."""
+def model_batches(nodes: DataFrame, limit: int | None = None) -> list[list[str]]:
+    """Model keys grouped so that each group's node count stays within ``limit``.
+
+    One model has at most trees x 511 nodes, so a group always fits; many models are split over
+    several broadcasts instead of one that grows with the number of models.
+    """
+    limit = BROADCAST_NODE_LIMIT if limit is None else limit
+    counts = sorted((r.model_key, r.n) for r in nodes.groupBy("model_key").agg(F.count(F.lit(1)).alias("n"))
+                    .collect())
+    batches, current, size = [], [], 0
+    for key, n in counts:
+        if current and size + n > limit:
+            batches.append(current)
+            current, size = [], 0
+        current.append(key)
+        size += n
+    if current:
+        batches.append(current)
+    return batches
+
+
+def load_arrays(nodes: DataFrame, meta: DataFrame, keys: list[str] | None = None) -> ForestArrays:
+    """Collect the node tables of ``keys`` (all models by default) into arrays; their size is
+    checked against the broadcast limit."""
+    if keys is not None:
+        nodes = nodes.where(F.col("model_key").isin(keys))
     n_nodes = nodes.count()
     if n_nodes > BROADCAST_NODE_LIMIT:
         raise ValueError(f"{n_nodes} forest nodes exceed the broadcast limit {BROADCAST_NODE_LIMIT}; "
-                         "score such model sets with score_cogrouped")
+                         "use model_batches to split the models")
     pdf = nodes.toPandas()
     sizes = {r["model_key"]: int(r["sample_size"]) for r in meta.select("model_key", "sample_size").collect()}
     return ForestArrays(pdf, sizes)
@@ -280,6 +304,14 @@ def score_rows(spark: SparkSession, nodes: DataFrame, meta: DataFrame, rows: Dat
     r = rows.join(F.broadcast(keys), F.col(zone_col) == F.col("_mk"), "left")
     r = r.withColumn("model_key", F.coalesce(F.col("_mk"), F.lit(fallback))).drop("_mk", "offset")
     r = r.join(F.broadcast(meta.select("model_key", "offset")), "model_key", "left")
-    arrays = load_arrays(nodes, meta)
-    scored = raw_score_column(spark, arrays, r)
+    batches = model_batches(nodes)
+    if len(batches) <= 1:
+        scored = raw_score_column(spark, load_arrays(nodes, meta), r)
+    else:
+        # Beyond one broadcast: each batch of models is broadcast on its own and scores its rows.
+        parts = [raw_score_column(spark, load_arrays(nodes, meta, keys), r.where(F.col("model_key").isin(keys)))
+                 for keys in batches]
+        scored = parts[0]
+        for p in parts[1:]:
+            scored = scored.unionByName(p)
     return scored.withColumn("anomaly_score", F.col("raw_score") - F.col("offset")).drop("raw_score", "offset")

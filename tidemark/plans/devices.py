@@ -24,9 +24,14 @@ def telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_telemetry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse device lines; write typed telemetry and the quarantine of bad lines as tables."""
     out_dir = out_dir or new_run_dir(spark, "telemetry")
-    rows, bad = tm.ingest(Tables(spark, data_dir).device_lines)
-    rows.write.mode("error").parquet(out_dir + "/telemetry")
-    bad.write.mode("error").parquet(out_dir + "/quarantine")
+    # Parse once: both outputs come from the same parsed lines (recomputable if an executor is lost).
+    parsed = tm.parse_lines(Tables(spark, data_dir).device_lines).persist()
+    try:
+        tm.with_spikes(tm.typed_readings(parsed)).select(*tm.TELEMETRY_COLUMNS) \
+            .write.mode("error").parquet(out_dir + "/telemetry")
+        tm.quarantine(parsed).write.mode("error").parquet(out_dir + "/quarantine")
+    finally:
+        parsed.unpersist()
     store.register(spark, data_dir, "telemetry", out_dir + "/telemetry")
     return spark.read.parquet(out_dir + "/telemetry")
 

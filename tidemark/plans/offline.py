@@ -366,3 +366,9 @@ def historical_snapshot_sql(requests_cte: str) -> str:
     """Reference SQL for historical_snapshot over a ``requests`` CTE (req_year, req_month)."""
     return compose(OBSERVATIONS_SQL, GLOBAL_BASELINES_SQL, ZONE_BASELINES_SQL, NEAREST_ZONE_SQL,
                    ZONE_HISTORY_SQL, requests_cte, PERIOD_ASOF_SQL_CTE, SNAPSHOT_SQL_CTE, select=SNAPSHOT_SELECT)
+
+
+def observations_from_csv(spark: SparkSession, bottle_csv: str, cast_csv: str) -> DataFrame:
+    """The observation table built straight from the survey's raw CSV exports."""
+    from tidemark.sources import raw
+    return cleaning.clean_observations(raw.read_bottle_csv(spark, bottle_csv), raw.read_cast_csv(spark, cast_csv))
