@@ -102,8 +102,8 @@ def test_scoring_in_model_batches_equals_one_broadcast(spark, synthetic, monkeyp
     nodes, meta = fr.fit_forests(two, 20, 0.25, seed=42)
     rows = two.withColumnRenamed("model_key", "zone_key").withColumnRenamed("row_key", "btl_cnt")
     one = fr.score_rows(spark, nodes, meta, rows)
-    per_model = nodes.where(F.col("model_key") == "global").count()
+    per_model = nodes.groupBy("model_key").count().agg(F.max("count")).first()[0]
     monkeypatch.setattr(fr, "BROADCAST_NODE_LIMIT", per_model + 1)
-    assert len(fr.model_batches(nodes, per_model + 1)) == 2
+    assert len(fr.model_batches(nodes)) == 2
     split = fr.score_rows(spark, nodes, meta, rows)
     assert one.exceptAll(split).isEmpty() and split.exceptAll(one).isEmpty()
