@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scoring import training_z
 from tidemark.operators.baselines import STAT_COLUMNS
+from tidemark.operators.joins import broadcast_if_small
 
 Z_COLUMNS = ["temp_z", "sal_z", "oxygen_z"]
 # Absolute z-score limits of the normal core: global model and zone models.
@@ -41,7 +42,7 @@ def global_features(obs: DataFrame, global_rows: DataFrame) -> DataFrame:
 def zone_features(members: DataFrame, zone_rows: DataFrame) -> DataFrame:
     """z-scores of zone-square members against their zone's month baseline (stored stds)."""
     m = members.withColumn("month", F.month("ts").cast("int"))
-    df = _with_z(m.join(F.broadcast(_b(zone_rows, ["zone_key", "month"])), ["zone_key", "month"], "left"))
+    df = _with_z(m.join(broadcast_if_small(_b(zone_rows, ["zone_key", "month"])), ["zone_key", "month"], "left"))
     return df.select("zone_key", "btl_cnt", "month", *Z_COLUMNS)
 
 
@@ -65,5 +66,5 @@ def normal_core_by_zone(features: DataFrame, limit: float = ZONE_CORE_LIMIT) ->
     """Per zone, its core (all |z| within ``limit``); a zone with an empty core keeps all rows."""
     f = features.withColumn("_core", _in_core(limit))
     has = f.groupBy("zone_key").agg(F.bool_or("_core").alias("_has"))  # one row per zone
-    return (f.join(F.broadcast(has), "zone_key").where(F.col("_core") | ~F.col("_has"))
+    return (f.join(broadcast_if_small(has), "zone_key").where(F.col("_core") | ~F.col("_has"))
             .drop("_core", "_has"))

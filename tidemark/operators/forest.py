@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.joins import broadcast_if_small
+
 FEATURES = ["temp_z", "sal_z", "oxygen_z"]
 MAX_SAMPLE = 256
 TREE_BLOCK = 16
@@ -76,7 +78,7 @@ def sample_rows(features: DataFrame, trees: DataFrame, seed: int) -> DataFrame:
     """
     n = features.groupBy("model_key").agg(F.count(F.lit(1)).alias("n"))
     plan = n.join(trees, "model_key").withColumn("psi", F.least(F.col("n"), F.lit(MAX_SAMPLE)))
-    plan = F.broadcast(plan)  # one row per model
+    plan = broadcast_if_small(plan)  # one row per model
     f = features.join(plan, "model_key")
     tree_ids = F.sequence(F.lit(0), F.col("n_trees") - 1)
     small = F.col("n") <= F.col("psi") * EXACT_SAMPLING_FACTOR
@@ -287,7 +289,7 @@ def fit_forests(features: DataFrame, n_trees: int, contamination: float, seed: i
     quantile = (F.percentile_approx("raw_score", float(contamination), 100000) if big
                 else F.percentile("raw_score", F.lit(float(contamination))))
     off = scored.groupBy("model_key").agg(quantile.alias("offset"))
-    share = scored.join(F.broadcast(off), "model_key").groupBy("model_key").agg(
+    share = scored.join(broadcast_if_small(off), "model_key").groupBy("model_key").agg(
         F.avg(F.when(F.col("raw_score") - F.col("offset") < 0, 1.0).otherwise(0.0)).alias("share_below_zero"))
     meta = (base.join(off, "model_key").join(share, "model_key")
             .select("model_key", F.col("n_trees").cast("int"), F.col("sample_size").cast("int"),
@@ -301,9 +303,9 @@ def score_rows(spark: SparkSession, nodes: DataFrame, meta: DataFrame, rows: Dat
     """Adds ``model_key`` (the row's zone model if stored, else ``fallback``) and
     ``anomaly_score`` = raw score - offset; lower is more anomalous."""
     keys = meta.select(F.col("model_key").alias("_mk"), "offset")
-    r = rows.join(F.broadcast(keys), F.col(zone_col) == F.col("_mk"), "left")
+    r = rows.join(broadcast_if_small(keys), F.col(zone_col) == F.col("_mk"), "left")
     r = r.withColumn("model_key", F.coalesce(F.col("_mk"), F.lit(fallback))).drop("_mk", "offset")
-    r = r.join(F.broadcast(meta.select("model_key", "offset")), "model_key", "left")
+    r = r.join(broadcast_if_small(meta.select("model_key", "offset")), "model_key", "left")
     batches = model_batches(nodes)
     if len(batches) <= 1:
         scored = raw_score_column(spark, load_arrays(nodes, meta), r)

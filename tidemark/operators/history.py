@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import precise_avg, round_even
 from tidemark.functions.scoring import (STD_FLOOR, is_anomaly, rule_score, severity_label,
                                         zone_display_name, z_struct)
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.zones import nearest_zone
 
 # Month offsets tried, in order, when the requested month has no data in a year.
@@ -69,7 +70,7 @@ def period_asof(requests: DataFrame, zones: DataFrame, history: DataFrame) -> Da
     req = valid_requests(requests)
     offs = F.array(*[F.lit(o) for o in MONTH_OFFSETS])
     zone_keys = zones.select("zone_key")
-    req_z = req.crossJoin(F.broadcast(zone_keys))  # output grain: one row per request and zone
+    req_z = req.crossJoin(broadcast_if_small(zone_keys))  # output grain: one row per request and zone
     probes = (req_z.select("*", F.posexplode(offs).alias("rank", "month_offset"))
               .withColumn("month", F.col("req_month") + F.col("month_offset"))
               .where(F.col("month").between(1, 12)))
@@ -124,8 +125,8 @@ def historical_snapshot(requests: DataFrame, zones: DataFrame, history: DataFram
     h = history.select("zone_key", F.col("year").alias("matched_year"),
                        F.col("month").alias("matched_month"), "temp_count", "temp_mean",
                        "sal_mean", "oxygen_mean")
-    b = F.broadcast(_b(zone_baselines).withColumnRenamed("month", "req_month"))
-    z = F.broadcast(zones.select("zone_key", "near_lat", "near_lon"))
+    b = broadcast_if_small(_b(zone_baselines).withColumnRenamed("month", "req_month"))
+    z = broadcast_if_small(zones.select("zone_key", "near_lat", "near_lon"))
     df = (p.join(h, ["zone_key", "matched_year", "matched_month"], "left")
           .join(b, ["zone_key", "req_month"], "left").join(z, "zone_key", "left"))
     temp = F.col("temp_mean")
@@ -159,7 +160,7 @@ def historical_snapshot(requests: DataFrame, zones: DataFrame, history: DataFram
 def zone_anomaly_calendar(history: DataFrame, zone_baselines: DataFrame) -> DataFrame:
     """Score every zone-month of the history against that zone's baseline for the month."""
     h = history.where(F.col("temp_mean").isNotNull())
-    df = h.join(F.broadcast(_b(zone_baselines)), ["zone_key", "month"], "left")
+    df = h.join(broadcast_if_small(_b(zone_baselines)), ["zone_key", "month"], "left")
     sal = F.coalesce(F.col("sal_mean"), F.col("b_sal_mean"))
     oxy = F.coalesce(F.col("oxygen_mean"), F.col("b_oxygen_mean"))
     df = _score_against(df, F.col("temp_mean"), sal, oxy)

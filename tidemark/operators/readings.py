@@ -15,6 +15,7 @@ from tidemark.functions.scoring import (is_anomaly, rule_score, serving_z, sever
                                         zone_display_name)
 from tidemark.functions.text import alert_narrative, threat_of, urgency_of
 from tidemark.operators.baselines import STAT_COLUMNS, normalize_stats
+from tidemark.operators.joins import broadcast_if_small
 
 MEASURE_COLUMNS = ["temp_c", "salinity", "dissolved_oxygen", "station_lat", "station_lon"]
 SCORED_COLUMNS = ["reading_id", "zone_key", "zone", "ts", *MEASURE_COLUMNS, "temp_z", "sal_z",
@@ -72,7 +73,7 @@ def score_by_zone(readings: DataFrame, zone_rows: DataFrame, global_rows: DataFr
     zs = [F.col(c).alias("z_" + c) for c in z.columns if c.startswith("b_")]
     z = z.select("zone_key", "month", *zs, F.lit(True).alias("_has_zone"))
     df = (readings.withColumn("month", F.month("ts"))
-          .join(F.broadcast(z), ["zone_key", "month"], "left")
+          .join(broadcast_if_small(z), ["zone_key", "month"], "left")
           .join(F.broadcast(g), "month", "left"))
     use_zone = F.col("_has_zone").isNotNull()
     for c in STAT_COLUMNS:
@@ -116,7 +117,7 @@ def worst_zone_per_tick(scored: DataFrame) -> DataFrame:
 def latest_zone_states(scored: DataFrame, zones: DataFrame) -> DataFrame:
     """Per sea zone, the scored row with a score that arrived last (arrived_at, then reading_id)."""
     s = scored.where(F.col("anomaly_score").isNotNull()).join(
-        F.broadcast(zones.select("zone_key")), "zone_key", "left_semi")
+        broadcast_if_small(zones.select("zone_key")), "zone_key", "left_semi")
     cols = [c for c in s.columns if c != "zone_key"]
     latest = s.groupBy("zone_key").agg(
         F.max_by(F.struct(*cols), F.struct("arrived_at", "reading_id")).alias("s"))

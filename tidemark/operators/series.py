@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import precise_avg, round_even
 from tidemark.functions.scoring import training_z, zone_display_name
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.sequencing import interpolate_linear, neighbours, positions
 
 VALUE_COLUMNS = ["temp_c", "salinity", "dissolved_oxygen", "station_lat", "station_lon"]
@@ -104,7 +105,7 @@ def stress_table(zone_means: DataFrame, zone_rows: DataFrame) -> DataFrame:
     b = zone_rows.select("zone_key", "month", *[F.col(c).alias("b_" + c) for c in
                          ["temp_mean", "temp_std", "sal_mean", "sal_std", "oxygen_mean", "oxygen_std"]])
     df = zone_means.withColumn("month", F.month("ts").cast("int")).join(
-        F.broadcast(b), ["zone_key", "month"], "left")
+        broadcast_if_small(b), ["zone_key", "month"], "left")
     df = (df.withColumn("temp_z", training_z("temp_c", "b_temp_mean", "b_temp_std", False))
             .withColumn("sal_z", training_z("salinity", "b_sal_mean", "b_sal_std", False))
             .withColumn("oxygen_z", training_z("dissolved_oxygen", "b_oxygen_mean", "b_oxygen_std", False)))
@@ -144,8 +145,8 @@ def peak_event_window(stress: DataFrame, half: int = EVENT_HALF_WIDTH,
              .agg(F.max_by("row_no", F.struct(F.col("stress"), -F.col("row_no"))).alias("_peak")))
     sizes = numbered.groupBy("zone_key").agg(F.count(F.lit(1)).alias("_n"))
     info = peaks.join(sizes, "zone_key")
-    # One row per zone with data: bounded by the zone dimension.
-    j = numbered.join(F.broadcast(info), "zone_key", "inner")
+    # One row per zone with data.
+    j = numbered.join(broadcast_if_small(info), "zone_key", "inner")
     kept = F.least(F.col("_peak"), F.lit(half)) + F.least(F.col("_n") - 1 - F.col("_peak"), F.lit(half)) + 1
     j = j.withColumn("fallback", kept < min_rows)
     window_rows = j.where(~F.col("fallback") & (F.abs(F.col("row_no") - F.col("_peak")) <= half))
@@ -212,7 +213,7 @@ def event_extremes(event: DataFrame, zone_rows: DataFrame, month: int = PULSE_TA
                                                             F.col("salinity").alias("v"))))
     ext = event.groupBy("zone_key").agg(hot.alias("hot"), low.alias("low"), sal.alias("sal"))
     b = zone_rows.where(F.col("month") == month).select("zone_key", "temp_mean", "sal_mean", "oxygen_mean")
-    ext = ext.join(F.broadcast(b), "zone_key", "left")
+    ext = ext.join(broadcast_if_small(b), "zone_key", "left")
     return ext.select(
         "zone_key", F.col("hot.ts").alias("hot_ts"), F.col("low.ts").alias("low_ts"),
         F.col("sal.ts").alias("sal_ts"),

@@ -13,17 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import broadcast_if_small
+
 # Grid cell edge in degrees for the cell equi-join.
 DEFAULT_CELL_DEG = 0.5
-# Largest zone-cell table that is broadcast; beyond it the join shuffles on the cell key.
-BROADCAST_ROW_LIMIT = 2_000_000
 # Distance limit (degrees) for nearest-zone assignment.
 NEAREST_MAX_DEG = 0.35
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension side only when its size is proven small."""
-    return F.broadcast(df) if df.count() <= limit else df
+def _maybe_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast a zone-cell table only when its size is proven small."""
+    return broadcast_if_small(df)
 
 
 def _cells(lo, hi, cell: float):

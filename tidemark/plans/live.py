@@ -10,6 +10,7 @@ from tidemark.functions.scoring import z_struct, zone_display_name
 from tidemark.functions.text import alert_narrative, threat_of, urgency_of
 from tidemark.operators import readings as rd
 from tidemark.operators.baselines import STAT_COLUMNS
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.sequencing import positions
 from tidemark.plans import offline, store
 from tidemark.plans.offline import (GLOBAL_BASELINES_SQL, NORMALISED_GLOBAL_SQL, OBSERVATIONS_SQL,
@@ -219,7 +220,7 @@ def worst_zone_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_tick_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-zone reading series aligned by position in time order, cut to the shortest series."""
     t = Tables(spark, data_dir)
-    r = readings(spark, data_dir).join(F.broadcast(t.sea_zones.select("zone_key")), "zone_key",
+    r = readings(spark, data_dir).join(broadcast_if_small(t.sea_zones.select("zone_key")), "zone_key",
                                        "left_semi")
     p = positions(r, ["zone_key"], ["ts", "reading_id"], F.date_trunc("day", "ts"), "tick_index")
     m = r.groupBy("zone_key").count().agg(F.min("count").alias("m"))
@@ -244,7 +245,7 @@ def alert_dispatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     w = rd.worst_current_zone(scored_by_zone(spark, data_dir), t.sea_zones)
     ag = t.zone_agencies.select("zone_key", "agencies")
-    df = w.join(F.broadcast(ag), "zone_key", "left")
+    df = w.join(broadcast_if_small(ag), "zone_key", "left")
     return df.select(
         "zone_key",
         F.concat(F.lit(REPORT_TITLE_PREFIX), F.upper(zone_display_name("zone_key"))).alias("title"),
@@ -277,7 +278,7 @@ def current_baseline(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
         "zone_key", "month", F.struct(*STAT_COLUMNS).alias("_z"))
     global_rows = lookup.where(F.col("zone_key").isNull()).select("month", F.struct(*STAT_COLUMNS).alias("_g"))
     # A zone outside the lookup's keys is served the global row of the month.
-    with_state = (state.join(F.broadcast(zone_rows), ["zone_key", "month"], "left")
+    with_state = (state.join(broadcast_if_small(zone_rows), ["zone_key", "month"], "left")
                   .join(F.broadcast(global_rows), "month", "left")
                   .withColumn("_s", F.coalesce("_z", "_g"))
                   .select("zone_key", "month", *[F.col("_s." + c).alias(c) for c in STAT_COLUMNS]))

@@ -52,3 +52,12 @@ def read_series_csv(spark: SparkSession, path: str, schema: T.StructType = SERIE
     """Read a headed series CSV back with declared types (ISO-second times)."""
     return (spark.read.schema(schema).option("header", True)
             .option("timestampNTZFormat", ISO_SECONDS).csv(path))
+
+
+def read_keyed_document(spark: SparkSession, path: str, row_schema: T.StructType, key: str = "zone_key") -> DataFrame:
+    """Read a ``{key: [rows...]}`` document back into rows; the map key becomes ``key`` and keys
+    with an empty list give no rows."""
+    text = spark.read.text(path, wholetext=True)
+    parsed = text.select(F.explode(F.from_json("value", T.MapType(T.StringType(), T.ArrayType(row_schema))))
+                         .alias(key, "rows"))
+    return parsed.select(key, F.inline("rows")) if row_schema.fieldNames() else parsed
