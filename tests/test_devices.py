@@ -1,4 +1,4 @@
-"""Telemetry, profile and alert-text jobs: reference SQL where it states the result, otherwise a
+"""Telemetry, profile and alert-text jobs: SQL where it can state the result, otherwise a
 brute-force Python version over the same rows."""
 
 import json
@@ -29,7 +29,7 @@ def _lines(sf_dir):
 
 
 def brute_force_telemetry(sf_dir):
-    """Line-by-line reference: strict JSON object with an integer ts, resends collapsed."""
+    """Line-by-line check: strict JSON object with an integer ts, resends collapsed."""
     valid, bad = {}, set()
     for line_id, device, boot_us, payload in _lines(sf_dir):
         text = payload.strip() if payload is not None else ""

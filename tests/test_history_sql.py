@@ -1,4 +1,4 @@
-"""Period substitution and historical snapshots against reference SQL, with requests built here."""
+"""Period substitution and historical snapshots against the SQL that states them, with requests built here."""
 
 import pytest
 

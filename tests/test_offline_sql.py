@@ -1,4 +1,4 @@
-"""Offline jobs against their reference SQL on the sf0.01 tables."""
+"""Offline jobs against the SQL that states their result on the sf0.01 tables."""
 
 import pytest
 

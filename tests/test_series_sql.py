@@ -1,4 +1,4 @@
-"""Series jobs against their reference SQL on the sf0.01 tables."""
+"""Series jobs against the SQL that states their result on the sf0.01 tables."""
 
 import pytest
 

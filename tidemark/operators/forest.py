@@ -273,6 +273,8 @@ def fit_forests(features: DataFrame, n_trees: int, contamination: float, seed: i
     """
     spark = features.sparkSession
     from tidemark.session import cut_lineage
+    # The training table feeds sampling, counts and offset scoring: compute it once.
+    features = cut_lineage(features.select("model_key", "row_key", *FEATURES))
     trees = features.select("model_key").distinct().withColumn("n_trees", F.lit(int(n_trees)))
     samples = sample_rows(features, trees, seed)
     nodes = cut_lineage(fit_nodes(samples, seed))

@@ -12,7 +12,7 @@ PROFILE_LON = (-135.0, -110.0)
 PROFILE_LAT = (20.0, 50.0)
 PROFILE_PERIOD = ("2020-01-01 00:00:00", "2024-01-01 00:00:00")
 MAX_PRESSURE = 2000.0
-# Point cloud: number of points kept (first by profile and level) and the anomaly reference.
+# Point cloud: number of points kept (first by profile and level) and the temperature anomaly centre and scale.
 POINT_CAP = 30000
 ANOMALY_CENTER = 15.0
 ANOMALY_SCALE = 5.0

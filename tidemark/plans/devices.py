@@ -68,7 +68,7 @@ def spoken_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return at.dedup_spoken(Tables(spark, data_dir).alert_texts)
 
 
-# --- Reference SQL (DuckDB) -----------------------------------------------------------------
+# --- Result-stating SQL (DuckDB) -----------------------------------------------------------------
 
 _URG = ("CASE WHEN contains(upper(coalesce(narrative, '')), 'CRITICAL') THEN 'CRITICAL' "
         "WHEN contains(upper(coalesce(narrative, '')), 'HIGH') THEN 'HIGH' "

@@ -18,7 +18,7 @@ from tidemark.plans.offline import (GLOBAL_BASELINES_SQL, NORMALISED_GLOBAL_SQL,
 from tidemark.plans.sqltext import compose
 from tidemark.sources.tables import Tables
 
-# --- Reference SQL (DuckDB) stating what the jobs below return ------------------------------
+# --- Result-stating SQL (DuckDB) stating what the jobs below return ------------------------------
 
 READINGS_SQL = r"""
 rdg AS (

@@ -169,7 +169,7 @@ def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
                     .alias("scores_equal")))
 
 
-# --- Reference SQL (DuckDB) -----------------------------------------------------------------
+# --- Result-stating SQL (DuckDB) -----------------------------------------------------------------
 
 def _z(v: str, b: str) -> str:
     return (f"CASE WHEN {v} IS NULL THEN NULL WHEN b.{b}_mean IS NULL OR b.{b}_std IS NULL OR b.{b}_std <= 0 "

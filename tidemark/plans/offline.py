@@ -13,7 +13,7 @@ from tidemark.plans import store
 from tidemark.plans.sqltext import compose
 from tidemark.sources.tables import Tables
 
-# --- Reference SQL (DuckDB) stating what the jobs below return ------------------------------
+# --- Result-stating SQL (DuckDB) stating what the jobs below return ------------------------------
 
 OBSERVATIONS_SQL = r"""
 first_casts AS (
@@ -356,14 +356,14 @@ FROM sns"""
 
 
 def period_asof_sql(requests_cte: str) -> str:
-    """Reference SQL for period_asof over a ``requests`` CTE (req_year, req_month)."""
+    """Result-stating SQL for period_asof over a ``requests`` CTE (req_year, req_month)."""
     return compose(OBSERVATIONS_SQL, NEAREST_ZONE_SQL, ZONE_HISTORY_SQL, requests_cte, PERIOD_ASOF_SQL_CTE,
                    select="SELECT req_year, req_month, zone_key, matched_year, matched_month, month_offset, "
                           "years_back FROM pa")
 
 
 def historical_snapshot_sql(requests_cte: str) -> str:
-    """Reference SQL for historical_snapshot over a ``requests`` CTE (req_year, req_month)."""
+    """Result-stating SQL for historical_snapshot over a ``requests`` CTE (req_year, req_month)."""
     return compose(OBSERVATIONS_SQL, GLOBAL_BASELINES_SQL, ZONE_BASELINES_SQL, NEAREST_ZONE_SQL,
                    ZONE_HISTORY_SQL, requests_cte, PERIOD_ASOF_SQL_CTE, SNAPSHOT_SQL_CTE, select=SNAPSHOT_SELECT)
 

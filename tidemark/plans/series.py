@@ -113,7 +113,7 @@ def build_zone_series(spark: SparkSession, data_dir: str, out_path: str | None =
     return rows
 
 
-# --- Reference SQL (DuckDB) stating what the jobs above return -------------------------------
+# --- Result-stating SQL (DuckDB) stating what the jobs above return -------------------------------
 
 _COLS = ["temp_c", "salinity", "dissolved_oxygen", "station_lat", "station_lon"]
 

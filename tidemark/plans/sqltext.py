@@ -1,4 +1,4 @@
-"""Composition of reference SQL texts (DuckDB dialect) from named common table expressions.
+"""Composition of result-stating SQL texts (DuckDB dialect) from named common table expressions.
 
 Each job module keeps, next to its Spark code, the SQL that states the same result over the input
 tables registered as views under their names; the tests run both and compare rows.

@@ -123,6 +123,10 @@ def stream_worst_zone(spark: SparkSession, data_dir: str, delay_minutes: int = 1
     return logs.read_log(spark, out + "/ticks/ticks").drop("epoch")
 
 
+ALERT_STATE_SCHEMA = ("tick timestamp, active boolean, ts timestamp, location struct<lat:double,lon:double>, "
+                      "narrative string, urgency string, threat string, zone string, zone_key string")
+
+
 def stream_alert_state(spark: SparkSession, data_dir: str, mode: str = "zone") -> DataFrame:
     """Current alert per closed tick (zone mode), or the last global anomaly kept (global mode)."""
     if mode == "zone":
@@ -133,9 +137,8 @@ def stream_alert_state(spark: SparkSession, data_dir: str, mode: str = "zone") -
     q = sr.global_alert_stream(spark, f"{out}/{sr.SCORED_TABLE}", dest, out + "/_checkpoint_global")
     q.awaitTermination()
     df = logs.read_log(spark, dest)
-    if df is None:
-        return spark.createDataFrame([], sr.tick_alert_rows.__annotations__.get("return", None) or
-                                     "tick timestamp, active boolean")
+    if df is None:  # no anomalous reading without a zone arrived
+        return spark.createDataFrame([], ALERT_STATE_SCHEMA)
     last = df.agg(F.max("epoch").alias("epoch"))
     return df.join(last, "epoch").drop("epoch")
 
@@ -167,7 +170,7 @@ def stream_buffer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.latest_per_key(snaps, ["device_id"]).select("device_id", "emitted_at", "readings")
 
 
-# --- Reference SQL (DuckDB) for stream results that equal a batch result -----------------------
+# --- Result-stating SQL (DuckDB) for stream results that equal a batch result -----------------------
 
 def _live_sql():
     from tidemark.plans import live as lv
