@@ -61,12 +61,12 @@ def _fit_zones(spark, data_dir, out_dir):
 
 
 def _stored_model(spark, data_dir, name, fit) -> tuple[DataFrame, DataFrame]:
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
-    path = store._STORED.get(key)
+    """Node and metadata tables of a model fitted once per session."""
+    path = store.lookup(spark, data_dir, name)
     if path is None:
         path = new_run_dir(spark, name)
         fit(spark, data_dir, path)
-        store._STORED[key] = path
+        store.register(spark, data_dir, name, path)
     return spark.read.parquet(path + "/nodes"), spark.read.parquet(path + "/meta")
 
 
@@ -82,7 +82,7 @@ def train_global_forest(spark: SparkSession, data_dir: str, out_dir: str | None
     """Fit the global forest on the normal core; write node and metadata tables; return metadata."""
     out_dir = out_dir or new_run_dir(spark, "global-forest")
     _fit_global(spark, data_dir, out_dir)
-    store._STORED[(spark.sparkContext.applicationId, data_dir.rstrip("/"), "global-forest")] = out_dir
+    store.register(spark, data_dir, "global-forest", out_dir)
     return spark.read.parquet(out_dir + "/meta").select(*fr.META_COLUMNS)
 
 
@@ -90,7 +90,7 @@ def train_zone_forests(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fit every zone's forest in one job; write node and metadata tables; return metadata."""
     out_dir = out_dir or new_run_dir(spark, "zone-forests")
     _fit_zones(spark, data_dir, out_dir)
-    store._STORED[(spark.sparkContext.applicationId, data_dir.rstrip("/"), "zone-forests")] = out_dir
+    store.register(spark, data_dir, "zone-forests", out_dir)
     return spark.read.parquet(out_dir + "/meta").select(*fr.META_COLUMNS)
 
 

@@ -26,6 +26,11 @@ def register(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
     _STORED[_key(spark, data_dir, name)] = path
 
 
+def lookup(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where ``name`` for ``data_dir`` was stored in this session, if it was."""
+    return _STORED.get(_key(spark, data_dir, name))
+
+
 def materialized(spark: SparkSession, data_dir: str, name: str,
                  build: Callable[[], DataFrame]) -> DataFrame:
     """The stored copy of ``name`` derived from ``data_dir``, building and writing it on first use."""
