@@ -28,6 +28,6 @@ def dedup_spoken(alerts: DataFrame, bucket: str = "day") -> DataFrame:
     (NULL zone as its own group), in (raised_at, alert_id) order, with the spoken text."""
     a = alerts.where(F.col("narrative").isNotNull())
     p = carry_previous(a, ["zone_key"], ["raised_at", "alert_id"], F.date_trunc(bucket, "raised_at"),
-                       "narrative", "_prev")
+                       "narrative", "_prev", null_keys=True)
     keep = p.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("narrative")))
     return keep.select("alert_id", "zone_key", spoken_text("narrative").alias("spoken"))

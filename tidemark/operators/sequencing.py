@@ -21,8 +21,12 @@ UNB = Window.unboundedPreceding
 CUR = Window.currentRow
 
 
-def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Null-safe equi-join on ``keys`` (right's key columns are dropped)."""
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], null_keys: bool = False) -> DataFrame:
+    """Left equi-join on ``keys``. A plain equi-join keeps the left side's hash partitioning from
+    the per-bucket window, so only the small summary side moves; ``null_keys`` switches to a
+    null-safe join for keys that can be NULL."""
+    if not null_keys:
+        return left.join(right, keys, "left")
     r = right
     for k in keys:
         r = r.withColumnRenamed(k, "_r_" + k)
@@ -31,7 +35,7 @@ def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def positions(df: DataFrame, keys, order_cols, bucket: Column, name: str = "pos",
-              start: int = 0) -> DataFrame:
+              start: int = 0, null_keys: bool = False) -> DataFrame:
     """Adds ``name``: the row's position within ``keys`` by ``order_cols`` (``start``-based).
 
     ``order_cols`` must be a total order within each key.
@@ -43,13 +47,13 @@ def positions(df: DataFrame, keys, order_cols, bucket: Column, name: str = "pos"
     counts = b.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_n"))
     ws = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(UNB, -1)
     counts = counts.select(*keys, "_bk", F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_off"))
-    out = _join_keys(b, counts, keys + ["_bk"])
+    out = _join_keys(b, counts, keys + ["_bk"], null_keys)
     return (out.withColumn(name, (F.col("_off") + F.col("_local") - 1 + F.lit(start)).cast("long"))
             .drop("_bk", "_local", "_off"))
 
 
 def carry_previous(df: DataFrame, keys, order_cols, bucket: Column, value: str, name: str,
-                   include_current: bool = False) -> DataFrame:
+                   include_current: bool = False, null_keys: bool = False) -> DataFrame:
     """Adds ``name``: the latest non-null ``value`` of the same key before the row
     (at or before it when ``include_current``), in ``order_cols`` order."""
     keys = list(keys)
@@ -64,7 +68,7 @@ def carry_previous(df: DataFrame, keys, order_cols, bucket: Column, value: str,
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order_struct)).alias("_blast"))
     ws = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(UNB, -1)
     summ = summ.select(*keys, "_bk", F.last("_blast", ignorenulls=True).over(ws).alias("_carry"))
-    out = _join_keys(b, summ, keys + ["_bk"])
+    out = _join_keys(b, summ, keys + ["_bk"], null_keys)
     return out.withColumn(name, F.coalesce(F.col("_within"), F.col("_carry"))) \
               .drop("_bk", "_within", "_carry")
 
