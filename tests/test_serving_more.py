@@ -34,3 +34,15 @@ def test_current_baseline_follows_latest_tick(spark, small_dir):
     ticks = rd.worst_zone_per_tick(live.scored_by_zone(spark, small_dir))
     last = ticks.orderBy(F.col("tick").desc()).first()
     assert row[0].zone_key == last.zone_key
+
+
+def test_global_alert_state_keeps_last_anomaly(spark, small_dir):
+    got = streams.stream_alert_state(spark, small_dir, mode="global").collect()
+    s = live.scored_by_zone(spark, small_dir).where(F.col("zone_key").isNull() & F.col("is_anomaly"))
+    last = s.orderBy(F.col("arrived_at").desc(), F.col("reading_id").desc()).first()
+    if last is None:
+        assert got == []
+    else:
+        assert len(got) == 1 and got[0].active and got[0].tick is None
+        assert got[0].ts == last.ts and got[0].zone_key is None
+        assert got[0].narrative.startswith("Threat: Marine heatwave risk.")
