@@ -117,6 +117,12 @@ def test_latest_state_and_ticks(spark, small_dir, live_run, scratch):
     on_time = ticks.where(~F.col("tick").isin(list(late_ticks))) if late_ticks else ticks
     assert on_time.count() > 0.9 * ticks.count()
     assert on_time.exceptAll(batch).isEmpty()
+    # Every tick whose end plus the 10-minute delay lies before the newest reading is published.
+    newest_ts = s.agg(F.max("ts")).first()[0]
+    closed = batch.where(F.col("tick") + F.expr("INTERVAL 20 MINUTES") < F.lit(newest_ts))
+    if late_ticks:
+        closed = closed.where(~F.col("tick").isin(list(late_ticks)))
+    assert closed.select("tick").exceptAll(ticks.select("tick")).isEmpty()
 
 
 def test_spoken_alert_stream_equals_batch(spark, small_dir, scratch):

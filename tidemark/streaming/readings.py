@@ -193,22 +193,88 @@ def tick_alert_rows(ticks: DataFrame) -> DataFrame:
         zone_display_name(w["zone_key"]).alias("zone"), w["zone_key"].alias("zone_key"))
 
 
+TICK_STATE = T.StructType([
+    T.StructField("emitted", T.BooleanType()),
+    T.StructField("best", T.StructType([
+        T.StructField("anomaly_score", T.DoubleType()), T.StructField("zone_key", T.StringType()),
+        T.StructField("reading_id", T.LongType()), T.StructField("anomaly_label", T.StringType()),
+        T.StructField("is_anomaly", T.BooleanType()), T.StructField("ts", T.TimestampType()),
+        T.StructField("station_lat", T.DoubleType()), T.StructField("station_lon", T.DoubleType())])),
+    T.StructField("zones", T.ArrayType(T.StringType()))])
+TICK_OUT = T.StructType([T.StructField("tick", T.TimestampType()), T.StructField("w", TICK_STATE["best"].dataType),
+                         T.StructField("zones_in_tick", T.LongType())])
+_BEST = [f.name for f in TICK_STATE["best"].dataType.fields]
+
+
+def _publish(tick, best, zones, tick_end_ms, state):
+    """Emit the tick; keep a tombstone until the watermark passes the tick's end."""
+    import pandas as pd
+    if tick_end_ms > state.getCurrentWatermarkMs():
+        state.update((True, best, sorted(zones)))
+        state.setTimeoutTimestamp(tick_end_ms)
+    else:
+        state.remove()
+    return pd.DataFrame([{"tick": tick, "w": best, "zones_in_tick": len(zones)}])
+
+
+def _tick_update(key, pdfs, state):
+    """Per tick: keep the lowest (score, zone_key, reading_id) state and the zones seen; publish
+    when the watermark passes the tick's start (newest ts > tick end + delay), then keep a
+    tombstone until the watermark passes the tick's end so the tick is never published twice."""
+    import pandas as pd
+    tick = key[0]
+    tick_start_ms = int(pd.Timestamp(tick).value // 1_000_000)
+    tick_end_ms = tick_start_ms + TICK_MINUTES * 60_000
+    if state.hasTimedOut:
+        emitted, best, zones = state.get
+        if emitted:
+            state.remove()
+            return
+        yield _publish(tick, best.asDict() if hasattr(best, "asDict") else dict(best), set(zones),
+                       tick_end_ms, state)
+        return
+    if state.exists and state.get[0]:
+        return  # the tick was already published
+    rows = pd.concat(list(pdfs))
+    rows = rows[rows["zone_key"].notna() & rows["anomaly_score"].notna()]
+    if rows.empty:
+        return
+    best, zones = None, set()
+    if state.exists:
+        _, b, z = state.get
+        best = b.asDict() if hasattr(b, "asDict") else dict(b)
+        zones = set(z)
+    for r in rows[_BEST].to_dict("records"):
+        zones.add(r["zone_key"])
+        k = (r["anomaly_score"], r["zone_key"], r["reading_id"])
+        if best is None or k < (best["anomaly_score"], best["zone_key"], best["reading_id"]):
+            best = {c: (v.to_pydatetime() if hasattr(v, "to_pydatetime") else
+                        (v.item() if hasattr(v, "item") else v)) for c, v in r.items()}
+    if tick_start_ms < state.getCurrentWatermarkMs():
+        yield _publish(tick, best, zones, tick_end_ms, state)
+        return
+    state.update((False, best, sorted(zones)))
+    state.setTimeoutTimestamp(tick_start_ms)
+
+
 def worst_zone_stream(spark: SparkSession, scored_dir: str, out_dir: str, checkpoint: str,
                       delay_minutes: int = 10, max_files_per_trigger=None):
     """Closed 10-minute ticks' lowest-scoring zone states, and the zone-mode alert state per tick.
 
-    The event-time watermark trails the largest ts by ``delay + 10`` minutes, so that a tick's
-    rows are only dropped when they are at least that much older than the newest reading, and a
-    tick is emitted once its window has closed behind the watermark.
+    The event-time watermark trails the newest ts by ``delay + 10`` minutes: a reading is dropped
+    only when it is at least that much older than the newest reading seen, and a tick (keyed state
+    with an event-time timeout at its start) is published once the newest ts passes its end plus
+    ``delay``.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
     s = scored_stream(spark, scored_dir, max_files_per_trigger=max_files_per_trigger)
-    s = s.where(F.col("zone_key").isNotNull() & F.col("anomaly_score").isNotNull())
+    # The watermark follows every scored reading (the global series too); rows without a zone or
+    # score are skipped inside the stateful step, since a filter here would be pushed below the
+    # watermark and hide those readings from it.
     s = s.withWatermark("ts", f"{delay_minutes + TICK_MINUTES} minutes")
-    best = F.min(F.struct("anomaly_score", "zone_key", "reading_id", "anomaly_label", "is_anomaly", "ts",
-                          "station_lat", "station_lon"))
-    agg = (s.groupBy(F.window("ts", f"{TICK_MINUTES} minutes").alias("win"))
-           .agg(best.alias("w"), F.size(F.collect_set("zone_key")).cast("long").alias("zones_in_tick")))
-    ticks = agg.select(F.col("win.start").alias("tick"), "w", "zones_in_tick")
+    s = s.withColumn("tick", F.window("ts", f"{TICK_MINUTES} minutes").start)
+    ticks = s.select("tick", *_BEST).groupBy("tick").applyInPandasWithState(
+        _tick_update, TICK_OUT, TICK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
     def sink(batch, epoch):
         batch = batch.persist()
