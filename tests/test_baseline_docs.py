@@ -4,7 +4,6 @@ import json
 import math
 
 import duckdb
-import pytest
 
 from tests.frames import _close
 from tidemark.plans import baseline_docs

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.numeric import nan_to_null
 from tidemark.functions.scoring import zone_display_name
 from tidemark.functions.text import alert_narrative, threat_of, urgency_of
 from tidemark.operators import readings as rd
