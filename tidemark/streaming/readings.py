@@ -192,68 +192,76 @@ def tick_alert_rows(ticks: DataFrame) -> DataFrame:
         zone_display_name(w["zone_key"]).alias("zone"), w["zone_key"].alias("zone_key"))
 
 
-TICK_STATE = T.StructType([
-    T.StructField("emitted", T.BooleanType()),
-    T.StructField("best", T.StructType([
-        T.StructField("anomaly_score", T.DoubleType()), T.StructField("zone_key", T.StringType()),
-        T.StructField("reading_id", T.LongType()), T.StructField("anomaly_label", T.StringType()),
-        T.StructField("is_anomaly", T.BooleanType()), T.StructField("ts", T.TimestampType()),
-        T.StructField("station_lat", T.DoubleType()), T.StructField("station_lon", T.DoubleType())])),
-    T.StructField("zones", T.ArrayType(T.StringType()))])
-TICK_OUT = T.StructType([T.StructField("tick", T.TimestampType()), T.StructField("w", TICK_STATE["best"].dataType),
+_BEST_TYPE = T.StructType([
+    T.StructField("anomaly_score", T.DoubleType()), T.StructField("zone_key", T.StringType()),
+    T.StructField("reading_id", T.LongType()), T.StructField("anomaly_label", T.StringType()),
+    T.StructField("is_anomaly", T.BooleanType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("station_lat", T.DoubleType()), T.StructField("station_lon", T.DoubleType())])
+TICK_STATE = T.StructType([T.StructField("ticks", T.ArrayType(T.StructType([
+    T.StructField("tick", T.TimestampType()), T.StructField("emitted", T.BooleanType()),
+    T.StructField("best", _BEST_TYPE), T.StructField("zones", T.ArrayType(T.StringType()))])))])
+TICK_OUT = T.StructType([T.StructField("tick", T.TimestampType()), T.StructField("w", _BEST_TYPE),
                          T.StructField("zones_in_tick", T.LongType())])
-_BEST = [f.name for f in TICK_STATE["best"].dataType.fields]
+_BEST = [f.name for f in _BEST_TYPE.fields]
+# Ticks sharing one keyed state (one hour), so that state calls are per hour rather than per tick.
+TICKS_PER_GROUP_MINUTES = 60
 
 
-def _publish(tick, best, zones, tick_end_ms, state):
-    """Emit the tick; keep a tombstone until the watermark passes the tick's end."""
+def _plain(v):
+    if hasattr(v, "to_pydatetime"):
+        return v.to_pydatetime()
+    return v.item() if hasattr(v, "item") else v
+
+
+def _ms(ts) -> int:
     import pandas as pd
-    if tick_end_ms > state.getCurrentWatermarkMs():
-        state.update((True, best, sorted(zones)))
-        state.setTimeoutTimestamp(tick_end_ms)
-    else:
-        state.remove()
-    return pd.DataFrame([{"tick": tick, "w": best, "zones_in_tick": len(zones)}])
+    return int(pd.Timestamp(ts).value // 1_000_000)
 
 
-def _tick_update(key, pdfs, state):
-    """Per tick: keep the lowest (score, zone_key, reading_id) state and the zones seen; publish
-    when the watermark passes the tick's start (newest ts > tick end + delay), then keep a
-    tombstone until the watermark passes the tick's end so the tick is never published twice."""
+def _tick_group_update(key, pdfs, state):
+    """The ticks of one hour: keep each tick's lowest (score, zone_key, reading_id) state and its
+    zones; publish a tick when the watermark passes its start (newest ts > tick end + delay); keep
+    a published tick as a tombstone until the watermark passes its end, so it is published once."""
     import pandas as pd
-    tick = key[0]
-    tick_start_ms = int(pd.Timestamp(tick).value // 1_000_000)
-    tick_end_ms = tick_start_ms + TICK_MINUTES * 60_000
-    if state.hasTimedOut:
-        emitted, best, zones = state.get
-        if emitted:
-            state.remove()
-            return
-        yield _publish(tick, best.asDict() if hasattr(best, "asDict") else dict(best), set(zones),
-                       tick_end_ms, state)
-        return
-    if state.exists and state.get[0]:
-        return  # the tick was already published
-    rows = pd.concat(list(pdfs))
-    rows = rows[rows["zone_key"].notna() & rows["anomaly_score"].notna()]
-    if rows.empty:
-        return
-    best, zones = None, set()
+    ticks = {}
     if state.exists:
-        _, b, z = state.get
-        best = b.asDict() if hasattr(b, "asDict") else dict(b)
-        zones = set(z)
-    for r in rows[_BEST].to_dict("records"):
-        zones.add(r["zone_key"])
-        k = (r["anomaly_score"], r["zone_key"], r["reading_id"])
-        if best is None or k < (best["anomaly_score"], best["zone_key"], best["reading_id"]):
-            best = {c: (v.to_pydatetime() if hasattr(v, "to_pydatetime") else
-                        (v.item() if hasattr(v, "item") else v)) for c, v in r.items()}
-    if tick_start_ms < state.getCurrentWatermarkMs():
-        yield _publish(tick, best, zones, tick_end_ms, state)
-        return
-    state.update((False, best, sorted(zones)))
-    state.setTimeoutTimestamp(tick_start_ms)
+        for e in state.get[0]:
+            d = e.asDict(recursive=True) if hasattr(e, "asDict") else dict(e)
+            ticks[_ms(d["tick"])] = {"tick": d["tick"], "emitted": d["emitted"], "best": d["best"],
+                                     "zones": set(d["zones"] or [])}
+    if not state.hasTimedOut:
+        rows = pd.concat(list(pdfs))
+        rows = rows[rows["zone_key"].notna() & rows["anomaly_score"].notna()]
+        for r in rows[["tick", *_BEST]].to_dict("records"):
+            k = _ms(r["tick"])
+            t = ticks.setdefault(k, {"tick": _plain(r["tick"]), "emitted": False, "best": None, "zones": set()})
+            if t["emitted"]:
+                continue  # the tick was already published
+            t["zones"].add(r["zone_key"])
+            b = t["best"]
+            if b is None or (r["anomaly_score"], r["zone_key"], r["reading_id"]) < (
+                    b["anomaly_score"], b["zone_key"], b["reading_id"]):
+                t["best"] = {c: _plain(r[c]) for c in _BEST}
+    wm = state.getCurrentWatermarkMs()
+    out, keep, next_timeout = [], [], None
+    for k, t in sorted(ticks.items()):
+        end = k + TICK_MINUTES * 60_000
+        if not t["emitted"] and k < wm:
+            out.append({"tick": t["tick"], "w": t["best"], "zones_in_tick": len(t["zones"])})
+            t["emitted"] = True
+        if end <= wm:
+            continue  # later readings of this tick are behind the watermark and dropped
+        keep.append(t)
+        due = end if t["emitted"] else k
+        next_timeout = due if next_timeout is None else min(next_timeout, due)
+    if keep:
+        state.update(([{"tick": t["tick"], "emitted": t["emitted"], "best": t["best"],
+                        "zones": sorted(t["zones"])} for t in keep],))
+        state.setTimeoutTimestamp(max(next_timeout, wm))
+    elif state.exists:
+        state.remove()
+    if out:
+        yield pd.DataFrame(out)
 
 
 def worst_zone_stream(spark: SparkSession, scored_dir: str, out_dir: str, checkpoint: str,
@@ -271,9 +279,10 @@ def worst_zone_stream(spark: SparkSession, scored_dir: str, out_dir: str, checkp
     # score are skipped inside the stateful step, since a filter here would be pushed below the
     # watermark and hide those readings from it.
     s = s.withWatermark("ts", f"{delay_minutes + TICK_MINUTES} minutes")
-    s = s.withColumn("tick", F.window("ts", f"{TICK_MINUTES} minutes").start)
-    ticks = s.select("tick", *_BEST).groupBy("tick").applyInPandasWithState(
-        _tick_update, TICK_OUT, TICK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    s = (s.withColumn("tick", F.window("ts", f"{TICK_MINUTES} minutes").start)
+          .withColumn("_group", F.window("ts", f"{TICKS_PER_GROUP_MINUTES} minutes").start))
+    ticks = s.select("_group", "tick", *_BEST).groupBy("_group").applyInPandasWithState(
+        _tick_group_update, TICK_OUT, TICK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
     def sink(batch, epoch):
         batch = batch.persist()
