@@ -2,7 +2,8 @@
 
 Derived tables, models and stream checkpoints are written below a shared folder that every
 executor can reach. On a cluster that folder is the one named by ``spark.checkpoint.dir``; the
-library reads it from the session and never falls back to a machine-local temporary folder.
+library reads it from the session. Only a session with a local master, where all tasks run on one
+machine, gets a temporary folder when none is set.
 """
 
 from __future__ import annotations
@@ -42,6 +43,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 _SHIPPED: set[str] = set()
 
 
+def prepare(spark: SparkSession) -> None:
+    """What every job needs of its session: months, days and ticks in UTC, and the package on workers."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``tidemark`` importable in Python workers (as ``--py-files`` would), once per context.
 
@@ -69,6 +77,10 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.split("[")[0] == "local":
+        # One machine runs everything, so its own temporary folder is shared by all of it.
+        value = tempfile.mkdtemp(prefix="tidemark-shared-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job")

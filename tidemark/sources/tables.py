@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.session import prepare
+
 D = T.DoubleType()
 L = T.LongType()
 S = T.StringType()
@@ -67,6 +69,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir`` with its declared schema."""
+    prepare(spark)
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return spread(df) if name in FACT_TABLES else df
 
