@@ -65,7 +65,7 @@ def repeated_words(words: list[bytes], size: int = 5) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def judge_lines(docs: DataFrame, min_words: int = 10, max_repeated_pct: int = 20, max_lost_pct: int = 50,
+def judge_lines(docs: DataFrame, min_words: int = 10, max_repeated_pct: int = 20, max_lost_pct: int = 75,
                 with_text: bool = False) -> DataFrame:
     """Counts and verdict of every document; with ``with_text`` also its cleaned text.
 

@@ -49,8 +49,6 @@ class WordEncoder:
         self.cache: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
-        if len(self.cache) > CACHE_ENTRIES:
-            self.cache.clear()
         plain = [w for w in words if LETTERS.fullmatch(w)]
         for i in range(0, len(plain), 2000):
             # Words of letters alone are encoded many at a time; each ends with its only end token.
@@ -67,10 +65,10 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [ANY_WORD.findall(t) if NOT_PLAIN.search(t) else PLAIN_WORD.findall(t.lower()) for t in texts]
-        missing = set().union(*words) - self.cache.keys()
+        distinct = set().union(*words)
         if len(self.cache) > CACHE_ENTRIES:
-            missing = set().union(*words)
-        self.learn(sorted(missing))
+            self.cache.clear()
+        self.learn(sorted(w for w in distinct if w not in self.cache))
         return [b"".join(map(self.cache.__getitem__, w)) for w in words]
 
 

@@ -66,7 +66,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
             if len(counts) > CACHE_ENTRIES:
                 counts.clear()
                 counts.update(whole)
-            rest = list(set().union(*split) - counts.keys())
+            rest = [p for p in set().union(*split) if p not in counts]
             counts.update(zip(rest, merge_counts(processor, rest)))
             yield pa.RecordBatch.from_arrays([
                 block.column("doc_id"),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.corpus import blocks, map_arrow, once, read_corpus
 from tidemark.llm.labelled import is_held_out, training_sample
 
-TRAINING_ROWS = 12_000  # bound of the labelled sample that the lexicon is learned from
+TRAINING_ROWS = 8_000  # bound of the labelled sample that the lexicon is learned from
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE = re.compile(r"[.!?;:\n]+")
 CACHE_ENTRIES = 500_000
@@ -85,79 +85,110 @@ def clause_weight(words: list[tuple[str, float]], grammar: dict) -> float:
     return total
 
 
-def beginnings(word: str) -> list[str]:
-    """The lexicon entries that may match a word: the whole word, marked, and its beginnings."""
-    return [word + "$", *(word[:n] for n in range(4, min(9, len(word)) + 1))]
+def entries(word: str) -> list[str]:
+    """The lexicon entries that may match a word, the most specific first.
 
+    These are the whole word, marked with "$", and its proper beginnings of 4 to 9 letters.
+    """
+    return [word + "$", *(word[:n] for n in range(min(9, len(word) - 1), 3, -1))]
 
-def learn_lexicon(rows: list[tuple[str, int]], least_support: int = 6, least_weight: float = 2.0) -> dict[str, float]:
-    """Entries that mark toxic texts, with their log-odds weight."""
+
+def learn_lexicon(rows: list[tuple[str, int]], least_support: int = 6) -> dict[str, float]:
+    """Entries seen often enough in toxic texts, with their log-odds weight (negative: speaks against)."""
     def contexts(texts, known=None):
-        found = defaultdict(set)
+        found, memo = defaultdict(set), {}
         for text in texts:
             before = ""
             for word in WORD.findall(text.lower()):
-                for entry in beginnings(word):
-                    if known is None or entry in known:
-                        found[entry].add(crc32(before.encode()))
+                if word not in memo:
+                    memo[word] = [e for e in entries(word) if known is None or e in known]
+                for entry in memo[word]:
+                    found[entry].add(hash(before))
                 before = word
-        return found
+        return {entry: len(c) for entry, c in found.items()}
 
-    toxic = [t for t, y in rows if y]
-    clean = [t for t, y in rows if not y]
-    inside = {e: len(c) for e, c in contexts(toxic).items() if len(c) >= least_support}
-    outside = {e: len(c) for e, c in contexts(clean, inside).items()}
-    share = sum(map(len, clean)) / max(1, sum(map(len, toxic)))
-    weights = {e: math.log((n + 0.5) / (outside.get(e, 0) + 0.5) * max(share, 1e-3)) for e, n in inside.items()}
-    return {e: w for e, w in weights.items() if w >= least_weight and inside[e] >= 4 * outside.get(e, 0)}
+    toxic, clean = [t for t, y in rows if y], [t for t, y in rows if not y]
+    inside = {e: n for e, n in contexts(toxic).items() if n >= least_support}
+    outside = contexts(clean, inside)
+    share = math.log(max(1, sum(map(len, clean))) / max(1, sum(map(len, toxic))))
+    return {e: math.log((n + 0.5) / (outside.get(e, 0) + 0.5)) + share for e, n in inside.items()}
 
 
 class Scorer:
     """Scores texts with a lexicon; keeps the symbol of each distinct word it has met."""
 
-    def __init__(self, lexicon: dict[str, float], midpoint: float = 1.5):
-        self.lexicon, self.midpoint, self.grammar = lexicon, midpoint, build_grammar()
+    def __init__(self, lexicon: dict[str, float], midpoint: float = 1.5, least_weight: float = 2.5):
+        self.lexicon, self.midpoint, self.least_weight = lexicon, midpoint, least_weight
+        self.grammar = build_grammar()
         self.roles = {w: role for role, words in ROLES.items() for w in words.split()}
         self.cache: dict[str, tuple[str, float] | None] = {}
 
     def symbol(self, word: str) -> tuple[str, float] | None:
-        weight = max((self.lexicon.get(e, 0.0) for e in beginnings(word)), default=0.0)
-        if weight:
+        weight = next((self.lexicon[e] for e in entries(word) if e in self.lexicon), 0.0)
+        if weight >= self.least_weight:
             return "insult", weight
         return (self.roles[word], 3.0 if self.roles[word] == "violence" else 0.0) if word in self.roles else None
 
-    def __call__(self, text: str) -> float:
+    def weight(self, text: str) -> float:
+        """The summed weight of the text's clauses."""
         lowered = text.lower()
         words = set(WORD.findall(lowered))
         if len(self.cache) > CACHE_ENTRIES:
             self.cache.clear()
-        for word in words - self.cache.keys():
-            self.cache[word] = self.symbol(word)
+        for word in words:
+            if word not in self.cache:
+                self.cache[word] = self.symbol(word)
         total = 0.0
         if any(s and s[1] for s in map(self.cache.__getitem__, words)):
             for clause in CLAUSE.split(lowered):
                 symbols = [s for w in WORD.findall(clause) if (s := self.cache.get(w))]
                 total += clause_weight(symbols, self.grammar)
-        return 1 / (1 + math.exp(-min(total - self.midpoint, 35.0) * 2))
+        return total
+
+    def __call__(self, text: str) -> float:
+        return 1 / (1 + math.exp(-min(self.weight(text) - self.midpoint, 35.0)))
+
+
+def best_midpoint(weights: list[float], labels: list[int], least: float = 2.5) -> float:
+    """The weight that separates toxic from clean texts with the fewest errors, midway in its gap."""
+    order = sorted(zip(weights, labels))
+    errors = sum(1 for _, y in order if not y)  # all called toxic
+    best, midpoint, before = math.inf, least, 0.0
+    for weight, y in order:
+        if weight > before:
+            if weight > least and errors < best:
+                best, midpoint = errors, max(least, (before + weight) / 2)
+            before = weight
+        errors += 1 if y else -1
+    return midpoint
+
+
+def fit_rows(rows: list[tuple[str, int]]) -> dict:
+    lexicon = learn_lexicon(rows)
+    scorer = Scorer(lexicon)
+    return {"lexicon": lexicon, "midpoint": best_midpoint([scorer.weight(t) for t, _ in rows], [y for _, y in rows])}
+
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> dict:
+    """Lexicon and midpoint, learned in one task from at most ``limit`` labelled documents.
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> dict[str, float]:
-    """The lexicon, learned in one task from at most ``limit`` labelled documents; empty without any."""
+    Without labelled documents the lexicon is empty, and only threats count.
+    """
     def fit(batches):
         rows = [row for b in batches for row in zip(b.column("text").to_pylist(), b.column("label").to_pylist())]
-        yield pa.RecordBatch.from_arrays([pa.array([json.dumps(learn_lexicon(rows))])], names=["lexicon"])
+        yield pa.RecordBatch.from_arrays([pa.array([json.dumps(fit_rows(rows))])], names=["model"])
 
-    fitted = training_sample(docs, labels, "toxic", limit).mapInArrow(fit, "lexicon string").collect()
-    return json.loads(fitted[0]["lexicon"]) if fitted else {}
+    fitted = training_sample(docs, labels, "toxic", limit).mapInArrow(fit, "model string").collect()
+    return json.loads(fitted[0]["model"]) if fitted else {"lexicon": {}}
 
 
-def score_toxicity(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
     """doc_id and score of every row, from 0 to 1; a null or empty text scores lowest."""
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    key = ("toxicity", crc32(json.dumps(lexicon, sort_keys=True).encode()))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    key = ("toxicity", crc32(json.dumps(model, sort_keys=True).encode()))
 
     def score(batch: pa.RecordBatch):
-        scorer = once(key, lambda: Scorer(shared.value))
+        scorer = once(key, lambda: Scorer(**shared.value))
         for block in blocks(batch):
             scores = np.array([scorer(t or "") for t in block.column("text").to_pylist()], np.float64)
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
