@@ -23,7 +23,7 @@ from tidemark.llm.corpus import blocks, map_arrow, once, read_corpus, read_vocab
 from tidemark.session import new_run_dir
 
 CAPACITY = 2048
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 300_000
 WORD_END = "</w>"
 # Texts whose words may be cut at any change between letters or digits and punctuation: no
 # apostrophes (contractions), special-token brackets or characters beyond Latin letters.

@@ -8,6 +8,7 @@ product of its n-gram frequencies with the weights.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from zlib import crc32
 
 import numpy as np
@@ -19,7 +20,7 @@ from tidemark.llm.corpus import blocks, map_arrow, read_corpus
 from tidemark.llm.labelled import is_held_out, training_sample
 
 BUCKETS = 1 << 18
-TRAINING_ROWS = 12_000  # bound of the labelled sample that the model is fitted on
+TRAINING_ROWS = 6_000  # bound of the labelled sample that the model is fitted on
 SCALE = 12.0  # factor on n-gram frequencies, so that the weights stay near one
 
 
@@ -40,7 +41,7 @@ def ngram_buckets(text: str | None) -> np.ndarray:
     return ((grams * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(46)).astype(np.int64)
 
 
-def train_ftrl(rows: list[tuple[np.ndarray, int]], epochs: int = 3, alpha: float = 0.5, beta: float = 1.0,
+def train_ftrl(rows: Iterable[tuple[np.ndarray, int]], epochs: int = 3, alpha: float = 0.5, beta: float = 1.0,
                l1: float = 0.002, l2: float = 0.02) -> np.ndarray:
     """Weights after ``epochs`` passes over (buckets, label); the last weight is the bias."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
@@ -52,7 +53,8 @@ def train_ftrl(rows: list[tuple[np.ndarray, int]], epochs: int = 3, alpha: float
     sparse = []
     for buckets, label in rows:
         at, times = np.unique(buckets, return_counts=True)
-        sparse.append((np.append(at, BUCKETS), np.append(SCALE * times / max(1, len(buckets)), 1.0), label))
+        x = np.append(SCALE * times / max(1, len(buckets)), 1.0)
+        sparse.append((np.append(at, BUCKETS).astype(np.int32), x.astype(np.float32), label))
     for _ in range(epochs):
         for at, x, label in sparse:
             w = weights(at)
@@ -65,8 +67,8 @@ def train_ftrl(rows: list[tuple[np.ndarray, int]], epochs: int = 3, alpha: float
 def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> bytes:
     """The weights, fitted in one task on at most ``limit`` labelled documents; all zero without any."""
     def fit(batches):
-        rows = [(ngram_buckets(t), y) for b in batches
-                for t, y in zip(b.column("text").to_pylist(), b.column("label").to_pylist())]
+        rows = ((ngram_buckets(text.as_py()), label.as_py()) for b in batches
+                for text, label in zip(b.column("text"), b.column("label")))  # one text in Python at a time
         yield pa.RecordBatch.from_arrays([pa.array([train_ftrl(rows).tobytes()], pa.binary())], names=["weights"])
 
     fitted = training_sample(docs, labels, "quality", limit).mapInArrow(fit, "weights binary").collect()
