@@ -6,11 +6,15 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.functions.numeric import precise_avg
 from tidemark.functions.scoring import is_anomaly, rule_score, severity_label
 from tidemark.functions.text import spoken_text, threat_of, urgency_of
 from tidemark.operators import baselines as bl
 from tidemark.operators import cleaning, history, series, telemetry, zones
 from tidemark.operators.baselines_io import baseline_lookup
+from tidemark.operators.readings import first_arrivals
+from tidemark.operators.telemetry import parse_lines
+from tidemark.sources.tables import SCHEMAS
 
 CAST = "cast_id long, line_no long, station_id string, cast_date string, cast_time string, month int, lat_dec double, lon_dec double"
 SAMPLE = ("btl_cnt long, cast_id long, station_id string, depth_m double, t_degc double, salnty double, "
@@ -162,3 +166,28 @@ def test_turbulence_and_spikes(spark):
                                  "line_id long, device_id string, event_time timestamp, turbulence double")
     spikes = [r.spike for r in telemetry.with_spikes(rows).orderBy("line_id").collect()]
     assert spikes == [True, False, False, True]
+
+
+def test_earliest_delivery_counts_as_a_whole_row(spark):
+    # A made-up redelivery that names another zone and another temperature.
+    rows = spark.createDataFrame([
+        (1, "b", "late-zone", dt.datetime(2024, 7, 1), dt.datetime(2024, 7, 2), 9.0, None, None, None, None),
+        (1, "b", "first-zone", dt.datetime(2024, 7, 1), dt.datetime(2024, 7, 1), None, 33.0, None, None, None),
+    ], SCHEMAS["sensor_readings"])
+    got = first_arrivals(rows).collect()
+    assert [(r.zone_key, r.temp_c, r.salinity) for r in got] == [("first-zone", None, 33.0)]
+
+
+def test_mean_with_a_very_large_value(spark):
+    df = spark.createDataFrame([(1e12,), (1.0,)], "v double")
+    assert df.agg(precise_avg("v")).first()[0] == (1e12 + 1) / 2
+
+
+def test_payload_is_one_json_object_and_nothing_else(spark):
+    # Deliberately damaged device lines, made up for this test.
+    payloads = {'{"ts":1}{"ts":2}': False, "{'ts':1}": False, '{"ts":1} junk}': False, '{"ts":1},{"ts":2}': False,
+                '{"temp":"x","ts":1}': True, ' {"ts":1,"temp":2.5}\r': True, '{"temp":nan,"ts":1}': False,
+                '{"ts":1.5}': False, "": False}
+    rows = [(i, "d", dt.datetime(2024, 7, 1), dt.datetime(2024, 7, 1), p) for i, p in enumerate(payloads)]
+    parsed = parse_lines(spark.createDataFrame(rows, SCHEMAS["device_lines"])).collect()
+    assert {r.payload: r.valid for r in parsed} == payloads

@@ -37,7 +37,7 @@ def test_current_baseline_follows_latest_tick(spark, small_dir):
 
 
 def test_global_alert_state_keeps_last_anomaly(spark, small_dir):
-    got = streams.stream_alert_state(spark, small_dir, mode="global").collect()
+    got = streams.stream_alert_state(spark, small_dir).where("tick is null").collect()
     s = live.scored_by_zone(spark, small_dir).where(F.col("zone_key").isNull() & F.col("is_anomaly"))
     last = s.orderBy(F.col("arrived_at").desc(), F.col("reading_id").desc()).first()
     if last is None:

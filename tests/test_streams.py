@@ -4,6 +4,7 @@ Input tables are split into files in arrival order; each run processes one file
 the second run resumes from the first run's checkpoint after more files have landed.
 """
 
+import datetime as dt
 import os
 import tempfile
 
@@ -98,31 +99,44 @@ def test_latest_state_and_ticks(spark, small_dir, live_run, scratch):
     want = {r.zone_key: r.reading_id for r in s.groupBy("zone_key").agg(
         F.max_by("reading_id", F.struct("arrived_at", "reading_id")).alias("reading_id")).collect()}
     assert got == want
-    tdir = os.path.join(scratch, "ticks")
-    # Each trigger takes whole scoring epochs (files of one epoch are not ordered by arrival).
+
+
+def _tick_run(spark, scratch, name, batches):
+    """Ticks and late count after (minute, score) readings came in batches, with a restart for each."""
+    scored, out = os.path.join(scratch, name, "scored"), os.path.join(scratch, name, "ticks")
+    schema = sr.scored_schema()
+    start = dt.datetime(2024, 7, 1)
+    for epoch, rows in enumerate(batches):
+        values = [{"reading_id": 100 * epoch + i, "zone_key": zone, "ts": start + dt.timedelta(minutes=minute),
+                   "anomaly_score": score, "is_anomaly": score < 0, "epoch": epoch}
+                  for i, (minute, zone, score) in enumerate(rows)]
+        full = [tuple(v.get(f.name) for f in schema.fields) for v in values]
+        spark.createDataFrame(full, schema).drop("epoch").coalesce(1).write.parquet(f"{scored}/epoch={epoch}")
+        sr.worst_zone_stream(spark, scored, out, os.path.join(scratch, name, "ck")).awaitTermination()
+    sr.close_ticks(spark, scored, out)
+    ticks = {(r.tick - start).total_seconds() / 60: (r.w.anomaly_score, r.zones_in_tick)
+             for r in sr.published_ticks(spark, out).collect()}
+    return ticks, spark.read.parquet(out + "/metrics").first()[0]
+
+
+def test_ticks_count_readings_that_are_not_too_late(spark, scratch):
+    # The reading at minute 9 comes when the newest is 12 minutes ahead, so it must count. The one at
+    # minute 3 comes 47 minutes behind and is dropped.
+    ticks, late = _tick_run(spark, scratch, "late", [
+        [(1, "a", 0.2), (21, "a", 0.1)], [(9, "b", -0.5)], [(50, None, 0.3)], [(3, "b", -0.9), (52, "a", 0.4)]])
+    assert ticks == {0: (-0.5, 2), 20: (0.1, 1)}
+    assert late == 1
+
+
+def test_ticks_of_a_finished_stream_equal_batch(spark, small_dir, live_run, scratch):
+    scored, tdir = f"{live_run}/{sr.SCORED_TABLE}", os.path.join(scratch, "ticks")
     sr.worst_zone_stream(spark, scored, tdir, os.path.join(scratch, "ticks-ck")).awaitTermination()
-    ticks = logs.read_log(spark, tdir + "/ticks").drop("epoch")
-    batch = live.worst_zone_per_tick(spark, small_dir)
-    assert ticks.count() > 0
-    assert ticks.select("tick").distinct().count() == ticks.count()  # each tick emitted once
-    # A reading may be dropped when it is at least delay + 10 minutes older than the newest reading
-    # that arrived before it; every tick without such a reading must equal the batch result.
-    rows = s.where(F.col("zone_key").isNotNull()).select("reading_id", "ts", "arrived_at").orderBy(
-        "arrived_at", "reading_id").collect()
-    late_ticks, newest = set(), None
-    for r in rows:
-        if newest is not None and (newest - r.ts).total_seconds() >= 20 * 60:
-            late_ticks.add(r.ts.replace(minute=r.ts.minute - r.ts.minute % 10, second=0, microsecond=0))
-        newest = r.ts if newest is None else max(newest, r.ts)
-    on_time = ticks.where(~F.col("tick").isin(list(late_ticks))) if late_ticks else ticks
-    assert on_time.count() > 0.9 * ticks.count()
-    assert on_time.exceptAll(batch).isEmpty()
-    # Every tick whose end plus the 10-minute delay lies before the newest reading is published.
-    newest_ts = s.agg(F.max("ts")).first()[0]
-    closed = batch.where(F.col("tick") + F.expr("INTERVAL 20 MINUTES") < F.lit(newest_ts))
-    if late_ticks:
-        closed = closed.where(~F.col("tick").isin(list(late_ticks)))
-    assert closed.select("tick").exceptAll(ticks.select("tick")).isEmpty()
+    sr.close_ticks(spark, scored, tdir)
+    got = sr.published_ticks(spark, tdir).select("tick", "w.zone_key", "w.reading_id", "zones_in_tick")
+    newest = logs.read_log(spark, scored).agg(F.max("ts")).first()[0]
+    want = live.worst_zone_per_tick(spark, small_dir).where(
+        F.col("tick") + F.expr("INTERVAL 20 MINUTES") < F.lit(newest)).select(*got.columns)
+    assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_spoken_alert_stream_equals_batch(spark, small_dir, scratch):

@@ -31,12 +31,14 @@ def finite_or_null(c: Column | str) -> Column:
 
 
 def precise_avg(c: Column | str, scale: int = 6) -> Column:
-    """Mean computed from an exact decimal sum (inputs carry at most ``scale`` decimals).
+    """Mean computed from an exact decimal sum where every value fits it, else the plain mean.
 
+    Values fit with at most ``scale`` decimals and 18 digits, which measures do.
     Summing doubles in task order makes the last bits of a mean depend on the partitioning, which
     can flip a half-even rounding of the mean; an exact decimal sum does not.
     """
     c = F.col(c) if isinstance(c, str) else c
     n = F.count(c)
-    total = F.sum(c.try_cast(f"decimal(18,{scale})")).cast("double")
-    return F.when(n > 0, total / n)
+    exact = c.try_cast(f"decimal(18,{scale})")
+    fitting = F.count(F.when(exact.cast("double") == c, F.lit(1)))
+    return F.when(fitting == n, F.when(n > 0, F.sum(exact).cast("double") / n)).otherwise(F.avg(c))

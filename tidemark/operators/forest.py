@@ -1,10 +1,7 @@
 """Isolation forests (Liu, Ting and Zhou, ICDM 2008) fitted and applied as Spark jobs.
 
-* Sampling: each tree gets ``psi = min(256, n)`` distinct rows of its model. Rows are drawn by
-  seeded hashes, never by crossing all rows with all trees: a bounded pool (about 2 x trees x psi
-  rows) is kept by a per-row hash threshold, pool rows are numbered, and each tree draws slot
-  indices into the pool, keeping the first ``psi`` distinct ones. Models with few rows
-  (n <= 4 psi) rank every row per tree instead, which is exact and still small.
+* Sampling: each tree gets ``psi = min(256, n)`` distinct rows of its model. The model's rows are
+  numbered once in the order of a seeded hash; each tree draws distinct numbers.
 * Growing: trees are grown in Python, one ``applyInPandas`` group per block of trees, each group
   holding at most block x psi rows. A random non-constant feature and a uniform split between its
   bounds are drawn until a node has one row, identical rows, or depth ceil(log2 psi).
@@ -27,15 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.sequencing import positions
 
 FEATURES = ["temp_z", "sal_z", "oxygen_z"]
 MAX_SAMPLE = 256
 TREE_BLOCK = 16
-EXACT_SAMPLING_FACTOR = 4
+# Rows of a model that one task numbers.
+NUMBERING_ROWS = 200_000
 # Largest number of nodes broadcast for scoring (about 60 MB of node arrays).
 BROADCAST_NODE_LIMIT = 2_000_000
-# Above this many training rows per model the offset uses an approximate quantile.
-EXACT_QUANTILE_ROWS = 10_000_000
 EULER_GAMMA = 0.5772156649
 
 NODE_SCHEMA = T.StructType([
@@ -72,47 +69,27 @@ def _unit_hash(*cols) -> "F.Column":
 
 
 def sample_rows(features: DataFrame, trees: DataFrame, seed: int) -> DataFrame:
-    """Training rows per (model_key, tree_id): ``psi`` distinct rows drawn by seeded hashes.
+    """Training rows per (model_key, tree_id): ``psi`` distinct rows of the model, drawn at random.
 
     ``features``: model_key, row_key, FEATURES. ``trees``: model_key, n_trees (one row per model).
+    All rows of a model are numbered in the order of a seeded hash, and each tree draws numbers.
     """
     n = features.groupBy("model_key").agg(F.count(F.lit(1)).alias("n"))
     plan = n.join(trees, "model_key").withColumn("psi", F.least(F.col("n"), F.lit(MAX_SAMPLE)))
-    plan = broadcast_if_small(plan)  # one row per model
-    f = features.join(plan, "model_key")
-    tree_ids = F.sequence(F.lit(0), F.col("n_trees") - 1)
-    small = F.col("n") <= F.col("psi") * EXACT_SAMPLING_FACTOR
-
-    # A model with at most psi rows gives every tree all of its rows.
-    whole = f.where(F.col("n") <= F.col("psi")).select("*", F.explode(tree_ids).alias("tree_id"))
-    # Exact path: rank every row of a small model per tree by a seeded hash.
-    ex = (f.where(small & (F.col("n") > F.col("psi"))).select("*", F.explode(tree_ids).alias("tree_id"))
-          .withColumn("_h", _unit_hash(F.lit(seed), F.col("model_key"), F.col("tree_id"), F.col("row_key"))))
-    from pyspark.sql import Window
-    w = Window.partitionBy("model_key", "tree_id").orderBy("_h", "row_key")
-    ex = ex.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("psi"))
-
-    # Pool path: a bounded uniform pool, numbered, and per-tree slot draws into it.
-    pool_target = F.lit(2.0) * F.col("n_trees") * F.col("psi")
-    big = f.where(~small).withColumn("_u", _unit_hash(F.lit(seed), F.lit("pool"), F.col("model_key"),
-                                                      F.col("row_key")))
-    pool = big.where(F.col("_u") < pool_target / F.col("n"))
-    wp = Window.partitionBy("model_key").orderBy("_u", "row_key")  # pool is bounded per model
-    pool = pool.withColumn("_idx", F.row_number().over(wp) - 1)
-    psize = pool.groupBy("model_key").agg(F.count(F.lit(1)).alias("_p"))
-    draws = F.col("psi") + F.greatest(F.lit(64), F.col("psi") / 2).cast("int")
-    slots = (plan.where(~small).join(psize, "model_key")
-             .select("model_key", "psi", "_p", F.explode(tree_ids).alias("tree_id"), draws.alias("_d"))
-             .select("*", F.explode(F.sequence(F.lit(0), F.col("_d") - 1)).alias("_j"))
-             .withColumn("_idx", F.floor(_unit_hash(F.lit(seed), F.lit("slot"), F.col("model_key"),
-                                                    F.col("tree_id"), F.col("_j")) * F.col("_p"))))
-    first = slots.groupBy("model_key", "tree_id", "_idx").agg(F.min("_j").alias("_j"),
-                                                               F.first("psi").alias("psi"))
-    wj = Window.partitionBy("model_key", "tree_id").orderBy("_j")
-    first = first.withColumn("_r", F.row_number().over(wj)).where(F.col("_r") <= F.col("psi"))
-    pooled = first.join(pool.select("model_key", "_idx", "row_key", *FEATURES), ["model_key", "_idx"])
-    cols = ["model_key", "tree_id", "row_key", *FEATURES]
-    return whole.select(*cols).unionByName(ex.select(*cols)).unionByName(pooled.select(*cols))
+
+    def draw(batches):
+        for pdf in batches:
+            for m in pdf.itertuples():
+                for tree in range(m.n_trees):
+                    numbers = _tree_rng(seed, m.model_key, tree).choice(m.n, m.psi, replace=False, shuffle=False)
+                    yield pd.DataFrame({"model_key": m.model_key, "tree_id": tree, "_number": numbers + 1})
+
+    draws = plan.mapInPandas(draw, "model_key string, tree_id int, _number long")
+    largest = n.agg(F.max("n")).first()[0] or 0
+    hashed = features.withColumn("_u", _unit_hash(F.lit(seed), F.col("model_key"), F.col("row_key")))
+    numbered = positions(hashed, ["model_key"], ["_u", "row_key"],
+                         F.floor(F.col("_u") * F.lit(largest // NUMBERING_ROWS + 1)), "_number", 1)
+    return draws.join(numbered, ["model_key", "_number"]).select("model_key", "tree_id", "row_key", *FEATURES)
 
 
 def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
@@ -244,14 +221,16 @@ def load_arrays(nodes: DataFrame, meta: DataFrame, keys: list[str] | None = None
     return ForestArrays(pdf, sizes)
 
 
-def raw_score_column(spark: SparkSession, arrays: ForestArrays, features: DataFrame,
+def raw_score_column(arrays, features: DataFrame,
                      model_col: str = "model_key", name: str = "raw_score") -> DataFrame:
-    """Adds ``name``: the raw isolation score of each row under the model in ``model_col``."""
-    bc = spark.sparkContext.broadcast(arrays)
+    """Adds ``name``: the raw isolation score of each row under the model in ``model_col``.
+
+    ``arrays`` is a broadcast of ``ForestArrays``.
+    """
     schema = T.StructType(features.schema.fields + [T.StructField(name, T.DoubleType())])
 
     def score(batches):
-        forest = bc.value
+        forest = arrays.value
         for pdf in batches:
             out = np.full(len(pdf), np.nan)
             x = pdf[FEATURES].to_numpy(dtype=float)
@@ -266,6 +245,23 @@ def raw_score_column(spark: SparkSession, arrays: ForestArrays, features: DataFr
     return features.mapInPandas(score, schema)
 
 
+def broadcast_models(spark: SparkSession, nodes: DataFrame, meta: DataFrame) -> list:
+    """(model keys, broadcast node arrays) in groups of bounded size."""
+    return [(keys, spark.sparkContext.broadcast(load_arrays(nodes, meta, keys))) for keys in model_batches(nodes)]
+
+
+def raw_scores(models: list, rows: DataFrame) -> DataFrame:
+    """Adds ``raw_score`` under the model in ``model_key``; each group of models scores its own rows."""
+    if len(models) == 1:
+        return raw_score_column(models[0][1], rows)
+    known = [key for keys, _ in models for key in keys]
+    scored = rows.where(~F.coalesce(F.col("model_key").isin(known), F.lit(False))).withColumn(
+        "raw_score", F.lit(None).cast("double"))
+    for keys, arrays in models:
+        scored = scored.unionByName(raw_score_column(arrays, rows.where(F.col("model_key").isin(keys))))
+    return scored
+
+
 def fit_forests(features: DataFrame, n_trees: int, contamination: float, seed: int = 42):
     """Fit one forest per ``model_key`` of ``features`` (model_key, row_key, FEATURES) in one job.
 
@@ -284,13 +280,8 @@ def fit_forests(features: DataFrame, n_trees: int, contamination: float, seed: i
     base = (n.join(trees, "model_key").join(sizes, "model_key")
             .withColumn("contamination", F.lit(float(contamination))))
     base = cut_lineage(base)
-    arrays = load_arrays(nodes, base)
-    scored = raw_score_column(spark, arrays, features)
-    # Exact quantile while a model's training set is of bounded size, a sketch beyond it.
-    big = base.agg(F.max("n_train")).first()[0] > EXACT_QUANTILE_ROWS
-    quantile = (F.percentile_approx("raw_score", float(contamination), 100000) if big
-                else F.percentile("raw_score", F.lit(float(contamination))))
-    off = scored.groupBy("model_key").agg(quantile.alias("offset"))
+    scored = cut_lineage(raw_scores(broadcast_models(spark, nodes, base), features).select("model_key", "raw_score"))
+    off = scored.groupBy("model_key").agg(F.percentile("raw_score", F.lit(float(contamination))).alias("offset"))
     share = scored.join(broadcast_if_small(off), "model_key").groupBy("model_key").agg(
         F.avg(F.when(F.col("raw_score") - F.col("offset") < 0, 1.0).otherwise(0.0)).alias("share_below_zero"))
     meta = (base.join(off, "model_key").join(share, "model_key")
@@ -308,14 +299,5 @@ def score_rows(spark: SparkSession, nodes: DataFrame, meta: DataFrame, rows: Dat
     r = rows.join(broadcast_if_small(keys), F.col(zone_col) == F.col("_mk"), "left")
     r = r.withColumn("model_key", F.coalesce(F.col("_mk"), F.lit(fallback))).drop("_mk", "offset")
     r = r.join(broadcast_if_small(meta.select("model_key", "offset")), "model_key", "left")
-    batches = model_batches(nodes)
-    if len(batches) <= 1:
-        scored = raw_score_column(spark, load_arrays(nodes, meta), r)
-    else:
-        # Beyond one broadcast: each batch of models is broadcast on its own and scores its rows.
-        parts = [raw_score_column(spark, load_arrays(nodes, meta, keys), r.where(F.col("model_key").isin(keys)))
-                 for keys in batches]
-        scored = parts[0]
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
+    scored = raw_scores(broadcast_models(spark, nodes, meta), r)
     return scored.withColumn("anomaly_score", F.col("raw_score") - F.col("offset")).drop("raw_score", "offset")

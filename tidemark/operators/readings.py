@@ -25,14 +25,13 @@ SCORED_COLUMNS = ["reading_id", "zone_key", "zone", "ts", *MEASURE_COLUMNS, "tem
 def first_arrivals(readings: DataFrame) -> DataFrame:
     """One row per ``reading_id`` with its earliest ``arrived_at``; NaN measures become NULL.
 
-    Redelivered copies differ only in ``arrived_at``, so the other columns can be taken from any
-    copy; the aggregation is partial (map-side) before the shuffle.
+    The earliest delivery counts as a whole row, since a later one may carry other values; the
+    aggregation is partial (map-side) before the shuffle.
     """
     others = ["buoy_id", "zone_key", "ts", *MEASURE_COLUMNS]
-    d = readings.groupBy("reading_id").agg(
-        F.min("arrived_at").alias("arrived_at"), *[F.any_value(c).alias(c) for c in others])
-    return d.select("reading_id", "buoy_id", "zone_key", "ts", "arrived_at",
-                    *[nan_to_null(c).alias(c) for c in MEASURE_COLUMNS])
+    first = readings.groupBy("reading_id").agg(F.min(F.struct("arrived_at", *others)).alias("r"))
+    return first.select("reading_id", "r.buoy_id", "r.zone_key", "r.ts", "r.arrived_at",
+                        *[nan_to_null(F.col("r." + c)).alias(c) for c in MEASURE_COLUMNS])
 
 
 def _apply_baseline(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("accel_z", T.DoubleType()), T.StructField("turbulence", T.DoubleType()),
     T.StructField("ts", T.LongType()), T.StructField("_corrupt", T.StringType())])
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-                "allowNonNumericNumbers": "false"}
+                "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 GRAVITY = 9.81
 # Threshold rule: temperature far from its nominal value, or strong turbulence.
@@ -33,13 +33,18 @@ TELEMETRY_COLUMNS = ["line_id", "device_id", "event_time", "ts_ms", "temp", "dis
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``j`` (parsed payload), ``valid`` and ``reason`` (NULL when valid)."""
+    """Adds ``j`` (parsed payload), ``valid`` and ``reason`` (NULL when valid).
+
+    A payload is one JSON object and nothing else: as the only element of an array it must leave the
+    array well-formed. A field of another type than declared reads as NULL and doesn't spoil the rest.
+    """
     text = F.regexp_replace(F.col("payload"), r"(?U)^\s+|\s+$", "")
     j = F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
     df = lines.withColumn("_text", text).withColumn("j", j)
-    shaped = F.col("_text").startswith("{") & F.col("_text").endswith("}")
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<ts: string>>", JSON_OPTIONS)
+    shaped = F.col("_text").startswith("{") & F.coalesce(F.size(alone) == 1, F.lit(False))
     reason = (F.when(F.col("_text").isNull() | (F.col("_text") == ""), F.lit("empty line"))
-              .when(~shaped | F.col("j").isNull() | F.col("j._corrupt").isNotNull(), F.lit("not a JSON object"))
+              .when(~shaped | F.col("j").isNull(), F.lit("not a JSON object"))
               .when(F.col("j.ts").isNull(), F.lit("missing or non-integer ts")))
     return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_text")
 

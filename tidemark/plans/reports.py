@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +81,7 @@ def load_with_fallback(spark: SparkSession, table: str, candidates) -> tuple[Dat
             df = loader()
             n = df.count()
             return df, {"table": table, "source": source, "rows": n, "last_error": last_error}
-        except (AnalysisException, ValueError, OSError) as exc:
+        except Exception as exc:  # whatever a source fails with, the next one is tried
             last_error = f"{source}: {type(exc).__name__}: {str(exc).splitlines()[0][:200]}"
     return None, {"table": table, "source": None, "rows": 0, "last_error": last_error}
 

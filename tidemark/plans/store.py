@@ -17,8 +17,19 @@ from tidemark.session import new_run_dir
 _STORED: dict[tuple[str, str, str], str] = {}
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and times of the folder's table files, so that changed input is built anew."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(data_dir.rstrip("/"))
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    seen = []
+    for table in fs.listStatus(root):
+        for f in fs.listStatus(table.getPath()) if table.isDirectory() else [table]:
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return f"{root} {hash(tuple(sorted(seen)))}"
+
+
 def _key(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), name)
+    return (spark.sparkContext.applicationId, _inputs(spark, data_dir), name)
 
 
 def register(spark: SparkSession, data_dir: str, name: str, path: str) -> None:

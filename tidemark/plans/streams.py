@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import forest as fr
 from tidemark.operators import readings as rd
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.plans import models, offline
 from tidemark.session import new_run_dir
 from tidemark.sources import logs
@@ -69,17 +70,15 @@ def forest_scorer(spark: SparkSession, data_dir: str):
     global); the node arrays are loaded and broadcast once per run."""
     from tidemark.functions.scoring import is_anomaly, severity_label
     nodes, meta = models.all_models(spark, data_dir)
-    arrays = fr.load_arrays(nodes, meta)
-    bc = spark.sparkContext.broadcast(arrays)
-    offsets = {r.model_key: r.offset for r in meta.select("model_key", "offset").collect()}
+    forests = fr.broadcast_models(spark, nodes, meta)
+    keys = meta.select("model_key", "offset")
 
     def score(df: DataFrame) -> DataFrame:
-        keys = spark.createDataFrame(list(offsets.items()), "model_key string, offset double")
-        r = df.join(F.broadcast(keys.withColumnRenamed("model_key", "_mk").drop("offset")),
-                    F.col("zone_key") == F.col("_mk"), "left")
+        zones = broadcast_if_small(keys.select(F.col("model_key").alias("_mk")))
+        r = df.join(zones, F.col("zone_key") == F.col("_mk"), "left")
         r = r.withColumn("model_key", F.coalesce(F.col("_mk"), F.lit("global"))).drop("_mk")
-        r = r.join(F.broadcast(keys), "model_key", "left")
-        scored = fr.raw_score_column(spark, bc.value, r)
+        r = r.join(broadcast_if_small(keys), "model_key", "left")
+        scored = fr.raw_scores(forests, r)
         s = scored.withColumn("anomaly_score", F.col("raw_score") - F.col("offset")).drop("raw_score", "offset")
         return (s.withColumn("anomaly_label", severity_label("anomaly_score"))
                  .withColumn("is_anomaly", is_anomaly("anomaly_score")))
@@ -112,35 +111,31 @@ def _run_ticks(spark, data_dir, delay_minutes=10):
     q = sr.worst_zone_stream(spark, f"{out}/{sr.SCORED_TABLE}", out + "/ticks", out + "/_checkpoint_ticks",
                              delay_minutes)
     q.awaitTermination()
-    dropped = sr.dropped_as_late(q)
-    spark.createDataFrame([(dropped,)], "dropped_late long").write.mode("overwrite").parquet(out + "/ticks/metrics")
+    sr.close_ticks(spark, f"{out}/{sr.SCORED_TABLE}", out + "/ticks", delay_minutes)
     return out
 
 
 def stream_worst_zone(spark: SparkSession, data_dir: str, delay_minutes: int = 10) -> DataFrame:
-    """Each closed tick's lowest-scoring zone state; late-dropped readings are counted in metrics."""
+    """Each closed tick's lowest-scoring zone state; readings that came too late are counted in metrics."""
     out = _run_ticks(spark, data_dir, delay_minutes)
-    return logs.read_log(spark, out + "/ticks/ticks").drop("epoch")
+    return sr.published_ticks(spark, out + "/ticks").select(
+        "tick", "w.zone_key", "w.reading_id", "w.anomaly_score", "w.anomaly_label", "w.is_anomaly", "zones_in_tick")
 
 
 ALERT_STATE_SCHEMA = ("tick timestamp, active boolean, ts timestamp, location struct<lat:double,lon:double>, "
                       "narrative string, urgency string, threat string, zone string, zone_key string")
 
 
-def stream_alert_state(spark: SparkSession, data_dir: str, mode: str = "zone") -> DataFrame:
-    """Current alert per closed tick (zone mode), or the last global anomaly kept (global mode)."""
-    if mode == "zone":
-        out = _run_ticks(spark, data_dir)
-        return logs.read_log(spark, out + "/ticks/alert_state").drop("epoch")
-    out = run_scoring(spark, data_dir)
+def stream_alert_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current alert of each closed tick, and the last anomaly of the global series (null tick)."""
+    out = _run_ticks(spark, data_dir)
     dest = out + "/global_alert"
-    q = sr.global_alert_stream(spark, f"{out}/{sr.SCORED_TABLE}", dest, out + "/_checkpoint_global")
-    q.awaitTermination()
-    df = logs.read_log(spark, dest)
-    if df is None:  # no anomalous reading without a zone arrived
-        return spark.createDataFrame([], ALERT_STATE_SCHEMA)
-    last = df.agg(F.max("epoch").alias("epoch"))
-    return df.join(last, "epoch").drop("epoch")
+    sr.global_alert_stream(spark, f"{out}/{sr.SCORED_TABLE}", dest, out + "/_checkpoint_global").awaitTermination()
+    zones = sr.tick_alert_rows(sr.published_ticks(spark, out + "/ticks"))
+    last = logs.read_log(spark, dest, before_epoch=None)
+    if last is None:  # no anomalous reading without a zone arrived
+        last = spark.createDataFrame([], ALERT_STATE_SCHEMA + ", epoch long")
+    return zones.unionByName(last.join(last.agg(F.max("epoch").alias("epoch")), "epoch").drop("epoch"))
 
 
 def stream_alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

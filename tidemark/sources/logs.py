@@ -29,7 +29,9 @@ def read_log(spark: SparkSession, table_dir: str, schema: T.StructType | None =
     try:
         reader = spark.read.option("mergeSchema", "true")
         df = reader.parquet(table_dir) if schema is None else reader.schema(schema).parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # an unreadable log is not an empty one
         return None
     if before_epoch is not None:
         df = df.where(F.col("epoch") < before_epoch)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tidemark.functions.scoring import zone_display_name
 from tidemark.functions.text import alert_narrative, threat_of, urgency_of
 from tidemark.operators import readings as rd
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.sequencing import positions
 from tidemark.sources import logs
 from tidemark.sources.tables import SCHEMAS
@@ -192,110 +193,67 @@ def tick_alert_rows(ticks: DataFrame) -> DataFrame:
         zone_display_name(w["zone_key"]).alias("zone"), w["zone_key"].alias("zone_key"))
 
 
-_BEST_TYPE = T.StructType([
-    T.StructField("anomaly_score", T.DoubleType()), T.StructField("zone_key", T.StringType()),
-    T.StructField("reading_id", T.LongType()), T.StructField("anomaly_label", T.StringType()),
-    T.StructField("is_anomaly", T.BooleanType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("station_lat", T.DoubleType()), T.StructField("station_lon", T.DoubleType())])
-TICK_STATE = T.StructType([T.StructField("ticks", T.ArrayType(T.StructType([
-    T.StructField("tick", T.TimestampType()), T.StructField("emitted", T.BooleanType()),
-    T.StructField("best", _BEST_TYPE), T.StructField("zones", T.ArrayType(T.StringType()))])))])
-TICK_OUT = T.StructType([T.StructField("tick", T.TimestampType()), T.StructField("w", _BEST_TYPE),
-                         T.StructField("zones_in_tick", T.LongType())])
-_BEST = [f.name for f in _BEST_TYPE.fields]
-# Ticks sharing one keyed state (one hour), so that state calls are per hour rather than per tick.
-TICKS_PER_GROUP_MINUTES = 60
-
-
-def _plain(v):
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime()
-    return v.item() if hasattr(v, "item") else v
-
-
-def _ms(ts) -> int:
-    import pandas as pd
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
-def _tick_group_update(key, pdfs, state):
-    """The ticks of one hour: keep each tick's lowest (score, zone_key, reading_id) state and its
-    zones; publish a tick when the watermark passes its start (newest ts > tick end + delay); keep
-    a published tick as a tombstone until the watermark passes its end, so it is published once."""
-    import pandas as pd
-    ticks = {}
-    if state.exists:
-        for e in state.get[0]:
-            d = e.asDict(recursive=True) if hasattr(e, "asDict") else dict(e)
-            ticks[_ms(d["tick"])] = {"tick": d["tick"], "emitted": d["emitted"], "best": d["best"],
-                                     "zones": set(d["zones"] or [])}
-    if not state.hasTimedOut:
-        rows = pd.concat(list(pdfs))
-        rows = rows[rows["zone_key"].notna() & rows["anomaly_score"].notna()]
-        for r in rows[["tick", *_BEST]].to_dict("records"):
-            k = _ms(r["tick"])
-            t = ticks.setdefault(k, {"tick": _plain(r["tick"]), "emitted": False, "best": None, "zones": set()})
-            if t["emitted"]:
-                continue  # the tick was already published
-            t["zones"].add(r["zone_key"])
-            b = t["best"]
-            if b is None or (r["anomaly_score"], r["zone_key"], r["reading_id"]) < (
-                    b["anomaly_score"], b["zone_key"], b["reading_id"]):
-                t["best"] = {c: _plain(r[c]) for c in _BEST}
-    wm = state.getCurrentWatermarkMs()
-    out, keep, next_timeout = [], [], None
-    for k, t in sorted(ticks.items()):
-        end = k + TICK_MINUTES * 60_000
-        if not t["emitted"] and k < wm:
-            out.append({"tick": t["tick"], "w": t["best"], "zones_in_tick": len(t["zones"])})
-            t["emitted"] = True
-        if end <= wm:
-            continue  # later readings of this tick are behind the watermark and dropped
-        keep.append(t)
-        due = end if t["emitted"] else k
-        next_timeout = due if next_timeout is None else min(next_timeout, due)
-    if keep:
-        state.update(([{"tick": t["tick"], "emitted": t["emitted"], "best": t["best"],
-                        "zones": sorted(t["zones"])} for t in keep],))
-        state.setTimeoutTimestamp(max(next_timeout, wm))
-    elif state.exists:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out)
+WORST = ["anomaly_score", "zone_key", "reading_id", "anomaly_label", "is_anomaly", "ts", "station_lat", "station_lon"]
+
+
+def tick_states(scored: DataFrame) -> DataFrame:
+    """Per 10-minute tick: its worst zone state ``w``, its zones and how many readings it counted.
+
+    Readings without zone or score count for neither; they aren't filtered out before, since the
+    watermark follows every reading.
+    """
+    counts = F.col("zone_key").isNotNull() & F.col("anomaly_score").isNotNull()
+    return scored.groupBy(F.window("ts", f"{TICK_MINUTES} minutes").alias("_window")).agg(
+        F.min(F.when(counts, F.struct(*WORST))).alias("w"),
+        F.size(F.collect_set(F.when(counts, F.col("zone_key")))).cast("long").alias("zones_in_tick"),
+        F.count(F.when(counts, F.lit(1))).alias("n")).select(
+        F.col("_window.start").alias("tick"), "w", "zones_in_tick", "n")
 
 
 def worst_zone_stream(spark: SparkSession, scored_dir: str, out_dir: str, checkpoint: str,
                       delay_minutes: int = 10, max_files_per_trigger=None):
-    """Closed 10-minute ticks' lowest-scoring zone states, and the zone-mode alert state per tick.
+    """Publishes each tick once, when no reading that must count can still fall into it.
 
-    The event-time watermark trails the newest ts by ``delay + 10`` minutes: a reading is dropped
-    only when it is at least that much older than the newest reading seen, and a tick (keyed state
-    with an event-time timeout at its start) is published once the newest ts passes its end plus
-    ``delay``.
+    The watermark trails the newest ts by ``delay + 10`` minutes. A tick is complete when the
+    watermark passes its end; readings for it that come later are at least that old and are dropped.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
     s = scored_stream(spark, scored_dir, max_files_per_trigger=max_files_per_trigger)
-    # The watermark follows every scored reading (the global series too); rows without a zone or
-    # score are skipped inside the stateful step, since a filter here would be pushed below the
-    # watermark and hide those readings from it.
-    s = s.withWatermark("ts", f"{delay_minutes + TICK_MINUTES} minutes")
-    s = (s.withColumn("tick", F.window("ts", f"{TICK_MINUTES} minutes").start)
-          .withColumn("_group", F.window("ts", f"{TICKS_PER_GROUP_MINUTES} minutes").start))
-    ticks = s.select("_group", "tick", *_BEST).groupBy("_group").applyInPandasWithState(
-        _tick_group_update, TICK_OUT, TICK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    ticks = tick_states(s.withWatermark("ts", f"{delay_minutes + TICK_MINUTES} minutes"))
 
     def sink(batch, epoch):
-        batch = batch.persist()
-        logs.write_epoch(batch.select("tick", "w.zone_key", "w.reading_id", "w.anomaly_score",
-                                      "w.anomaly_label", "w.is_anomaly", "zones_in_tick"),
-                         f"{out_dir}/ticks", epoch)
-        logs.write_epoch(tick_alert_rows(batch), f"{out_dir}/alert_state", epoch)
-        batch.unpersist()
+        logs.write_epoch(batch, f"{out_dir}/ticks", epoch)
 
     return (ticks.writeStream.outputMode("append").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def close_ticks(spark: SparkSession, scored_dir: str, out_dir: str, delay_minutes: int = 10) -> None:
+    """Ends the stream: publishes the open ticks whose end plus delay has passed, and counts late readings.
+
+    Nothing has been dropped from an open tick, so it is computed from the scored table. If the
+    stream goes on after all, the next call replaces these rows.
+    """
+    scored = logs.read_log(spark, scored_dir)
+    published = logs.read_log(spark, f"{out_dir}/ticks")
+    newest = scored.agg(F.max("ts")).first()[0]
+    states = tick_states(scored if published is None else scored.join(
+        broadcast_if_small(published.select(F.col("tick").alias("_tick"))),
+        rd.ten_minute_tick("ts") == F.col("_tick"), "left_anti"))
+    end = F.col("tick") + F.expr(f"INTERVAL {TICK_MINUTES + delay_minutes} MINUTES")
+    states.where(end < F.lit(newest)).write.mode("overwrite").parquet(f"{out_dir}/last_ticks")
+    total = tick_states(scored).select("tick", F.col("n").alias("arrived"))
+    counted = published if published is not None else states.limit(0)
+    counted.join(total, "tick").agg(F.coalesce(F.sum(F.col("arrived") - F.col("n")), F.lit(0)).alias("dropped_late")
+                                    ).write.mode("overwrite").parquet(f"{out_dir}/metrics")
+
+
+def published_ticks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every published tick that holds a zone state."""
+    last = spark.read.parquet(f"{out_dir}/last_ticks")
+    ticks = logs.read_log(spark, f"{out_dir}/ticks")
+    return (last if ticks is None else last.unionByName(ticks.drop("epoch"))).where(F.col("w").isNotNull())
+
+
 def global_alert_stream(spark: SparkSession, scored_dir: str, out_dir: str, checkpoint: str,
                         max_files_per_trigger=None):
     """Global mode: the alert of the last-arriving anomalous reading without a zone, kept forever."""
@@ -310,12 +268,3 @@ def global_alert_stream(spark: SparkSession, scored_dir: str, out_dir: str, chec
 
     return (out.writeStream.outputMode("complete").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
-
-def dropped_as_late(query) -> int:
-    """Rows the stateful operators dropped behind the watermark, over the query's progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
