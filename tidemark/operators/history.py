@@ -166,3 +166,17 @@ def zone_anomaly_calendar(history: DataFrame, zone_baselines: DataFrame) -> Data
     df = _score_against(df, F.col("temp_mean"), sal, oxy)
     return df.select("zone_key", "year", "month", "temp_z", "sal_z", "oxygen_z", "anomaly_score",
                      "anomaly_label", "is_anomaly", "temp_count")
+
+
+def climate_trend(history: DataFrame) -> DataFrame:
+    """Per zone and calendar month, the change per decade of each yearly mean (least-squares line).
+
+    Every year weighs the same; a measure with fewer than two years has no trend.
+    """
+    def per_decade(mean):
+        return F.lit(10.0) * F.regr_slope(F.col(mean), F.col("year").cast("double"))
+
+    return history.groupBy("zone_key", "month").agg(
+        F.count(F.lit(1)).alias("years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        per_decade("temp_mean").alias("temp_trend"), per_decade("sal_mean").alias("sal_trend"),
+        per_decade("oxygen_mean").alias("oxygen_trend"))

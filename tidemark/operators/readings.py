@@ -7,7 +7,7 @@ joined by broadcast, so scoring itself never moves readings between tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import nan_to_null
@@ -16,6 +16,7 @@ from tidemark.functions.scoring import (is_anomaly, rule_score, serving_z, sever
 from tidemark.functions.text import alert_narrative, threat_of, urgency_of
 from tidemark.operators.baselines import STAT_COLUMNS, normalize_stats
 from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.sequencing import carry_previous
 
 MEASURE_COLUMNS = ["temp_c", "salinity", "dissolved_oxygen", "station_lat", "station_lon"]
 SCORED_COLUMNS = ["reading_id", "zone_key", "zone", "ts", *MEASURE_COLUMNS, "temp_z", "sal_z",
@@ -63,10 +64,11 @@ def serving_baselines(zone_rows: DataFrame, global_rows: DataFrame):
     return z, g
 
 
-def score_by_zone(readings: DataFrame, zone_rows: DataFrame, global_rows: DataFrame) -> DataFrame:
-    """Rule-score readings against their zone's month (exact, case-sensitive key), else global.
+def with_month_baseline(readings: DataFrame, zone_rows: DataFrame, global_rows: DataFrame) -> DataFrame:
+    """Adds the normalised baseline row in force for each reading, as ``b_*`` columns.
 
-    Adds ``baseline_source`` ('zone' or 'global'). Both baseline tables are bounded and broadcast.
+    That is its zone's row of the month (exact, case-sensitive key), else the global one;
+    ``baseline_source`` says which ('zone' or 'global'). Both tables are bounded and broadcast.
     """
     z, g = serving_baselines(zone_rows, global_rows)
     zs = [F.col(c).alias("z_" + c) for c in z.columns if c.startswith("b_")]
@@ -77,17 +79,31 @@ def score_by_zone(readings: DataFrame, zone_rows: DataFrame, global_rows: DataFr
     use_zone = F.col("_has_zone").isNotNull()
     for c in STAT_COLUMNS:
         df = df.withColumn("b_" + c, F.when(use_zone, F.col("z_b_" + c)).otherwise(F.col("b_" + c)))
-    df = _apply_baseline(df).withColumn("zone", zone_display_name("zone_key")).withColumn(
-        "baseline_source", F.when(use_zone, "zone").otherwise("global"))
-    return df.select(*SCORED_COLUMNS, "baseline_source",
-                     *[c for c in ("arrived_at",) if c in readings.columns])
+    return df.withColumn("baseline_source", F.when(use_zone, "zone").otherwise("global")).drop(
+        "_has_zone", *["z_b_" + c for c in STAT_COLUMNS])
 
 
-def alert_records(scored: DataFrame) -> DataFrame:
-    """One alert per anomalous scored reading (no cooldown): templated narrative, urgency, threat."""
+def score_by_zone(readings: DataFrame, zone_rows: DataFrame, global_rows: DataFrame, scorer=None) -> DataFrame:
+    """Score readings against their zone's month, else the global month (see ``with_month_baseline``).
+
+    ``scorer`` takes the rule-scored rows and returns them with its own ``anomaly_score``,
+    ``anomaly_label`` and ``is_anomaly``; further columns that it adds are kept.
+    """
+    df = _apply_baseline(with_month_baseline(readings, zone_rows, global_rows)).withColumn(
+        "zone", zone_display_name("zone_key"))
+    df = df.select(*SCORED_COLUMNS, "baseline_source", *[c for c in ("arrived_at",) if c in readings.columns])
+    return df if scorer is None else scorer(df)
+
+
+def alert_records(scored: DataFrame, narrative: Column | None = None) -> DataFrame:
+    """One alert per anomalous scored reading (no cooldown): narrative, and its urgency and threat.
+
+    ``narrative`` is the caller's own text, over the scored columns; where it is null or not given,
+    the template is used.
+    """
     a = scored.where(F.col("is_anomaly"))
-    narrative = alert_narrative(F.col("zone_key"), F.col("zone"))
-    a = a.withColumn("narrative", narrative)
+    template = alert_narrative(F.col("zone_key"), F.col("zone"))
+    a = a.withColumn("narrative", template if narrative is None else F.coalesce(narrative, template))
     return a.select("reading_id", F.lit(True).alias("active"), "ts",
                     F.struct(F.col("station_lat").alias("lat"), F.col("station_lon").alias("lon"))
                     .alias("location"),
@@ -127,3 +143,26 @@ def worst_current_zone(scored: DataFrame, zones: DataFrame) -> DataFrame:
     """Zero or one row: the lowest-scoring latest zone state that has a temperature."""
     latest = latest_zone_states(scored, zones).where(F.col("temp_c").isNotNull())
     return latest.orderBy(F.col("anomaly_score").asc(), F.col("zone_key").asc()).limit(1)
+
+
+def anomaly_episodes(scored: DataFrame) -> DataFrame:
+    """Each zone's unbroken runs of anomalous readings in time order, with start, end and peak.
+
+    A run is identified by the last normal reading before it, which is carried over day buckets, so
+    a zone with many readings is never sorted in one task. The null zone is a series of its own.
+    """
+    s = scored.where(F.col("anomaly_score").isNotNull())
+    s = s.withColumn("_normal", F.when(~F.col("is_anomaly"), F.col("reading_id")))
+    s = carry_previous(s, ["zone_key"], ["ts", "reading_id"], F.date_trunc("day", "ts"), "_normal", "_since",
+                       null_keys=True)
+    at = F.struct("ts", "reading_id")
+    runs = s.where(F.col("is_anomaly")).groupBy("zone_key", "_since").agg(
+        F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("readings"),
+        F.min(F.struct("anomaly_score", "ts", "reading_id", "anomaly_label")).alias("_peak"))
+    newest = s.groupBy(F.col("zone_key").alias("_zone")).agg(F.max(at).alias("_newest"))
+    runs = runs.join(broadcast_if_small(newest), F.col("zone_key").eqNullSafe(F.col("_zone")))
+    return runs.select(
+        F.col("_first.reading_id").alias("first_reading_id"), "zone_key", F.col("_first.ts").alias("start_ts"),
+        F.col("_last.ts").alias("end_ts"), "readings", F.col("_peak.reading_id").alias("peak_reading_id"),
+        F.col("_peak.anomaly_score").alias("min_score"), F.col("_peak.anomaly_label").alias("peak_label"),
+        (F.col("_last") == F.col("_newest")).alias("ongoing"))

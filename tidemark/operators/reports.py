@@ -40,18 +40,32 @@ def zone_risk(inputs: DataFrame, base_health: float = 100.0, base_pressure: floa
                     health.alias("health"), pressure.alias("pressure"))
 
 
-def alert_prompts(scored: DataFrame) -> DataFrame:
-    """One prompt per anomalous reading: its values, signed one-decimal z-scores and the baseline."""
-    a = scored.where(F.col("is_anomaly"))
-    where = F.coalesce(F.concat(F.lit(" in the "), zone_display_name("zone_key"), F.lit(" zone")), F.lit(""))
-    text = F.format_string(
-        "Write a three-line marine alert (threat, urgency, action) for a buoy reading%s at %s: "
-        "temperature %.2f C, salinity %.3f PSU, dissolved oxygen %.2f mL/L. Seasonal z-scores: "
-        "temperature %+.1f, salinity %+.1f, oxygen %+.1f. Severity %s.",
-        where, F.date_format("ts", "yyyy-MM-dd HH:mm"), F.col("temp_c"), F.col("salinity"),
-        F.col("dissolved_oxygen"), F.col("temp_z"), F.col("sal_z"), F.col("oxygen_z"), F.col("anomaly_label"))
-    return a.select(F.lit("alert").alias("kind"), F.col("reading_id").cast("string").alias("key"),
-                    text.alias("prompt"))
+def alert_prompts(alerts: DataFrame) -> DataFrame:
+    """The evidence and the request for each anomalous reading's alert text.
+
+    ``alerts`` are scored anomalous readings with their month's baseline (``b_*`` columns). The sigma
+    texts have one decimal and always a sign.
+    """
+    sigma = {c: F.format_string("%+.1f", F.col(f"{z}_z")) for c, z in
+             (("temp_sigma", "temp"), ("sal_sigma", "sal"), ("oxygen_sigma", "oxygen"))}
+    df = alerts.select("*", *[text.alias(name) for name, text in sigma.items()])
+    zone = F.coalesce(F.concat(F.lit(" in the "), zone_display_name("zone_key"), F.lit(" zone")), F.lit(""))
+    place = F.coalesce(F.concat(F.lit(" at latitude "), F.col("station_lat").cast("string"), F.lit(", longitude "),
+                                F.col("station_lon").cast("string")), F.lit(""))
+
+    def listed(temp, salinity, oxygen):
+        return [F.lit("temperature "), F.col(temp).cast("string"), F.lit(", salinity "),
+                F.col(salinity).cast("string"), F.lit(", oxygen "), F.col(oxygen).cast("string"), F.lit(". ")]
+
+    prompt = F.concat(
+        F.lit("A buoy"), zone, place, F.lit(" reports an anomaly. Values (C, PSU, mL/L): "),
+        *listed("temp_c", "salinity", "dissolved_oxygen"), F.lit("Sigmas from the seasonal mean: "),
+        *listed("temp_sigma", "sal_sigma", "oxygen_sigma"), F.lit("Means of the month: "),
+        *listed("b_temp_mean", "b_sal_mean", "b_oxygen_mean"),
+        F.lit("Write an alert of three lines, labelled Threat, Urgency (LOW, MEDIUM, HIGH or CRITICAL) and Action."))
+    return df.select("reading_id", "zone_key", F.col("b_temp_mean").alias("temp_mean"),
+                     F.col("b_sal_mean").alias("sal_mean"), F.col("b_oxygen_mean").alias("oxygen_mean"),
+                     *sigma, prompt.alias("prompt"))
 
 
 def dispatch_prompts(report: DataFrame) -> DataFrame:
@@ -70,3 +84,12 @@ def insight_prompts(buffers: DataFrame) -> DataFrame:
     text = F.concat(F.lit("Give a one-sentence oceanographic insight from these consecutive readings "
                           "(temperature C, distance mm, turbulence m/s2): "), F.to_json(F.col("b")))
     return latest.select(F.lit("insight").alias("kind"), F.col("device_id").alias("key"), text.alias("prompt"))
+
+
+def scorer_agreement(scored: DataFrame, scorer) -> DataFrame:
+    """Per zone and rule label, how many readings get each label from another ``scorer``."""
+    rows = scored.where(F.col("anomaly_score").isNotNull()).withColumn("rule_label", F.col("anomaly_label"))
+    label = F.col("anomaly_label")
+    return scorer(rows).groupBy("zone_key", "rule_label").agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.count_if(label == name).alias("forest_" + name.lower()) for name in reversed(LABEL_SEVERITY)])

@@ -160,12 +160,13 @@ def peak_event_window(stress: DataFrame, half: int = EVENT_HALF_WIDTH,
 
 
 def shared_timeline(event: DataFrame, points: int = TIMELINE_POINTS,
-                    start: str = TIMELINE_START, step_minutes: int = TIMELINE_STEP_MINUTES) -> DataFrame:
+                    start: str = TIMELINE_START, step_minutes: int = TIMELINE_STEP_MINUTES,
+                    all_knots: bool = False) -> DataFrame:
     """Stretch each zone's event onto ``points`` targets, interpolating only through knots.
 
     With h the offset from the zone's first time (microseconds) and span = max(last h, 1 hour),
     target i lies at i * span / (points - 1); an event row is a knot when its h equals a target
-    exactly. Each target interpolates linearly between the knots around it and holds the last
+    exactly, or always with ``all_knots``. Each target interpolates linearly between the knots around it and holds the last
     knot's value beyond it. Events are at most a few rows per zone, so windows per zone are small.
     """
     e = event.groupBy("zone_key", "ts").agg(*[F.avg(c).alias(c) for c in VALUE_COLUMNS])
@@ -174,7 +175,8 @@ def shared_timeline(event: DataFrame, points: int = TIMELINE_POINTS,
     span = F.greatest(micros("_t1") - micros("_t0"), F.lit(HOUR_US))
     last_i = points - 1
     e = e.withColumn("_h", micros("ts") - micros("_t0")).withColumn("_span", span)
-    knots = e.where((F.col("_h") * last_i) % F.col("_span") == 0).select(
+    on_target = (F.col("_h") * last_i) % F.col("_span") == 0
+    knots = e.where(F.lit(all_knots) | on_target).select(
         "zone_key", F.col("_h").cast("double").alias("_t"), F.lit(0).alias("_kind"),
         F.lit(None).cast("int").alias("i"), *VALUE_COLUMNS)
     targets = (first.withColumn("_span", span)
@@ -236,3 +238,10 @@ def pulse_overlay(timeline: DataFrame, extremes: DataFrame) -> DataFrame:
         df = df.withColumn(col, F.col(col) + F.col("_w") * F.col(d) * F.lit(PULSE_GAINS[col]))
     out = finalize_series(df, ["zone_key"])
     return out.select("zone_key", zone_display_name("zone_key").alias("zone"), "ts", *VALUE_COLUMNS)
+
+
+def mark_worst(scored: DataFrame) -> DataFrame:
+    """Adds ``is_worst``: the zone with the lowest score at each step ``i`` (a row per zone and step)."""
+    worst = F.min_by("zone_key", F.struct(F.col("anomaly_score").isNull(), "anomaly_score", "zone_key")).over(
+        Window.partitionBy("i"))
+    return scored.withColumn("is_worst", F.col("zone_key") == worst)

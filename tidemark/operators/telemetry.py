@@ -74,7 +74,7 @@ def typed_readings(parsed: DataFrame) -> DataFrame:
     event_time = F.timestamp_micros(F.unix_micros("boot_at") + F.col("j.ts") * F.lit(1000))
     turb = F.when(ax.isNull() | ay.isNull() | az.isNull(), F.lit(None).cast("double")).otherwise(
         turbulence(ax, ay, az))
-    out = v.select("line_id", "device_id", event_time.alias("event_time"), F.col("j.ts").alias("ts_ms"),
+    out = v.select("line_id", "device_id", "boot_at", event_time.alias("event_time"), F.col("j.ts").alias("ts_ms"),
                    F.col("j.temp").alias("temp"), F.col("j.distance_mm").alias("distance_mm"),
                    ax.alias("accel_x"), ay.alias("accel_y"), az.alias("accel_z"),
                    F.col("j.turbulence").alias("reported_turbulence"), turb.alias("turbulence"))
@@ -104,3 +104,23 @@ def trailing_buffer(telemetry: DataFrame, size: int = 10, bucket: str = "hour")
     out = trailing_list(telemetry.withColumn("_v", v), ["device_id"], ["event_time", "line_id"],
                         F.date_trunc(bucket, "event_time"), "_v", size, "buffer")
     return out.select("line_id", "device_id", "event_time", "buffer")
+
+
+def device_fleet_report(lines: DataFrame) -> DataFrame:
+    """Per device and boot: lines sent, broken and resent, the longest silence, and the flags raised.
+
+    ``lines`` = ``invalid`` + ``resent`` + ``readings``.
+    """
+    parsed = parse_lines(lines)
+    keys = ["device_id", "boot_at"]
+    sent = parsed.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("valid")).alias("invalid"))
+    r = carry_previous(with_spikes(typed_readings(parsed)), keys, ["event_time", "line_id"],
+                       F.date_trunc("hour", "event_time"), "event_time", "_before")
+    gap = F.unix_millis("event_time") - F.unix_millis("_before")
+    kept = r.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"), F.max(gap).alias("longest_gap_ms"),
+        F.count_if(F.col("threshold_anomaly")).alias("anomalies"), F.count_if(F.col("spike")).alias("spikes"))
+    df = sent.join(kept, keys, "left").fillna(0, ["readings", "anomalies", "spikes"])
+    return df.select(*keys, "lines", "invalid", (F.col("lines") - F.col("invalid") - F.col("readings")).alias("resent"),
+                     "readings", "first_event", "last_event", "longest_gap_ms", "anomalies", "spikes")

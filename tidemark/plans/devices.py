@@ -8,6 +8,7 @@ from tidemark.operators import alert_texts as at
 from tidemark.operators import profiles as pf
 from tidemark.operators import telemetry as tm
 from tidemark.plans import store
+from tidemark.plans.live import DEFAULT_AGENCY
 from tidemark.plans.sqltext import compose
 from tidemark.session import new_run_dir
 from tidemark.sources import documents
@@ -39,6 +40,11 @@ def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.ingest(Tables(spark, data_dir).device_lines)[1]
 
 
+def device_fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device's health per boot."""
+    return tm.device_fleet_report(Tables(spark, data_dir).device_lines)
+
+
 def trailing_buffer(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     return tm.trailing_buffer(telemetry(spark, data_dir), size)
 
@@ -62,6 +68,12 @@ def zone_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return at.zone_alert_summary(Tables(spark, data_dir).alert_texts)
 
 
+def agency_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each agency was told, day by day and zone by zone."""
+    t = Tables(spark, data_dir)
+    return at.agency_alert_digest(t.alert_texts, t.zone_agencies, DEFAULT_AGENCY)
+
+
 def spoken_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the spoken-alert stream: repeats of the previous narrative suppressed."""
     return at.dedup_spoken(Tables(spark, data_dir).alert_texts)
@@ -84,6 +96,21 @@ ZONE_ALERT_SUMMARY_SQL = f"""
 SELECT zone_key, CAST(timezone('UTC', raised_at) AS DATE) AS day, {_URG} AS urgency, {_THR} AS threat,
        count(*) AS n_alerts, count(DISTINCT narrative) AS n_texts
 FROM alert_texts GROUP BY ALL"""
+AGENCY_ALERT_DIGEST_SQL = f"""
+WITH fields AS (
+  SELECT zone_key, CAST(timezone('UTC', raised_at) AS DATE) AS day, {_URG} AS urgency, {_THR} AS threat
+  FROM alert_texts
+),
+names AS (SELECT zone_key, list_distinct(flatten(list(agencies))) AS names FROM zone_agencies GROUP BY zone_key),
+sent AS (
+  SELECT f.*, unnest(CASE WHEN n.zone_key IS NULL THEN ['General Environmental Agency']
+                          WHEN len(coalesce(n.names, [])) = 0 THEN [NULL] ELSE n.names END) AS agency
+  FROM fields f LEFT JOIN names n ON n.zone_key = f.zone_key
+)
+SELECT agency, day, zone_key, count(*) AS n_alerts,
+       ['CRITICAL', 'HIGH', 'MEDIUM', 'LOW'][min(list_position(['CRITICAL', 'HIGH', 'MEDIUM', 'LOW'], urgency))]
+         AS top_urgency, list_sort(list(DISTINCT threat)) AS threats
+FROM sent GROUP BY agency, day, zone_key"""
 PROFILE_FLATTEN_SQL_CTE = """
 sel AS (
   SELECT * FROM float_profiles

@@ -9,6 +9,7 @@ from tidemark.functions.numeric import precise_avg
 from tidemark.functions.scoring import z_struct, zone_display_name
 from tidemark.functions.text import alert_narrative, threat_of, urgency_of
 from tidemark.operators import readings as rd
+from tidemark.operators import reports as rp
 from tidemark.operators.baselines import STAT_COLUMNS
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.sequencing import positions
@@ -120,6 +121,14 @@ SELECT reading_id, true AS active, ts, struct_pack(lat := station_lat, lon := st
        """ + _URGENCY.format(t="narrative") + """ AS urgency, """ + _THREAT.format(t="narrative") + """ AS threat,
        zone, zone_key
 FROM al""")
+ANOMALY_EPISODES_SQL = compose(*_ZONE_BASE, """
+es AS (SELECT *, count(*) FILTER (WHERE NOT is_anomaly) OVER w AS run, lead(reading_id) OVER w AS next_id
+       FROM sz WHERE anomaly_score IS NOT NULL WINDOW w AS (PARTITION BY zone_key ORDER BY ts, reading_id))""", select="""
+SELECT arg_min(reading_id, (ts, reading_id)) AS first_reading_id, zone_key, min(ts) AS start_ts, max(ts) AS end_ts,
+       count(*) AS readings, arg_min(reading_id, (anomaly_score, ts, reading_id)) AS peak_reading_id,
+       min(anomaly_score) AS min_score, arg_min(anomaly_label, (anomaly_score, ts, reading_id)) AS peak_label,
+       bool_or(next_id IS NULL) AS ongoing
+FROM es WHERE is_anomaly GROUP BY zone_key, run""")
 WORST_ZONE_PER_TICK_SQL = compose(*_ZONE_BASE, """
 wt AS (
   SELECT *, to_timestamp(floor(epoch_us(ts) / 600000000) * 600)::TIMESTAMPTZ AS tick_tz FROM sz
@@ -213,6 +222,18 @@ def alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
                     "zone", "zone_key")
 
 
+def alert_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evidence and request for the alert text of every anomalous reading."""
+    alerts = scored_by_zone(spark, data_dir).where("is_anomaly").drop("baseline_source")
+    return rp.alert_prompts(rd.with_month_baseline(alerts, offline.zone_baselines(spark, data_dir),
+                                                   offline.global_baselines(spark, data_dir)))
+
+
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents instead of single alerts: each zone's runs of anomalous readings."""
+    return rd.anomaly_episodes(scored_by_zone(spark, data_dir))
+
+
 def worst_zone_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.worst_zone_per_tick(scored_by_zone(spark, data_dir))
 

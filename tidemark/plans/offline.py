@@ -132,6 +132,11 @@ SELECT o.btl_cnt, z.zone_key, z.zone_order FROM obs o JOIN sea_zones z
   ON o.station_lat BETWEEN z.box_lat - z.radius_deg AND z.box_lat + z.radius_deg
  AND o.station_lon BETWEEN z.box_lon - z.radius_deg AND z.box_lon + z.radius_deg""")
 NEAREST_ZONE_ASSIGNMENT_SQL = compose(OBSERVATIONS_SQL, NEAREST_ZONE_SQL, select="SELECT * FROM nz")
+CLIMATE_TREND_SQL = compose(OBSERVATIONS_SQL, NEAREST_ZONE_SQL, ZONE_HISTORY_SQL, select="""
+SELECT zone_key, month, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+       10 * regr_slope(temp_mean, year) AS temp_trend, 10 * regr_slope(sal_mean, year) AS sal_trend,
+       10 * regr_slope(oxygen_mean, year) AS oxygen_trend
+FROM hist GROUP BY zone_key, month""")
 BUILD_ZONE_HISTORY_SQL = compose(OBSERVATIONS_SQL, NEAREST_ZONE_SQL, ZONE_HISTORY_SQL,
                                  select="SELECT * FROM hist")
 HISTORY_YEAR_RANGE_SQL = compose(OBSERVATIONS_SQL, NEAREST_ZONE_SQL, ZONE_HISTORY_SQL, select="""
@@ -272,6 +277,11 @@ def history_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.history_year_range(zone_history(spark, data_dir))
 
 
+def climate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each zone has warmed, freshened or lost oxygen, by calendar month."""
+    return history.climate_trend(zone_history(spark, data_dir))
+
+
 def period_asof(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
     t = Tables(spark, data_dir)
     return history.period_asof(requests, t.sea_zones, zone_history(spark, data_dir))

@@ -20,12 +20,17 @@ def zone_risk(spark: SparkSession, data_dir: str, base_health: float = 100.0,
     return rp.zone_risk(rp.risk_inputs(live.score_zone_readings(spark, data_dir)), base_health, base_pressure)
 
 
+def scorer_agreement(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
+    """Where another scorer (the stored forests by default) labels live readings otherwise than the rule."""
+    return rp.scorer_agreement(live.scored_by_zone(spark, data_dir), scorer or models.forest_scorer(spark, data_dir))
+
+
 def prompt_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text-generation inputs as one column: alert, dispatch and insight prompts."""
-    a = rp.alert_prompts(live.score_zone_readings(spark, data_dir))
+    a = live.alert_prompts(spark, data_dir).select(
+        F.lit("alert").alias("kind"), F.col("reading_id").cast("string").alias("key"), "prompt")
     d = rp.dispatch_prompts(live.alert_dispatch_report(spark, data_dir))
-    i = rp.insight_prompts(tm.trailing_buffer(devices.telemetry(spark, data_dir)).join(
-        devices.telemetry(spark, data_dir).select("line_id"), "line_id"))
+    i = rp.insight_prompts(tm.trailing_buffer(devices.telemetry(spark, data_dir)))
     return a.unionByName(d).unionByName(i)
 
 

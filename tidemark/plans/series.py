@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import precise_avg
-from tidemark.operators import cleaning, series as sr
+from tidemark.operators import cleaning, readings as rd, series as sr
 from tidemark.operators.zones import box_members
 from tidemark.plans import offline, store
 from tidemark.session import new_run_dir
@@ -104,6 +104,17 @@ def pulse_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.pulse_overlay(shared_timeline(spark, data_dir), event_extremes(spark, data_dir))
 
 
+def zone_event_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's peak event, through all its observations, replayed and scored as live readings."""
+    timeline = sr.shared_timeline(peak_event_window(spark, data_dir), all_knots=True)
+    steps = sr.pulse_overlay(timeline, event_extremes(spark, data_dir)).join(
+        timeline.select("zone_key", "ts", "i"), ["zone_key", "ts"])
+    scored = rd.score_by_zone(steps.withColumnRenamed("i", "reading_id"), offline.zone_baselines(spark, data_dir),
+                              offline.global_baselines(spark, data_dir)).withColumnRenamed("reading_id", "i")
+    return sr.mark_worst(scored).select("zone_key", "i", "ts", *sr.VALUE_COLUMNS, "temp_z", "sal_z", "oxygen_z",
+                                        "anomaly_score", "anomaly_label", "is_anomaly", "is_worst")
+
+
 def build_zone_series(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Per-zone replay series; also written as one document mapping zone key to its rows."""
     rows = pulse_overlay(spark, data_dir)

@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import forest as fr
 from tidemark.operators import readings as rd
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.plans import models, offline
 from tidemark.session import new_run_dir
 from tidemark.sources import logs
@@ -65,29 +63,8 @@ def alerts_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.read_log(spark, f"{out}/{sr.ALERTS_LOG}").select(*sr.ALERT_LOG_COLUMNS)
 
 
-def forest_scorer(spark: SparkSession, data_dir: str):
-    """A scorer that replaces the rule score with the stored forests' score (zone model, else
-    global); the node arrays are loaded and broadcast once per run."""
-    from tidemark.functions.scoring import is_anomaly, severity_label
-    nodes, meta = models.all_models(spark, data_dir)
-    forests = fr.broadcast_models(spark, nodes, meta)
-    keys = meta.select("model_key", "offset")
-
-    def score(df: DataFrame) -> DataFrame:
-        zones = broadcast_if_small(keys.select(F.col("model_key").alias("_mk")))
-        r = df.join(zones, F.col("zone_key") == F.col("_mk"), "left")
-        r = r.withColumn("model_key", F.coalesce(F.col("_mk"), F.lit("global"))).drop("_mk")
-        r = r.join(broadcast_if_small(keys), "model_key", "left")
-        scored = fr.raw_scores(forests, r)
-        s = scored.withColumn("anomaly_score", F.col("raw_score") - F.col("offset")).drop("raw_score", "offset")
-        return (s.withColumn("anomaly_label", severity_label("anomaly_score"))
-                 .withColumn("is_anomaly", is_anomaly("anomaly_score")))
-
-    return score
-
-
 def stream_forest_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_scoring(spark, data_dir, "zone", scorer=forest_scorer(spark, data_dir))
+    out = run_scoring(spark, data_dir, "zone", scorer=models.forest_scorer(spark, data_dir))
     return logs.read_log(spark, f"{out}/{sr.SCORED_TABLE}").select(*rd.SCORED_COLUMNS, "model_key")
 
 

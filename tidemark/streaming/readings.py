@@ -106,11 +106,10 @@ class ScoreBatch:
             logs.write_epoch(b.where(F.col("reason").isNotNull()), f"{self.out_dir}/{REJECTS}", epoch)
             good = b.where(F.col("reason").isNull()).drop("reason")
             if self.mode == "zone":
-                scored = rd.score_by_zone(good, self.zone_rows, self.global_rows)
+                scored = rd.score_by_zone(good, self.zone_rows, self.global_rows, self.scorer)
             else:
                 scored = rd.score_global(good, self.global_rows)
-            if self.scorer is not None:
-                scored = self.scorer(scored)
+                scored = scored if self.scorer is None else self.scorer(scored)
             scored = scored.persist()
             logs.write_epoch(scored, f"{self.out_dir}/{SCORED_TABLE}", epoch)
             base = self._base_seq(spark, epoch)
