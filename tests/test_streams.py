@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import alert_texts as at
 from tidemark.operators import readings as rd
+from tidemark.operators import telemetry as tm
 from tidemark.plans import devices, live, offline
 from tidemark.sources import logs
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming import alerts as sa
 from tidemark.streaming import readings as sr
 from tidemark.streaming import telemetry as st
@@ -163,14 +164,38 @@ def test_telemetry_stream_equals_batch_with_out_of_order_arrival(spark, small_di
     os.makedirs(landing)
     out, ck = os.path.join(scratch, "telemetry"), os.path.join(scratch, "telemetry-ck")
     _land(files[:2], landing)
-    for q in st.telemetry_stream(spark, landing, out, ck, max_files_per_trigger=1):
-        q.awaitTermination()
+    st.telemetry_stream(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
     _land(files[2:], landing)
-    for q in st.telemetry_stream(spark, landing, out, ck, max_files_per_trigger=1):
-        q.awaitTermination()
-    got = logs.latest_per_key(logs.read_log(spark, out + "/telemetry"), ["line_id"]).where(~F.col("deleted"))
+    st.telemetry_stream(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
+    got = st.current_telemetry(st.stored_telemetry(spark, out))
     want = devices.telemetry(spark, small_dir)
     got = got.select(*want.columns)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     bad = logs.read_log(spark, out + "/quarantine").select("line_id")
-    assert bad.exceptAll(devices.telemetry_quarantine(spark, small_dir).select("line_id")).isEmpty()
+    want_bad = devices.telemetry_quarantine(spark, small_dir).select("line_id")
+    assert bad.exceptAll(want_bad).isEmpty() and want_bad.exceptAll(bad).isEmpty()
+
+
+def test_telemetry_lines_that_come_days_late(spark, scratch):
+    # Made-up lines of one device that booted on July 1: (line_id, days since boot, upward acceleration).
+    boot = dt.datetime(2024, 7, 1)
+
+    def line(line_id, days, accel):
+        payload = f'{{"ts": {days * 86_400_000}, "accel_x": 0.0, "accel_y": 0.0, "accel_z": {accel}}}'
+        return (line_id, "moor", boot, boot, payload)
+
+    batches = [[line(10, 0, 9.9), line(11, 30, 10.9)],
+               [line(12, 30, 10.9), line(13, 20, 10.8)],  # a resend and a line between the stored ones
+               [line(5, 0, 9.9), line(14, 31, 10.0)],     # the original of line 10, a month later
+               [line(15, 32, 10.3)]]
+    landing, out, ck = (os.path.join(scratch, "late-" + n) for n in ("lines", "out", "ck"))
+    os.makedirs(landing)
+    for i, rows in enumerate(batches):
+        lines = spark.createDataFrame(rows, SCHEMAS["device_lines"])
+        lines.coalesce(1).write.parquet(os.path.join(scratch, f"late-part-{i}"))
+        _land([os.path.join(scratch, f"late-part-{i}")], landing)
+        st.telemetry_stream(spark, landing, out, ck).awaitTermination()
+    got = {r.line_id: r.spike for r in st.current_telemetry(st.stored_telemetry(spark, out)).collect()}
+    assert got == {5: False, 13: True, 11: False, 14: False, 15: True}
+    everything = spark.createDataFrame([r for rows in batches for r in rows], SCHEMAS["device_lines"])
+    assert got == {r.line_id: r.spike for r in tm.ingest(everything)[0].collect()}

@@ -65,22 +65,31 @@ def threshold_anomaly(temp, turb) -> Column:
     return hot | rough
 
 
-def typed_readings(parsed: DataFrame) -> DataFrame:
-    """Valid lines, resends collapsed to the smallest line_id, as typed readings (no spike yet)."""
-    v = parsed.where(F.col("valid"))
-    keep = v.groupBy("device_id", "boot_at", "payload").agg(F.min("line_id").alias("line_id"))
-    v = v.join(keep, ["device_id", "boot_at", "payload", "line_id"], "left_semi")
+def typed_lines(parsed: DataFrame) -> DataFrame:
+    """Valid lines as typed readings (no spike yet), with the boot and payload that tell resends apart."""
     ax, ay, az = F.col("j.accel_x"), F.col("j.accel_y"), F.col("j.accel_z")
     event_time = F.timestamp_micros(F.unix_micros("boot_at") + F.col("j.ts") * F.lit(1000))
     turb = F.when(ax.isNull() | ay.isNull() | az.isNull(), F.lit(None).cast("double")).otherwise(
         turbulence(ax, ay, az))
-    out = v.select("line_id", "device_id", "boot_at", event_time.alias("event_time"), F.col("j.ts").alias("ts_ms"),
-                   F.col("j.temp").alias("temp"), F.col("j.distance_mm").alias("distance_mm"),
-                   ax.alias("accel_x"), ay.alias("accel_y"), az.alias("accel_z"),
-                   F.col("j.turbulence").alias("reported_turbulence"), turb.alias("turbulence"))
+    out = parsed.where(F.col("valid")).select(
+        "line_id", "device_id", "boot_at", "payload", event_time.alias("event_time"), F.col("j.ts").alias("ts_ms"),
+        F.col("j.temp").alias("temp"), F.col("j.distance_mm").alias("distance_mm"),
+        ax.alias("accel_x"), ay.alias("accel_y"), az.alias("accel_z"),
+        F.col("j.turbulence").alias("reported_turbulence"), turb.alias("turbulence"))
     return out.withColumn("threshold_anomaly", threshold_anomaly(F.col("temp"), F.col("turbulence")))
 
 
+def without_resends(lines: DataFrame) -> DataFrame:
+    """Lines of the same device, boot and payload collapsed to the smallest line_id."""
+    keep = lines.groupBy("device_id", "boot_at", "payload").agg(F.min("line_id").alias("line_id"))
+    return lines.join(keep, ["device_id", "boot_at", "payload", "line_id"], "left_semi")
+
+
+def typed_readings(parsed: DataFrame) -> DataFrame:
+    """Valid lines, each payload once, as typed readings (no spike yet)."""
+    return without_resends(typed_lines(parsed))
+
+
 def with_spikes(readings: DataFrame, bucket: str = "hour") -> DataFrame:
     """Spike: turbulence rose by more than 0.2 over the device's previous non-null turbulence
     (by event_time, line_id; 0 before the first). Carried across hour buckets per device."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import readings as rd
+from tidemark.operators.telemetry import TELEMETRY_COLUMNS
 from tidemark.plans import models, offline
 from tidemark.session import new_run_dir
 from tidemark.sources import logs
@@ -123,13 +124,10 @@ def stream_alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed telemetry as the stream has stored it once all lines were processed."""
     out = new_run_dir(spark, "telemetry-stream")
-    q1, q2 = st.telemetry_stream(spark, stream_source(data_dir, "device_lines"), out, out + "/_checkpoint")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    rows = logs.latest_per_key(logs.read_log(spark, out + "/telemetry"), ["line_id"]).where(~F.col("deleted"))
-    from tidemark.operators.telemetry import TELEMETRY_COLUMNS
-    return rows.select(*TELEMETRY_COLUMNS)
+    st.telemetry_stream(spark, stream_source(data_dir, "device_lines"), out, out + "/_checkpoint").awaitTermination()
+    return st.current_telemetry(st.stored_telemetry(spark, out)).select(*TELEMETRY_COLUMNS)
 
 
 def stream_buffer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

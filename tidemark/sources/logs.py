@@ -14,13 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_epoch(df: DataFrame, table_dir: str, epoch: int, fmt: str = "parquet") -> None:
+def write_epoch(df: DataFrame, table_dir: str, epoch: int, fmt: str = "parquet", partition_by=()) -> None:
     """Replace this epoch's slice of ``table_dir`` with ``df`` (idempotent on replay)."""
-    path = f"{table_dir}/epoch={int(epoch)}"
-    if fmt == "text":
-        df.write.mode("overwrite").text(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(f"{table_dir}/epoch={int(epoch)}")
 
 
 def read_log(spark: SparkSession, table_dir: str, schema: T.StructType | None = None,

@@ -1,16 +1,17 @@
 """Device telemetry as a stream.
 
-Lines are parsed and typed with Spark expressions; per-device state (``applyInPandasWithState``)
-drops resent lines and compares each reading's turbulence with the device's previous one by
-event time. A line that arrives after later readings of its device is slotted into the device's
-recent history and the next reading after it is re-emitted with its corrected spike flag; the
-telemetry table keeps the newest version of every line, so its final content equals the batch
-result. History older than ``horizon`` behind the device's newest reading is dropped from state
-(the latest reading with a turbulence is always kept).
+Each micro-batch is parsed and typed as in the batch job. The stored telemetry is the stream's memory:
+of it, a batch reads the rows of its own devices on the days around its own readings, which is enough
+to recognise resent lines and to compare each reading with the device's previous one by event time,
+however late a line arrives. A stored reading whose flag changes is written again; the newest version
+of a line counts, so the table's content equals the batch result.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,135 +19,86 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.operators import telemetry as tm
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.sources import logs
 from tidemark.sources.tables import SCHEMAS
 
-HORIZON_US = 24 * 3600 * 1_000_000
 BUFFER_SIZE = 10
+# Days read before and after a batch's readings; widened by this factor until neighbours are found.
+REACH_DAYS = 1
+REACH_GROWTH = 8
 
-_TYPED = [T.StructField("line_id", T.LongType()), T.StructField("device_id", T.StringType()),
-          T.StructField("event_time", T.TimestampType()), T.StructField("ts_ms", T.LongType()),
-          *[T.StructField(c, T.DoubleType()) for c in ["temp", "distance_mm", "accel_x", "accel_y", "accel_z",
-                                                         "reported_turbulence", "turbulence"]],
-          T.StructField("threshold_anomaly", T.BooleanType())]
-OUT_SCHEMA = T.StructType(_TYPED + [T.StructField("spike", T.BooleanType()),
-                                     T.StructField("deleted", T.BooleanType())])
-STATE_SCHEMA = T.StructType([
-    T.StructField("rows", T.ArrayType(T.StructType(_TYPED))),
-    T.StructField("seen", T.ArrayType(T.StructType([T.StructField("key", T.LongType()),
-                                                    T.StructField("t", T.LongType()),
-                                                    T.StructField("line_id", T.LongType())])))])
-
-
-def _rows_of(state):
-    if not state.exists:
-        return [], {}
-    rows_raw, seen_raw = state.get
-    rows = [r.asDict() if hasattr(r, "asDict") else dict(r) for r in (rows_raw or [])]
-    seen = {}
-    for s in (seen_raw or []):
-        d = s.asDict() if hasattr(s, "asDict") else dict(s)
-        seen[d["key"]] = (d["t"], d["line_id"])
-    return rows, seen
+STORED_SCHEMA = ("line_id long, device_id string, boot_at timestamp, payload string, event_time timestamp, "
+                 "ts_ms long, temp double, distance_mm double, accel_x double, accel_y double, accel_z double, "
+                 "reported_turbulence double, turbulence double, threshold_anomaly boolean, spike boolean, "
+                 "deleted boolean, epoch long, day date")
 
 
-def _us(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
+def stored_telemetry(spark: SparkSession, out_dir: str, before_epoch: int | None = None) -> DataFrame | None:
+    """All stored versions of the stream's telemetry rows."""
+    return logs.read_log(spark, out_dir + "/telemetry", T._parse_datatype_string(STORED_SCHEMA), before_epoch)
 
 
-def _plain(v):
-    """NumPy/pandas scalars -> plain Python values for the state encoder (NaN -> None)."""
-    if v is None:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        v = v.item()
-    if isinstance(v, float) and v != v:
-        return None
-    return v
+def current_telemetry(versions: DataFrame) -> DataFrame:
+    """The newest version of each line, without replaced resends."""
+    return logs.latest_per_key(versions, ["line_id"]).where(~F.col("deleted"))
+
+
+def _stored_days(stored: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last stored day, from the names of the partition folders."""
+    days = re.findall(r"/day=(\d{4}-\d\d-\d\d)/", "\n".join(stored.inputFiles()))
+    return (dt.date.fromisoformat(min(days)), dt.date.fromisoformat(max(days))) if days else None
+
 
+def neighbouring_rows(stored: DataFrame, new: DataFrame) -> DataFrame | None:
+    """Stored rows of the devices in ``new``, from before each one's first new reading to after its last.
 
-def _state_row(r):
-    return {f.name: _plain(r.get(f.name)) for f in _TYPED}
-
-
-def _spike_update(key, pdfs, state):
-    rows, seen = _rows_of(state)
-    new = pd.concat(list(pdfs)) if pdfs else None
-    if new is None or new.empty:
-        return
-    new = new.sort_values("line_id")
-    added, tombstones = [], []
-    for rec in new.to_dict("records"):
-        k = int(rec.pop("_resend_key"))
-        if k in seen:
-            t, kept_id = seen[k]
-            if rec["line_id"] < kept_id:
-                # A resend's original arrived late: it replaces the copy kept so far.
-                tombstones.append(kept_id)
-                rows = [r for r in rows if r["line_id"] != kept_id]
-                added = [r for r in added if r["line_id"] != kept_id]
-                seen[k] = (t, int(rec["line_id"]))
-                added.append(rec)
-            continue
-        seen[k] = (_us(rec["event_time"]), int(rec["line_id"]))
-        added.append(rec)
-    dead = [{**{f.name: None for f in _TYPED}, "line_id": i, "spike": None, "deleted": True} for i in tombstones]
-    if not added:
-        state.update(([_state_row(r) for r in rows],
-                      [{"key": int(k), "t": int(t), "line_id": int(i)} for k, (t, i) in seen.items()]))
-        if dead:
-            yield pd.DataFrame(dead, columns=OUT_SCHEMA.fieldNames())
-        return
-    for rec in added:
-        rec["_new"] = True
-    allrows = sorted(rows + added, key=lambda r: (_us(r["event_time"]), r["line_id"]))
-    emit, prev, changed_next = [], 0.0, False
-    for r in allrows:
-        turb = r.get("turbulence")
-        has = turb is not None and not pd.isna(turb)
-        if r.get("_new") or changed_next:
-            spike = bool(has and turb - prev > tm.SPIKE_RISE)
-            out = {f.name: r.get(f.name) for f in _TYPED}
-            out["spike"] = spike
-            out["deleted"] = False
-            emit.append(out)
-            if not r.get("_new") and has:
-                changed_next = False
-        if r.get("_new") and has:
-            changed_next = True  # the next reading with a turbulence may have a new previous value
-        elif has and not r.get("_new"):
-            changed_next = False
-        if has:
-            prev = turb
-    newest = max(_us(r["event_time"]) for r in allrows)
-    keep_from = newest - HORIZON_US
-    last_with = max((i for i, r in enumerate(allrows) if r.get("turbulence") is not None
-                     and not pd.isna(r.get("turbulence")) and _us(r["event_time"]) < keep_from), default=None)
-    kept = [r for i, r in enumerate(allrows) if _us(r["event_time"]) >= keep_from or i == last_with]
-    for r in kept:
-        r.pop("_new", None)
-    seen = {k: v for k, v in seen.items() if v[0] >= keep_from}
-    state.update(([_state_row(r) for r in kept],
-                  [{"key": int(k), "t": int(t), "line_id": int(i)} for k, (t, i) in seen.items()]))
-    if emit or dead:
-        yield pd.DataFrame(emit + dead, columns=OUT_SCHEMA.fieldNames())
-
-
-def _typed(parsed: DataFrame) -> DataFrame:
-    """Valid lines as typed rows with a resend key (no aggregation, so it stays stateless)."""
-    ax, ay, az = F.col("j.accel_x"), F.col("j.accel_y"), F.col("j.accel_z")
-    turb = F.when(ax.isNull() | ay.isNull() | az.isNull(), F.lit(None).cast("double")).otherwise(
-        tm.turbulence(ax, ay, az))
-    typed = parsed.where(F.col("valid")).select(
-        "line_id", "device_id",
-        F.timestamp_micros(F.unix_micros("boot_at") + F.col("j.ts") * F.lit(1000)).alias("event_time"),
-        F.col("j.ts").alias("ts_ms"), F.col("j.temp").alias("temp"), F.col("j.distance_mm").alias("distance_mm"),
-        ax.alias("accel_x"), ay.alias("accel_y"), az.alias("accel_z"),
-        F.col("j.turbulence").alias("reported_turbulence"), turb.alias("turbulence"),
-        F.xxhash64("boot_at", "payload").alias("_resend_key"))
-    return typed.withColumn("threshold_anomaly", tm.threshold_anomaly(F.col("temp"), F.col("turbulence")))
+    They include the nearest stored turbulence on both sides, unless there is none.
+    """
+    known = _stored_days(stored)
+    if known is None:
+        return None
+    at = F.struct("event_time", "line_id")
+    spans = new.groupBy("device_id").agg(F.min(at).alias("_from"), F.max(at).alias("_to")).persist()
+    first, last = spans.agg(F.to_date(F.min("_from.event_time")), F.to_date(F.max("_to.event_time"))).first()
+    reach = REACH_DAYS
+    while True:
+        near = stored.where(F.col("day").between(first - dt.timedelta(reach), last + dt.timedelta(reach))).join(
+            broadcast_if_small(spans), "device_id").where(F.col("day").between(
+                F.date_sub(F.to_date("_from.event_time"), reach), F.date_add(F.to_date("_to.event_time"), reach)))
+        # Every stored day lies within reach of each device's readings, or each has neighbours there.
+        latest_from, earliest_to = spans.agg(F.to_date(F.max("_from.event_time")),
+                                             F.to_date(F.min("_to.event_time"))).first()
+        before_done = latest_from - dt.timedelta(reach) <= known[0]
+        after_done = earliest_to + dt.timedelta(reach) >= known[1]
+        if not (before_done and after_done):
+            some = near.where(F.col("turbulence").isNotNull() & ~F.col("deleted")).groupBy("device_id").agg(
+                F.bool_or(at < F.col("_from")).alias("before"), F.bool_or(at > F.col("_to")).alias("after"))
+            lacking = spans.join(some, "device_id", "left").agg(
+                F.count_if(~F.coalesce("before", F.lit(False))), F.count_if(~F.coalesce("after", F.lit(False)))).first()
+            before_done, after_done = before_done or lacking[0] == 0, after_done or lacking[1] == 0
+        if before_done and after_done:
+            return near.drop("_from", "_to", "day")
+        reach *= REACH_GROWTH
+
+
+def merge_telemetry(new: DataFrame, near: DataFrame | None) -> DataFrame:
+    """The rows to store for a batch: new readings, stored ones whose flag changes, and replaced resends.
+
+    ``near`` holds the stored versions around ``new`` (see ``neighbouring_rows``).
+    """
+    new = new.withColumn("_was", F.lit(None).cast("boolean"))
+    if near is None:
+        return tm.with_spikes(new).withColumn("deleted", F.lit(False)).drop("_was")
+    old = current_telemetry(near).withColumnRenamed("spike", "_was").select(*new.columns)
+    merged = old.unionByName(new)
+    kept = tm.without_resends(merged)
+    first = new.groupBy("device_id").agg(F.min(F.struct("event_time", "line_id")).alias("_from"))
+    flagged = tm.with_spikes(kept).join(broadcast_if_small(first), "device_id").where(
+        F.struct("event_time", "line_id") >= F.col("_from")).where(~F.col("_was").eqNullSafe(F.col("spike")))
+    replaced = old.join(kept.select("line_id"), "line_id", "left_anti")
+    return flagged.withColumn("deleted", F.lit(False)).drop("_was", "_from").unionByName(
+        replaced.withColumnRenamed("_was", "spike").withColumn("deleted", F.lit(True)))
 
 
 def _line_stream(spark, source, max_files_per_trigger):
@@ -159,22 +111,39 @@ def _line_stream(spark, source, max_files_per_trigger):
 def telemetry_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                      max_files_per_trigger=None):
     """Typed telemetry (``telemetry``, newest version per line wins) and ``quarantine`` tables."""
-    parsed = tm.parse_lines(_line_stream(spark, source, max_files_per_trigger))
-    typed = _typed(parsed)
-    flagged = typed.groupBy("device_id").applyInPandasWithState(
-        _spike_update, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    def store(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        parsed = tm.parse_lines(batch).persist()
+        new = tm.typed_readings(parsed).persist()
+        try:
+            stored = stored_telemetry(session, out_dir, before_epoch=epoch)
+            near = None if stored is None or new.isEmpty() else neighbouring_rows(stored, new)
+            rows = merge_telemetry(new, near).withColumn("day", F.to_date("event_time"))
+            logs.write_epoch(rows, f"{out_dir}/telemetry", epoch, partition_by=["day"])
+            logs.write_epoch(tm.quarantine(parsed), f"{out_dir}/quarantine", epoch)
+        finally:
+            new.unpersist()
+            parsed.unpersist()
+
+    return (_line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(store)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    def sink_rows(batch: DataFrame, epoch: int):
-        logs.write_epoch(batch, f"{out_dir}/telemetry", epoch)
 
-    def sink_bad(batch: DataFrame, epoch: int):
-        logs.write_epoch(tm.quarantine(batch), f"{out_dir}/quarantine", epoch)
+def _us(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1000)
 
-    q1 = (flagged.writeStream.outputMode("append").foreachBatch(sink_rows)
-          .option("checkpointLocation", checkpoint + "/telemetry").trigger(availableNow=True).start())
-    q2 = (parsed.writeStream.foreachBatch(sink_bad)
-          .option("checkpointLocation", checkpoint + "/quarantine").trigger(availableNow=True).start())
-    return q1, q2
+
+def _plain(v):
+    """NumPy/pandas scalars -> plain Python values for the state encoder (NaN -> None)."""
+    if v is None:
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    if hasattr(v, "item"):
+        v = v.item()
+    if isinstance(v, float) and v != v:
+        return None
+    return v
 
 
 BUFFER_OUT = T.StructType([T.StructField("device_id", T.StringType()),
@@ -210,7 +179,7 @@ def buffer_snapshot_stream(spark: SparkSession, source: str, out_dir: str, check
 
     Devices without new lines are re-emitted when their processing-time timeout fires.
     """
-    typed = _typed(tm.parse_lines(_line_stream(spark, source, max_files_per_trigger)))
+    typed = tm.typed_lines(tm.parse_lines(_line_stream(spark, source, max_files_per_trigger)))
     # Run-to-completion (available-now) runs have no idle timeout, so that they end.
     timeout_ms = None if available_now else 30_000
     snap = typed.groupBy("device_id").applyInPandasWithState(
