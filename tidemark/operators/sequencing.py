@@ -21,6 +21,24 @@ UNB = Window.unboundedPreceding
 CUR = Window.currentRow
 
 
+# Rows that one task sorts at most, unless more of them share a single instant.
+BUCKET_ROWS = 1_000_000
+
+
+def even_buckets(df: DataFrame, time: str, rows: int = BUCKET_ROWS) -> Column:
+    """A bucket column over ``time`` with about ``rows`` rows of ``df`` in each bucket.
+
+    Its bounds are quantiles of the data, so buckets keep their size as the data grow denser.
+    """
+    t = F.unix_micros(time)
+    n = df.count()
+    if n <= rows:
+        return F.lit(0)
+    parts = -(-n // rows)
+    bounds = df.agg(F.percentile_approx(t, [i / parts for i in range(1, parts)], 100 * parts)).first()[0]
+    return F.size(F.filter(F.array(*[F.lit(b) for b in sorted(set(bounds))]), lambda b: b <= t))
+
+
 def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], null_keys: bool = False) -> DataFrame:
     """Left equi-join on ``keys``. A plain equi-join keeps the left side's hash partitioning from
     the per-bucket window, so only the small summary side moves; ``null_keys`` switches to a

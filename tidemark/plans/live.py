@@ -12,7 +12,7 @@ from tidemark.operators import readings as rd
 from tidemark.operators import reports as rp
 from tidemark.operators.baselines import STAT_COLUMNS
 from tidemark.operators.joins import broadcast_if_small
-from tidemark.operators.sequencing import positions
+from tidemark.operators.sequencing import even_buckets, positions
 from tidemark.plans import offline, store
 from tidemark.plans.offline import (GLOBAL_BASELINES_SQL, NORMALISED_GLOBAL_SQL, OBSERVATIONS_SQL,
                                     ZONE_BASELINES_SQL)
@@ -243,7 +243,7 @@ def zone_tick_align(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     r = readings(spark, data_dir).join(broadcast_if_small(t.sea_zones.select("zone_key")), "zone_key",
                                        "left_semi")
-    p = positions(r, ["zone_key"], ["ts", "reading_id"], F.date_trunc("day", "ts"), "tick_index")
+    p = positions(r, ["zone_key"], ["ts", "reading_id"], even_buckets(r, "ts"), "tick_index")
     m = r.groupBy("zone_key").count().agg(F.min("count").alias("m"))
     return (p.crossJoin(F.broadcast(m)).where(F.col("tick_index") < F.col("m"))
             .select("tick_index", "zone_key", "reading_id", "ts"))
@@ -313,7 +313,7 @@ def current_baseline(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 def readings_log_rows(scored: DataFrame) -> DataFrame:
     """Scored readings (with a score) numbered by arrival: ``seq`` from 1 by (arrived_at, reading_id)."""
     s = scored.where(F.col("anomaly_score").isNotNull())
-    s = positions(s, [], ["arrived_at", "reading_id"], F.date_trunc("hour", "arrived_at"), "seq", 1)
+    s = positions(s, [], ["arrived_at", "reading_id"], even_buckets(s, "arrived_at"), "seq", 1)
     return s.select("seq", "reading_id", "zone_key", "ts", *rd.MEASURE_COLUMNS, "temp_z", "sal_z",
                     "oxygen_z", "anomaly_score", "anomaly_label", "is_anomaly")
 

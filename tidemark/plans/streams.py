@@ -52,6 +52,11 @@ def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return logs.read_log(spark, f"{out_dir}/{sr.REJECTS}")
 
 
+def stream_score_readings_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that the scoring stream rejected, and late arrivals per zone."""
+    return sr.turned_away_or_late(spark, run_scoring(spark, data_dir))
+
+
 def readings_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The durable readings log written by the live stream."""
     out = run_scoring(spark, data_dir)
@@ -149,6 +154,15 @@ def _live_sql():
 
 STREAM_SCORE_READINGS_SQL = _live_sql().compose(*_live_sql()._ZONE_BASE, select="""
 SELECT * EXCLUDE (arrived_at, baseline_source) FROM sz WHERE anomaly_score IS NOT NULL""")
+STREAM_SCORE_READINGS_LATE_SQL = _live_sql().compose(_live_sql().READINGS_SQL, select="""
+SELECT 'reject' AS kind, zone_key, reading_id, ts,
+       list_filter([CASE WHEN temp_c IS NULL THEN 'temp_c' END, CASE WHEN salinity IS NULL THEN 'salinity' END,
+                    CASE WHEN dissolved_oxygen IS NULL THEN 'dissolved_oxygen' END], lambda c: c IS NOT NULL) AS missing,
+       1 AS n
+FROM rdg WHERE temp_c IS NULL OR salinity IS NULL OR dissolved_oxygen IS NULL
+UNION ALL
+SELECT 'late', zone_key, NULL, NULL, NULL, count(*) FROM rdg WHERE arrived_at > ts + INTERVAL 10 MINUTES
+GROUP BY zone_key""")
 STREAM_LATEST_STATE_SQL = _live_sql().compose(*_live_sql()._ZONE_BASE, select=f"""
 SELECT zone_key, reading_id, ts, temp_c, salinity, dissolved_oxygen, station_lat, station_lon, anomaly_score,
        anomaly_label, is_anomaly, '{LATEST_STATE_SOURCE}' AS source

@@ -16,7 +16,7 @@ from tidemark.functions.scoring import zone_display_name
 from tidemark.functions.text import alert_narrative, threat_of, urgency_of
 from tidemark.operators import readings as rd
 from tidemark.operators.joins import broadcast_if_small
-from tidemark.operators.sequencing import positions
+from tidemark.operators.sequencing import even_buckets, positions
 from tidemark.sources import logs
 from tidemark.sources.tables import SCHEMAS
 
@@ -25,6 +25,9 @@ READINGS_LOG = "readings_log"
 ALERTS_LOG = "alerts_log"
 REJECTS = "rejects"
 PAYLOADS = "alert_payloads"
+LATE = "late_counts"
+LAST_SEQ = "last_seq"
+LATE_AFTER_MINUTES = 10
 TICK_MINUTES = 10
 
 LOG_COLUMNS = ["seq", "reading_id", "zone_key", "ts", *rd.MEASURE_COLUMNS, "temp_z", "sal_z", "oxygen_z",
@@ -64,7 +67,7 @@ class ScoreBatch:
     """The per-micro-batch work of the scoring stream (also callable on a static DataFrame)."""
 
     def __init__(self, out_dir: str, zone_rows: DataFrame, global_rows: DataFrame, mode: str = "zone",
-                 scorer=None, dedup_horizon: str | None = None):
+                 scorer=None, late_after_minutes: int = LATE_AFTER_MINUTES):
         if mode not in ("zone", "global"):
             raise ValueError("mode must be 'zone' or 'global'")
         self.out_dir = out_dir
@@ -72,38 +75,39 @@ class ScoreBatch:
         self.global_rows = global_rows
         self.mode = mode
         self.scorer = scorer
-        self.dedup_horizon = dedup_horizon
+        self.late_after_minutes = late_after_minutes
 
-    def _seen(self, spark, epoch, min_arrival):
-        seen = None
+    def _write(self, df: DataFrame, name: str, epoch: int, fmt: str = "parquet") -> None:
+        logs.write_epoch(df, f"{self.out_dir}/{name}", epoch, fmt)
+
+    def _unseen(self, b: DataFrame, epoch: int) -> DataFrame:
+        """Readings that no earlier batch has stored; only files that overlap the batch's ids are read."""
+        low, high = b.agg(F.min("reading_id"), F.max("reading_id")).first()
         for name in (SCORED_TABLE, REJECTS):
-            df = logs.read_log(spark, f"{self.out_dir}/{name}", before_epoch=epoch)
-            if df is None:
-                continue
-            if self.dedup_horizon and min_arrival is not None:
-                df = df.where(F.col("arrived_at") >= F.lit(min_arrival) - F.expr(f"INTERVAL {self.dedup_horizon}"))
-            ids = df.select("reading_id")
-            seen = ids if seen is None else seen.unionByName(ids)
-        return seen
-
-    def _base_seq(self, spark, epoch) -> int:
-        log = logs.read_log(spark, f"{self.out_dir}/{READINGS_LOG}", before_epoch=epoch)
-        if log is None:
+            stored = logs.read_log(b.sparkSession, f"{self.out_dir}/{name}", before_epoch=epoch)
+            if stored is not None and low is not None:
+                b = b.join(stored.where(F.col("reading_id").between(low, high)).select("reading_id"),
+                           "reading_id", "left_anti")
+        return b
+
+    def _last_seq(self, spark: SparkSession, epoch: int) -> int:
+        """The readings log's last number before this batch; every batch stores its own."""
+        last = logs.read_log(spark, f"{self.out_dir}/{LAST_SEQ}", before_epoch=epoch)
+        if last is None:
             return 0
-        return log.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+        row = last.where(F.col("epoch") == epoch - 1).first() or last.agg(F.max("seq").alias("seq")).first()
+        return row.seq or 0
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        b = rd.first_arrivals(batch)
-        min_arrival = b.agg(F.min("arrived_at")).first()[0]
-        if min_arrival is None:
-            return
-        seen = self._seen(spark, epoch, min_arrival)
-        if seen is not None:
-            b = b.join(seen, "reading_id", "left_anti")
+        first = rd.first_arrivals(batch).persist()
+        b = self._unseen(first, epoch)
         b = b.withColumn("reason", reject_reason(b)).persist()
+        scored = None
         try:
-            logs.write_epoch(b.where(F.col("reason").isNotNull()), f"{self.out_dir}/{REJECTS}", epoch)
+            self._write(b.where(F.col("reason").isNotNull()), REJECTS, epoch)
+            late = F.col("arrived_at") > F.col("ts") + F.expr(f"INTERVAL {self.late_after_minutes} MINUTES")
+            self._write(b.where(late).groupBy("zone_key").agg(F.count(F.lit(1)).alias("n")), LATE, epoch)
             good = b.where(F.col("reason").isNull()).drop("reason")
             if self.mode == "zone":
                 scored = rd.score_by_zone(good, self.zone_rows, self.global_rows, self.scorer)
@@ -111,32 +115,46 @@ class ScoreBatch:
                 scored = rd.score_global(good, self.global_rows)
                 scored = scored if self.scorer is None else self.scorer(scored)
             scored = scored.persist()
-            logs.write_epoch(scored, f"{self.out_dir}/{SCORED_TABLE}", epoch)
-            base = self._base_seq(spark, epoch)
-            numbered = positions(scored.where(F.col("anomaly_score").isNotNull()), [],
-                                 ["arrived_at", "reading_id"], F.date_trunc("hour", "arrived_at"), "seq", base + 1)
-            logs.write_epoch(numbered.select(*LOG_COLUMNS), f"{self.out_dir}/{READINGS_LOG}", epoch)
+            self._write(scored, SCORED_TABLE, epoch)
+            base = self._last_seq(spark, epoch)
+            logged = scored.where(F.col("anomaly_score").isNotNull())
+            numbered = positions(logged, [], ["arrived_at", "reading_id"], even_buckets(logged, "arrived_at"), "seq",
+                                 base + 1)
+            self._write(numbered.select(*LOG_COLUMNS), READINGS_LOG, epoch)
+            self._write(logged.agg((F.count(F.lit(1)) + base).alias("seq")), LAST_SEQ, epoch)
             alerts = alert_log_rows(rd.alert_records(scored))
-            logs.write_epoch(alerts, f"{self.out_dir}/{ALERTS_LOG}", epoch)
+            self._write(alerts, ALERTS_LOG, epoch)
             archive = alerts.select(F.to_json(F.struct(F.col("reading_id").alias("alert_id"),
                                                        F.col("raw_payload").alias("payload"))).alias("value"))
-            logs.write_epoch(archive, f"{self.out_dir}/{PAYLOADS}", epoch, fmt="text")
-            scored.unpersist()
+            self._write(archive, PAYLOADS, epoch, fmt="text")
         finally:
-            b.unpersist()
+            for df in (scored, b, first):
+                if df is not None:
+                    df.unpersist()
 
 
 def score_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, zone_rows: DataFrame,
                  global_rows: DataFrame, mode: str = "zone", scorer=None, max_files_per_trigger=None,
-                 available_now: bool = True, dedup_horizon: str | None = None):
+                 available_now: bool = True, late_after_minutes: int = LATE_AFTER_MINUTES):
     """Start the scoring stream; returns the StreamingQuery."""
-    work = ScoreBatch(out_dir, zone_rows, global_rows, mode, scorer, dedup_horizon)
+    work = ScoreBatch(out_dir, zone_rows, global_rows, mode, scorer, late_after_minutes)
     w = (reading_stream(spark, source, max_files_per_trigger).writeStream
          .foreachBatch(work).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="2 seconds")
     return w.start()
 
 
+def turned_away_or_late(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What the stream rejected, row by row with the measures missing, and how many readings came late by zone."""
+    measures = ["temp_c", "salinity", "dissolved_oxygen"]
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in measures]))
+    rejects = logs.read_log(spark, f"{out_dir}/{REJECTS}").select(
+        F.lit("reject").alias("kind"), "zone_key", "reading_id", "ts", missing.alias("missing"),
+        F.lit(1).cast("long").alias("n"))
+    late = logs.read_log(spark, f"{out_dir}/{LATE}").groupBy("zone_key").agg(F.sum("n").alias("n"))
+    return rejects.unionByName(late.withColumn("kind", F.lit("late")), allowMissingColumns=True)
+
+
 def scored_schema(mode: str = "zone", extra=()) -> T.StructType:
     fields = [T.StructField("reading_id", T.LongType()), T.StructField("zone_key", T.StringType()),
               T.StructField("zone", T.StringType()), T.StructField("ts", T.TimestampType())]

@@ -59,7 +59,7 @@ def neighbouring_rows(stored: DataFrame, new: DataFrame) -> DataFrame | None:
     if known is None:
         return None
     at = F.struct("event_time", "line_id")
-    spans = new.groupBy("device_id").agg(F.min(at).alias("_from"), F.max(at).alias("_to")).persist()
+    spans = new.groupBy("device_id").agg(F.min(at).alias("_from"), F.max(at).alias("_to"))
     first, last = spans.agg(F.to_date(F.min("_from.event_time")), F.to_date(F.max("_to.event_time"))).first()
     reach = REACH_DAYS
     while True:
