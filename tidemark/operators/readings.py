@@ -16,7 +16,7 @@ from tidemark.functions.scoring import (is_anomaly, rule_score, serving_z, sever
 from tidemark.functions.text import alert_narrative, threat_of, urgency_of
 from tidemark.operators.baselines import STAT_COLUMNS, normalize_stats
 from tidemark.operators.joins import broadcast_if_small
-from tidemark.operators.sequencing import carry_previous
+from tidemark.operators.sequencing import carry_previous, even_buckets
 
 MEASURE_COLUMNS = ["temp_c", "salinity", "dissolved_oxygen", "station_lat", "station_lon"]
 SCORED_COLUMNS = ["reading_id", "zone_key", "zone", "ts", *MEASURE_COLUMNS, "temp_z", "sal_z",
@@ -148,12 +148,12 @@ def worst_current_zone(scored: DataFrame, zones: DataFrame) -> DataFrame:
 def anomaly_episodes(scored: DataFrame) -> DataFrame:
     """Each zone's unbroken runs of anomalous readings in time order, with start, end and peak.
 
-    A run is identified by the last normal reading before it, which is carried over day buckets, so
+    A run is identified by the last normal reading before it, which is carried over time buckets, so
     a zone with many readings is never sorted in one task. The null zone is a series of its own.
     """
     s = scored.where(F.col("anomaly_score").isNotNull())
     s = s.withColumn("_normal", F.when(~F.col("is_anomaly"), F.col("reading_id")))
-    s = carry_previous(s, ["zone_key"], ["ts", "reading_id"], F.date_trunc("day", "ts"), "_normal", "_since",
+    s = carry_previous(s, ["zone_key"], ["ts", "reading_id"], even_buckets(s, "ts"), "_normal", "_since",
                        null_keys=True)
     at = F.struct("ts", "reading_id")
     runs = s.where(F.col("is_anomaly")).groupBy("zone_key", "_since").agg(

@@ -30,7 +30,7 @@ def even_buckets(df: DataFrame, time: str, rows: int = BUCKET_ROWS) -> Column:
 
     Its bounds are quantiles of the data, so buckets keep their size as the data grow denser.
     """
-    t = F.unix_micros(time)
+    t = F.unix_micros(F.col(time).cast("timestamp"))
     n = df.count()
     if n <= rows:
         return F.lit(0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import precise_avg, round_even
 from tidemark.functions.scoring import training_z, zone_display_name
 from tidemark.operators.joins import broadcast_if_small
-from tidemark.operators.sequencing import interpolate_linear, neighbours, positions
+from tidemark.operators.sequencing import even_buckets, interpolate_linear, neighbours, positions
 
 VALUE_COLUMNS = ["temp_c", "salinity", "dissolved_oxygen", "station_lat", "station_lon"]
 MEASURES = ["temp_c", "salinity", "dissolved_oxygen"]
@@ -140,7 +140,7 @@ def peak_event_window(stress: DataFrame, half: int = EVENT_HALF_WIDTH,
     Row numbers come from bucketed positions; the peak is an aggregate per zone, so no task holds
     a whole zone. Zones with fewer than ``min_rows`` rows in the window take ``top_stress`` rows.
     """
-    numbered = positions(stress, ["zone_key"], _ORDER, F.date_trunc("day", "ts"), "row_no")
+    numbered = positions(stress, ["zone_key"], _ORDER, even_buckets(stress, "ts"), "row_no")
     peaks = (numbered.where(F.col("stress").isNotNull()).groupBy("zone_key")
              .agg(F.max_by("row_no", F.struct(F.col("stress"), -F.col("row_no"))).alias("_peak")))
     sizes = numbered.groupBy("zone_key").agg(F.count(F.lit(1)).alias("_n"))

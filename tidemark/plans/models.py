@@ -117,10 +117,11 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("zone_key", "btl_cnt", "model_key", "anomaly_score")
 
 
-def forest_scorer(spark: SparkSession, data_dir: str):
-    """A scorer that replaces the rule score with the stored forests' score (zone model, else
-    global); the node arrays are loaded and broadcast once per run."""
-    nodes, meta = all_models(spark, data_dir)
+def scorer_of(spark: SparkSession, nodes: DataFrame, meta: DataFrame):
+    """A scorer that replaces the rule score with the forests' score (zone model, else global).
+
+    The node arrays are loaded and broadcast once per scorer.
+    """
     forests = fr.broadcast_models(spark, nodes, meta)
     keys = meta.select("model_key", "offset")
 
@@ -137,6 +138,11 @@ def forest_scorer(spark: SparkSession, data_dir: str):
     return score
 
 
+def forest_scorer(spark: SparkSession, data_dir: str):
+    """The scorer of the forests fitted on ``data_dir``."""
+    return scorer_of(spark, *all_models(spark, data_dir))
+
+
 def evaluate_global_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the hourly replay series with the global forest and summarise it."""
     from tidemark.functions.scoring import training_z

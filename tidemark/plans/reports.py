@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning, reports as rp
 from tidemark.operators import telemetry as tm
-from tidemark.operators.baselines import months
-from tidemark.operators.baselines_io import normalize_baselines
-from tidemark.functions.scoring import BASELINE_DEFAULTS
+from tidemark.operators.baselines_io import load_zone_baselines, normalize_baselines
 from tidemark.operators.zones import box_members
-from tidemark.plans import devices, live, models, offline, series
+from tidemark.plans import devices, live, models, offline, series, serving
 from tidemark.sources.tables import Tables
 
 
@@ -67,70 +67,28 @@ def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return glob.unionByName(z)
 
 
-def default_baselines(spark: SparkSession) -> DataFrame:
-    """The built-in 12-month baseline used when no stored document can be read."""
-    cols = []
-    for prefix, (mean, std) in BASELINE_DEFAULTS.items():
-        cols += [F.lit(mean).alias(f"{prefix}_mean"), F.lit(std).alias(f"{prefix}_std")]
-    return months(spark).select("month", *cols)
-
-
-def load_with_fallback(spark: SparkSession, table: str, candidates) -> tuple[DataFrame | None, dict]:
-    """Try ``(source, loader)`` pairs in order; the first loader that returns readable rows wins.
-
-    The report holds the table, the source used, its row count and the last error seen before it.
-    """
-    last_error = None
-    for source, loader in candidates:
-        try:
-            df = loader()
-            n = df.count()
-            return df, {"table": table, "source": source, "rows": n, "last_error": last_error}
-        except Exception as exc:  # whatever a source fails with, the next one is tried
-            last_error = f"{source}: {type(exc).__name__}: {str(exc).splitlines()[0][:200]}"
-    return None, {"table": table, "source": None, "rows": 0, "last_error": last_error}
-
-
 def source_fallback(spark: SparkSession, data_dir: str, object_store_uri: str | None = None) -> DataFrame:
     """Load each serving baseline table from the first working source and report the choice.
 
-    Sources in order: an object-store copy (``object_store_uri``, when configured), the stored
+    Sources in order: an object-store copy (``object_store_uri``, when configured), all stored
     baseline documents of ``data_dir``, and the built-in defaults.
     """
     files = Tables(spark, data_dir).baseline_files
 
     def object_store(name):
-        def load():
-            if not object_store_uri:
-                raise ValueError("no object store configured")
-            return spark.read.parquet(f"{object_store_uri.rstrip('/')}/{name}")
-        return load
-
-    def local_global():
-        rows = normalize_baselines(files)
-        first = rows.agg(F.min("file_name").alias("file_name"))
-        df = rows.join(F.broadcast(first), "file_name", "left_semi")
-        if df.isEmpty():
-            raise ValueError("no readable global baseline document")
-        return df
-
-    def local_zone():
-        from tidemark.operators.baselines_io import load_zone_baselines
-        rows = load_zone_baselines(files)
-        first = rows.agg(F.min("file_name").alias("file_name"))
-        df = rows.join(F.broadcast(first), "file_name", "left_semi")
-        if df.isEmpty():
-            raise ValueError("no readable zone baseline document")
-        return df
-
-    reports = []
-    for table, local in [("global_baselines", local_global), ("zone_baselines", local_zone)]:
-        candidates = [("object-store", object_store(table)), ("local-file", local)]
-        if table == "global_baselines":
-            candidates.append(("defaults", lambda: default_baselines(spark)))
-        _, rep = load_with_fallback(spark, table, candidates)
-        reports.append(rep)
-    return spark.createDataFrame(reports, "table string, source string, rows long, last_error string")
+        if not object_store_uri:
+            raise ValueError("no object store configured")
+        return spark.read.parquet(f"{object_store_uri.rstrip('/')}/{name}")
+
+    sources = {
+        "global_baselines": [("local-file", lambda: normalize_baselines(files)),
+                             ("defaults", lambda: serving.default_baselines(spark))],
+        "zone_baselines": [("local-file", lambda: load_zone_baselines(files))]}
+    rows = []
+    for table, others in sources.items():
+        _, source, n, error = serving.load_with_fallback([("object-store", partial(object_store, table)), *others])
+        rows.append((table, source, n, error))
+    return spark.createDataFrame(rows, "table string, source string, rows long, last_error string")
 
 
 def read_log_layouts(spark: SparkSession, paths, columns) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import precise_avg
 from tidemark.operators import cleaning, readings as rd, series as sr
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.zones import box_members
 from tidemark.plans import offline, store
 from tidemark.session import new_run_dir
@@ -104,6 +105,15 @@ def pulse_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.pulse_overlay(shared_timeline(spark, data_dir), event_extremes(spark, data_dir))
 
 
+def zone_series_document(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Writes the zone series as the one document that the live service loads; returns its lines."""
+    order = Tables(spark, data_dir).sea_zones.select("zone_key", "zone_order")
+    lines = documents.zone_series_lines(pulse_overlay(spark, data_dir).join(broadcast_if_small(order), "zone_key"))
+    out_path = out_path or new_run_dir(spark, "zone-series-document")
+    documents.write_lines(lines, out_path)
+    return lines
+
+
 def zone_event_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's peak event, through all its observations, replayed and scored as live readings."""
     timeline = sr.shared_timeline(peak_event_window(spark, data_dir), all_knots=True)

@@ -17,7 +17,7 @@ from tidemark.session import new_run_dir
 _STORED: dict[tuple[str, str, str], str] = {}
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> str:
+def input_state(spark: SparkSession, data_dir: str) -> str:
     """Names, sizes and times of the folder's table files, so that changed input is built anew."""
     root = spark._jvm.org.apache.hadoop.fs.Path(data_dir.rstrip("/"))
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,7 +29,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> str:
 
 
 def _key(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, _inputs(spark, data_dir), name)
+    return (spark.sparkContext.applicationId, input_state(spark, data_dir), name)
 
 
 def register(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
