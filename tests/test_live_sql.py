@@ -9,6 +9,7 @@ CASES = [
     (live.score_readings, live.SCORE_READINGS_SQL, ["reading_id"]),
     (live.score_zone_readings, live.SCORE_ZONE_READINGS_SQL, ["reading_id"]),
     (live.alert_records, live.ALERT_RECORDS_SQL, ["reading_id"]),
+    (live.anomaly_episodes, live.ANOMALY_EPISODES_SQL, ["first_reading_id"]),
     (live.worst_zone_per_tick, live.WORST_ZONE_PER_TICK_SQL, ["tick"]),
     (live.zone_tick_align, live.ZONE_TICK_ALIGN_SQL, ["tick_index", "zone_key"]),
     (live.daily_zone_summary, live.DAILY_ZONE_SUMMARY_SQL, None),

@@ -177,10 +177,11 @@ def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = scoring_features(spark, data_dir)
     a = fr.score_rows(spark, nodes, meta, feats).select("zone_key", "btl_cnt", "model_key",
                                                           F.col("anomaly_score").alias("a"))
-    b = fr.score_rows(spark, nodes2, meta2, feats).select("zone_key", "btl_cnt", F.col("anomaly_score").alias("b"))
+    b = fr.score_rows(spark, nodes2, meta2, feats).select("zone_key", "btl_cnt", "model_key",
+                                                          F.col("anomaly_score").alias("b"))
     key = [F.col("a.zone_key").eqNullSafe(F.col("b.zone_key")), F.col("a.btl_cnt") == F.col("b.btl_cnt")]
     same_scores = (a.alias("a").join(b.alias("b"), key[0] & key[1], "full")
-                   .groupBy(F.coalesce(F.col("a.model_key"), F.lit("?")).alias("model_key"))
+                   .groupBy(F.coalesce(F.col("a.model_key"), F.col("b.model_key")).alias("model_key"))
                    .agg(F.bool_and(F.col("a.a").eqNullSafe(F.col("b.b"))).alias("_s")))
     node_cols = [c for c in nodes.columns]
     diff_nodes = nodes.select(*node_cols).exceptAll(nodes2.select(*node_cols)).unionByName(
