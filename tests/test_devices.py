@@ -14,6 +14,7 @@ SQL_CASES = [
     (devices.profile_flatten, devices.PROFILE_FLATTEN_SQL, ["profile_id", "level"]),
     (devices.build_point_cloud, devices.BUILD_POINT_CLOUD_SQL, ["profile_id", "level"]),
     (devices.alert_fields, devices.ALERT_FIELDS_SQL, ["alert_id"]),
+    (devices.agency_alert_digest, devices.AGENCY_ALERT_DIGEST_SQL, None),
     (devices.zone_alert_summary, devices.ZONE_ALERT_SUMMARY_SQL, None),
 ]
 

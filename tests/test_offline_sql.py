@@ -14,6 +14,7 @@ CASES = [
     (offline.nearest_zone, offline.NEAREST_ZONE_ASSIGNMENT_SQL, ["btl_cnt"]),
     (offline.zone_history, offline.BUILD_ZONE_HISTORY_SQL, ["zone_key", "year", "month"]),
     (offline.history_year_range, offline.HISTORY_YEAR_RANGE_SQL, None),
+    (offline.climate_trend, offline.CLIMATE_TREND_SQL, ["zone_key", "month"]),
     (offline.zone_anomaly_calendar, offline.ZONE_ANOMALY_CALENDAR_SQL, ["zone_key", "year", "month"]),
     (offline.score_survey_observations, offline.SCORE_SURVEY_OBSERVATIONS_SQL, ["btl_cnt"]),
 ]

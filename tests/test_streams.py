@@ -8,13 +8,15 @@ import datetime as dt
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tests.frames import assert_same_rows
 from tidemark.operators import alert_texts as at
 from tidemark.operators import readings as rd
 from tidemark.operators import telemetry as tm
-from tidemark.plans import devices, live, offline
+from tidemark.plans import devices, live, offline, streams
 from tidemark.sources import logs
 from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming import alerts as sa
@@ -73,6 +75,13 @@ def test_scored_stream_equals_batch(spark, small_dir, live_run):
     assert rejects.count() + got.count() == n_all
 
 
+def test_rejects_and_late_counts_match_sql(spark, small_dir, live_run):
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    con.sql(f"CREATE VIEW sensor_readings AS SELECT * FROM read_parquet('{small_dir}/sensor_readings.parquet')")
+    assert_same_rows(sr.turned_away_or_late(spark, live_run), con, streams.STREAM_SCORE_READINGS_LATE_SQL)
+
+
 def test_readings_and_alerts_logs_equal_batch(spark, small_dir, live_run):
     got = logs.read_log(spark, f"{live_run}/{sr.READINGS_LOG}").select(*sr.LOG_COLUMNS)
     want = live.readings_log(spark, small_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import URGENCY_LEVELS, spoken_text, threat_of, urgency_of
 from tidemark.operators.joins import broadcast_if_small
-from tidemark.operators.sequencing import carry_previous
+from tidemark.operators.sequencing import carry_previous, even_buckets
 
 
 def alert_fields(alerts: DataFrame) -> DataFrame:
@@ -43,11 +43,19 @@ def agency_alert_digest(alerts: DataFrame, agencies: DataFrame, default_agency:
     return df.select(F.explode_outer(names).alias("agency"), "day", "zone_key", "n_alerts", "top_urgency", "threats")
 
 
-def dedup_spoken(alerts: DataFrame, bucket: str = "day") -> DataFrame:
+SPOKEN_COLUMNS = ["alert_id", "zone_key", "spoken"]
+
+
+def changed_narratives(alerts: DataFrame) -> DataFrame:
     """Alerts whose narrative differs from the previous non-null narrative of the same zone
     (NULL zone as its own group), in (raised_at, alert_id) order, with the spoken text."""
     a = alerts.where(F.col("narrative").isNotNull())
-    p = carry_previous(a, ["zone_key"], ["raised_at", "alert_id"], F.date_trunc(bucket, "raised_at"),
+    p = carry_previous(a, ["zone_key"], ["raised_at", "alert_id"], even_buckets(a, "raised_at"),
                        "narrative", "_prev", null_keys=True)
     keep = p.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("narrative")))
-    return keep.select("alert_id", "zone_key", spoken_text("narrative").alias("spoken"))
+    return keep.drop("_prev").withColumn("spoken", spoken_text("narrative"))
+
+
+def dedup_spoken(alerts: DataFrame) -> DataFrame:
+    """The texts to speak: repeats of a zone's previous narrative are left out."""
+    return changed_narratives(alerts).select(*SPOKEN_COLUMNS)

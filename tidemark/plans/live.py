@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import precise_avg
@@ -322,15 +322,17 @@ def readings_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings_log_rows(scored_by_zone(spark, data_dir))
 
 
-def recent_history(spark: SparkSession, data_dir: str, log: DataFrame | None = None,
-                   page: int = HISTORY_PAGE) -> DataFrame:
-    """The newest ``page`` logged readings by arrival sequence, z-scores nested again."""
-    log = log if log is not None else readings_log(spark, data_dir)
-    top = log.orderBy(F.col("seq").desc()).limit(page)
-    from pyspark.sql import Window
+def recent_history(spark: SparkSession, data_dir: str, page: int = HISTORY_PAGE) -> DataFrame:
+    """The newest ``page`` logged readings by arrival, z-scores nested again.
+
+    Only the page is sorted out of the scored readings; its sequence numbers count down from their total.
+    """
+    logged = scored_by_zone(spark, data_dir).where(F.col("anomaly_score").isNotNull())
+    newest = [F.col("arrived_at").desc(), F.col("reading_id").desc()]
     # The page is bounded by ``page`` rows, so ranking it in one partition is cheap.
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("seq").desc())))
-    return ranked.select(F.col("rank").cast("int"), "seq", "zone_key", "ts", *rd.MEASURE_COLUMNS,
+    ranked = logged.orderBy(*newest).limit(page).withColumn("rank", F.row_number().over(Window.orderBy(*newest)))
+    ranked = ranked.withColumn("seq", F.lit(logged.count()) - F.col("rank") + 1)
+    return ranked.select("rank", F.col("seq").cast("long").alias("seq"), "zone_key", "ts", *rd.MEASURE_COLUMNS,
                          z_struct().alias("z_scores"), "anomaly_score", "anomaly_label", "is_anomaly")
 
 

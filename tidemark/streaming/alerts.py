@@ -1,43 +1,20 @@
 """Spoken-alert stream: a narrative equal to the previous one of its zone is not spoken again.
 
-State per zone (NULL zone is its own group) is the last non-null narrative, kept across
-micro-batches and restarts by ``applyInPandasWithState``; within a batch a group's rows are
-processed in (raised_at, alert_id) order.
+Each micro-batch is compared as in the batch job, after the narrative that each zone (or no zone) spoke
+of last. These last narratives are stored with every batch, one row per zone.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidemark.functions.text import spoken_text
+from tidemark.operators import alert_texts as at
 from tidemark.sources import logs
 from tidemark.sources.tables import SCHEMAS
 
-OUT_SCHEMA = T.StructType([T.StructField("alert_id", T.LongType()), T.StructField("zone_key", T.StringType()),
-                           T.StructField("narrative", T.StringType())])
-STATE_SCHEMA = T.StructType([T.StructField("last", T.StringType())])
-
-
-def _dedup(key, pdfs, state):
-    last = state.get[0] if state.exists else None
-    parts = [p for p in pdfs]
-    if not parts:
-        return
-    pdf = pd.concat(parts).sort_values(["raised_at", "alert_id"])
-    rows = []
-    for alert_id, zone, text in zip(pdf["alert_id"], pdf["zone_key"], pdf["narrative"]):
-        if text is None or (isinstance(text, float) and pd.isna(text)):
-            continue
-        if text != last:
-            rows.append((int(alert_id), zone, text))
-        last = text
-    state.update((last,))
-    if rows:
-        yield pd.DataFrame(rows, columns=["alert_id", "zone_key", "narrative"])
+# Sorts the carried narratives before every alert of a batch.
+BEFORE_ALL = "0001-01-02 00:00:00"
 
 
 def spoken_alert_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -45,13 +22,23 @@ def spoken_alert_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
     r = spark.readStream.schema(SCHEMAS["alert_texts"])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    s = r.parquet(source).where(F.col("narrative").isNotNull())
-    kept = s.groupBy("zone_key").applyInPandasWithState(
-        _dedup, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    out = kept.select("alert_id", "zone_key", spoken_text("narrative").alias("spoken"))
-
-    def sink(batch: DataFrame, epoch: int):
-        logs.write_epoch(batch, out_dir, epoch)
-
-    return (out.writeStream.outputMode("append").foreachBatch(sink)
+    last_dir = out_dir.rstrip("/") + "-last"
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        rows = batch.where(F.col("narrative").isNotNull()).withColumn("carried", F.lit(False))
+        last = logs.read_log(batch.sparkSession, last_dir, before_epoch=epoch)
+        if last is not None:
+            rows = rows.unionByName(last.where(F.col("epoch") == epoch - 1).drop("epoch").withColumns(
+                {"raised_at": F.lit(BEFORE_ALL).cast("timestamp"), "carried": F.lit(True)}))
+        rows = rows.persist()
+        try:
+            spoken = at.changed_narratives(rows).where(~F.col("carried"))
+            logs.write_epoch(spoken.select(*at.SPOKEN_COLUMNS), out_dir, epoch)
+            newest = rows.groupBy("zone_key").agg(F.max_by(F.struct("alert_id", "raised_at", "narrative"),
+                                                           F.struct("raised_at", "alert_id")).alias("r"))
+            logs.write_epoch(newest.select("zone_key", "r.*"), last_dir, epoch)
+        finally:
+            rows.unpersist()
+
+    return (r.parquet(source).writeStream.foreachBatch(store)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
