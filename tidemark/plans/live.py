@@ -22,14 +22,18 @@ from tidemark.sources.tables import Tables
 # --- Result-stating SQL (DuckDB) stating what the jobs below return ------------------------------
 
 READINGS_SQL = r"""
+rdg_first AS (
+  SELECT reading_id, timezone('UTC', min(arrived_at)) AS arrived_at, arg_min(r, arrived_at) AS r
+  FROM sensor_readings r GROUP BY reading_id
+),
 rdg AS (
-  SELECT reading_id, any_value(buoy_id) AS buoy_id, any_value(zone_key) AS zone_key,
-         timezone('UTC', any_value(ts)) AS ts, timezone('UTC', min(arrived_at)) AS arrived_at,
-         (CASE WHEN isnan(any_value(temp_c)) THEN NULL ELSE any_value(temp_c) END) AS temp_c, (CASE WHEN isnan(any_value(salinity)) THEN NULL ELSE any_value(salinity) END) AS salinity,
-         (CASE WHEN isnan(any_value(dissolved_oxygen)) THEN NULL ELSE any_value(dissolved_oxygen) END) AS dissolved_oxygen,
-         (CASE WHEN isnan(any_value(station_lat)) THEN NULL ELSE any_value(station_lat) END) AS station_lat,
-         (CASE WHEN isnan(any_value(station_lon)) THEN NULL ELSE any_value(station_lon) END) AS station_lon
-  FROM sensor_readings GROUP BY reading_id
+  SELECT reading_id, r.buoy_id AS buoy_id, r.zone_key AS zone_key, timezone('UTC', r.ts) AS ts, arrived_at,
+         CASE WHEN NOT isnan(r.temp_c) THEN r.temp_c END AS temp_c,
+         CASE WHEN NOT isnan(r.salinity) THEN r.salinity END AS salinity,
+         CASE WHEN NOT isnan(r.dissolved_oxygen) THEN r.dissolved_oxygen END AS dissolved_oxygen,
+         CASE WHEN NOT isnan(r.station_lat) THEN r.station_lat END AS station_lat,
+         CASE WHEN NOT isnan(r.station_lon) THEN r.station_lon END AS station_lon
+  FROM rdg_first
 )
 """
 
