@@ -22,6 +22,7 @@ SCHEMAS = {
 
 # Characters of text that a Python worker turns into words at a time; bounds its memory.
 BLOCK_CHARS = 1_000_000
+BLOCK_ROWS = 50_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,10 +56,13 @@ def once(key: tuple, build: Callable):
 
 
 def blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_CHARS) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``size`` bytes of text each; a longer text gets its own slice."""
+    """Slices of a batch with about ``size`` bytes of text and at most BLOCK_ROWS rows each.
+
+    A longer text gets its own slice.
+    """
     start, total = 0, 0
     for i, n in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
-        if total and total + n > size:
+        if total and total + n > size or i - start == BLOCK_ROWS:
             yield batch.slice(start, i - start)
             start, total = i, 0
         total += n

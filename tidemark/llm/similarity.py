@@ -31,7 +31,7 @@ from tidemark.session import new_run_dir
 
 SHINGLE = 5
 BLOCK_BYTES = 6_000_000
-SHARED_HERE = 65535  # owner of a hash that several documents of a block have
+SHARED_HERE = 65535  # owner of a hash that several documents of a block have; no block has that many
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                   0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -232,7 +232,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row: the smallest doc_id that links lead to.
 
     Texts without words link with nothing and are components of their own, as are null texts.
-    Repeated rows are copies of each other.
+    Repeated rows are copies of each other. Rows without an id link with exact copies only. Different
+    texts must not share an id.
     """
     known = stored(shared_shingles(docs), "shingle-counts")
     classes = known.where("n_shingles > 0").groupBy("signature").agg(
