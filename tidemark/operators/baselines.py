@@ -58,25 +58,22 @@ def zone_baselines(obs: DataFrame, zones: DataFrame, global_rows: DataFrame,
                    offsets=ZONE_RADIUS_OFFSETS, places: int = 4) -> DataFrame:
     """Per zone and calendar month (of ``ts``): statistics from the smallest widened square with data.
 
-    Squares for every offset are matched in one range join (grid cells, see ``zones``), the
-    statistics of every (zone, offset, month) come from one aggregation, and the smallest offset
-    with a value of all three measures is chosen with ``min_by``. Months without such a square take
-    the global month's statistics.
+    Only rows with all three measures count. Each is matched once per zone, with the smallest square
+    that holds it (see ``zones``), so the rows of a zone's first square with data form one group and
+    no row is copied for the wider squares. Months without data take the global month's statistics.
     """
     from tidemark.operators.zones import box_members
 
     spark = obs.sparkSession
-    m = box_members(obs.withColumn("ts_month", F.month("ts").cast("int")), zones, offsets=offsets,
-                    zone_cols=("zone_key", "radius_deg"))
+    rows = obs.select(F.month("ts").cast("int").alias("ts_month"), "station_lat", "station_lon", "temp_c", "salinity",
+                      "dissolved_oxygen").dropna(subset=["temp_c", "salinity", "dissolved_oxygen"])
+    m = box_members(rows, zones, offsets=offsets, zone_cols=("zone_key", "radius_deg"))
     per = m.groupBy("zone_key", "offset_idx", "ts_month").agg(
         F.first("radius_used").alias("radius_used"),
-        F.count("temp_c").alias("n_t"), F.count("salinity").alias("n_s"),
-        F.count("dissolved_oxygen").alias("n_o"),
         precise_avg("temp_c").alias("temp_mean"), F.stddev_samp("temp_c").alias("temp_std"),
         precise_avg("salinity").alias("sal_mean"), F.stddev_samp("salinity").alias("sal_std"),
         precise_avg("dissolved_oxygen").alias("oxygen_mean"),
         F.stddev_samp("dissolved_oxygen").alias("oxygen_std"))
-    per = per.where((F.col("n_t") > 0) & (F.col("n_s") > 0) & (F.col("n_o") > 0))
     best = per.groupBy("zone_key", F.col("ts_month").alias("month")).agg(
         F.min_by(F.struct("offset_idx", "radius_used", *STAT_COLUMNS), F.col("offset_idx")).alias("b"))
 

@@ -35,28 +35,26 @@ def box_members(df: DataFrame, zones: DataFrame, offsets=(0.0,), extra: float =
                 zone_cols=("zone_key", "zone_order")) -> DataFrame:
     """Rows of ``df`` x zones whose square ``box +/- (radius + extra + offset)`` holds the row.
 
-    Adds ``zone_cols``, ``offset_idx`` (index into ``offsets``) and ``radius_used``. A row can match
-    several zones (squares overlap) and, for nested offsets, several offsets of one zone.
+    Adds ``zone_cols`` and, for the smallest of the ascending ``offsets`` whose square holds the row,
+    ``offset_idx`` and ``radius_used``. A row can match several zones, as squares overlap.
     """
-    offs = F.array(*[F.lit(float(o)) for o in offsets])
+    radii = [F.col("radius_deg") + F.lit(float(extra)) + F.lit(float(o)) for o in offsets]
     z = (zones.select(*set(zone_cols) | {"zone_key", "box_lat", "box_lon", "radius_deg"})
-         .select("*", F.posexplode(offs).alias("offset_idx", "_off"))
-         .withColumn("radius_used", F.col("radius_deg") + F.lit(float(extra)) + F.col("_off"))
-         .withColumn("_lat_lo", F.col("box_lat") - F.col("radius_used"))
-         .withColumn("_lat_hi", F.col("box_lat") + F.col("radius_used"))
-         .withColumn("_lon_lo", F.col("box_lon") - F.col("radius_used"))
-         .withColumn("_lon_hi", F.col("box_lon") + F.col("radius_used"))
-         .withColumn("_clat", F.explode(_cells(F.col("_lat_lo"), F.col("_lat_hi"), cell)))
-         .withColumn("_clon", F.explode(_cells(F.col("_lon_lo"), F.col("_lon_hi"), cell)))
-         .drop("_off"))
+         .withColumn("_clat", F.explode(_cells(F.col("box_lat") - radii[-1], F.col("box_lat") + radii[-1], cell)))
+         .withColumn("_clon", F.explode(_cells(F.col("box_lon") - radii[-1], F.col("box_lon") + radii[-1], cell))))
     z = _maybe_broadcast(z)
     rows = (df.where(F.col("station_lat").isNotNull() & F.col("station_lon").isNotNull())
             .withColumn("_clat", F.floor(F.col("station_lat") / F.lit(cell)))
             .withColumn("_clon", F.floor(F.col("station_lon") / F.lit(cell))))
-    j = rows.join(z, ["_clat", "_clon"], "inner").where(
-        F.col("station_lat").between(F.col("_lat_lo"), F.col("_lat_hi"))
-        & F.col("station_lon").between(F.col("_lon_lo"), F.col("_lon_hi")))
-    drop = ["_clat", "_clon", "_lat_lo", "_lat_hi", "_lon_lo", "_lon_hi", "box_lat", "box_lon"]
+
+    def holds(r):
+        return (F.col("station_lat").between(F.col("box_lat") - r, F.col("box_lat") + r)
+                & F.col("station_lon").between(F.col("box_lon") - r, F.col("box_lon") + r))
+
+    j = rows.join(z, ["_clat", "_clon"], "inner").where(holds(radii[-1])).withColumn(
+        "offset_idx", F.coalesce(*[F.when(holds(r), F.lit(i)) for i, r in enumerate(radii)])).withColumn(
+        "radius_used", F.coalesce(*[F.when(F.col("offset_idx") == i, r) for i, r in enumerate(radii)]))
+    drop = ["_clat", "_clon", "box_lat", "box_lon"]
     if "radius_deg" not in zone_cols:
         drop.append("radius_deg")
     return j.drop(*drop)

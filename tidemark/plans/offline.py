@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import baselines as bl
@@ -194,10 +194,25 @@ def observation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_observations(t.bottle_samples, t.cast_headers)
 
 
-def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observation table, written once per session and read back by every later job."""
-    return store.materialized(spark, data_dir, "observations",
-                              lambda: observation_plan(spark, data_dir))
+def _by_year(obs: DataFrame) -> DataFrameWriter:
+    """Writes one folder per year; a year's rows are dealt to as many tasks as they fill."""
+    return obs.withColumn("year", F.year("ts")).hint("rebalance", "year").write.partitionBy("year").mode("error")
+
+
+def observations(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The observation table, written once per session and read back by every later job.
+
+    With ``start`` and ``end``, only the rows between them; other years' files aren't read.
+    """
+    path = store.lookup(spark, data_dir, "observations")
+    if path is None:
+        path = new_run_dir(spark, "observations")
+        _by_year(observation_plan(spark, data_dir)).parquet(path)
+        store.register(spark, data_dir, "observations", path)
+    obs = spark.read.parquet(path)
+    if start and end:
+        obs = cleaning.event_window(obs.where(F.col("year").between(int(start[:4]), int(end[:4]))), start, end)
+    return obs.select(*cleaning.OBSERVATION_COLUMNS)
 
 
 def build_observations(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -206,9 +221,9 @@ def build_observations(spark: SparkSession, data_dir: str, out_path: str | None
     Returns the table as read back from Parquet; later jobs of the session read the same files.
     """
     out_path = out_path or new_run_dir(spark, "observations")
-    observation_plan(spark, data_dir).write.mode("error").parquet(out_path)
+    _by_year(observation_plan(spark, data_dir)).parquet(out_path)
     store.register(spark, data_dir, "observations", out_path)
-    return spark.read.parquet(out_path)
+    return observations(spark, data_dir)
 
 
 def global_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,8 @@ def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept at each stage of the offline build, globally (NULL zone) and per sea zone."""
     t = Tables(spark, data_dir)
     obs = offline.observations(spark, data_dir)
-    hw = series.HOURLY_WINDOW
-    g_means = cleaning.event_window(cleaning.station_means(
-        cleaning.oxygen_filter(cleaning.region_filter(obs)), with_count=False), *hw)
+    event = offline.observations(spark, data_dir, *series.HOURLY_WINDOW)
+    g_means = cleaning.station_means(cleaning.oxygen_filter(cleaning.region_filter(event)), with_count=False)
     glob = (t.bottle_samples.agg(F.count(F.lit(1)).alias("raw"))
             .crossJoin(obs.agg(F.count(F.lit(1)).alias("observations")))
             .crossJoin(models.training_features(spark, data_dir).agg(F.count(F.lit(1)).alias("features")))

@@ -24,8 +24,7 @@ HOURLY_WINDOW = ("2015-10-29 00:00:00", "2015-10-31 23:59:59")
 
 def station_series(spark: SparkSession, data_dir: str, start=STATION_WINDOW[0],
                    end=STATION_WINDOW[1]) -> DataFrame:
-    obs = offline.observations(spark, data_dir)
-    obs = cleaning.oxygen_filter(cleaning.region_filter(cleaning.event_window(obs, start, end)))
+    obs = cleaning.oxygen_filter(cleaning.region_filter(offline.observations(spark, data_dir, start, end)))
     return sr.station_series(obs, ["station_id"])
 
 
@@ -45,9 +44,8 @@ def resample_interpolate(spark: SparkSession, data_dir: str, start=STATION_WINDO
 def hourly_series(spark: SparkSession, data_dir: str, start=HOURLY_WINDOW[0],
                   end=HOURLY_WINDOW[1]) -> DataFrame:
     """The single hourly series of station means inside the event window (error when empty)."""
-    obs = cleaning.oxygen_filter(cleaning.region_filter(offline.observations(spark, data_dir)))
+    obs = cleaning.oxygen_filter(cleaning.region_filter(offline.observations(spark, data_dir, start, end)))
     means = cleaning.station_means(obs, with_count=False)
-    means = cleaning.event_window(means, start, end)
     if means.isEmpty():
         raise ValueError(f"no station means between {start} and {end}")
     one = means.groupBy("ts").agg(*[F.avg(c).alias(c) for c in sr.VALUE_COLUMNS])
