@@ -143,6 +143,13 @@ def test_near_duplicates(spark, docs, texts, nothing):
     assert similarity.near_duplicates(nothing).collect() == []
 
 
+def test_repeated_rows_in_partitions_of_their_own(spark):
+    twice = [(1, words(1, 60)), (2, words(2, 40))] * 2 + [(None, None)] * 4 + [(None, words(k, 30)) for k in range(4, 8)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(twice, 6), "doc_id long, text string")
+    got = [(r.doc_id or 0, r.n_shingles) for r in similarity.shared_shingles(df).collect()]
+    assert sorted(got) == sorted((i or 0, len(similarity.shingle_set((t or "").encode()))) for i, t in twice)
+
+
 def test_line_rules(docs, texts, nothing):
     def repeated(w):
         windows = [tuple(w[i:i + 5]) for i in range(len(w) - 4)]

@@ -84,11 +84,11 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             cuts = np.concatenate([[0], np.searchsorted(hashes, np.array(edges, np.uint64)), [len(hashes)]])
             low = (hashes >> np.uint64(8)).astype(np.uint32)
             doc_ids = block.column("doc_id").to_pylist()
-            uid = xxhash.xxh3_64_intdigest(repr((doc_ids, sizes.tolist())).encode()) - (1 << 63)
+            uid = block.column("row")[0].as_py()  # rows may repeat, so their contents don't tell blocks apart
             empty = [[], [], [], []]
             rows = [(i, uid, low[a:b].tobytes(), owners[a:b].tobytes(), *empty)
                     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            rows.append((uid % ranges, uid, b"", b"", doc_ids, sizes.tolist(),
+            rows.append((xxhash.xxh3_64_intdigest(str(uid)) % ranges, uid, b"", b"", doc_ids, sizes.tolist(),
                          [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], here.tolist()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [
                 pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()),
@@ -126,7 +126,8 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
                     *(pa.array(c, result.field(2 + i).type) for i, c in enumerate(columns))], schema=result))
         return pa.concat_tables(parts) if parts else result.empty_table()
 
-    dealt = map_arrow(docs.select("doc_id", "text"), deal, schema)
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    dealt = map_arrow(numbered, deal, schema)
     counted = dealt.groupBy("part").applyInArrow(
         count, "block long, place int, doc_id long, n long, signature binary, shared long")
     return counted.groupBy("block", "place").agg(
