@@ -187,6 +187,23 @@ def test_secrets(spark, nothing):
     assert secret_scan.scan_secrets(nothing).collect() == []
 
 
+def test_secrets_behind_names():
+    # All credentials here are made up for this test.
+    allowed = re.compile("|".join(f"(?:{a})" for a in secret_scan.ALLOWED))
+    r = random.Random(7)
+    for name in ("key=", "SIGNING_KEY=", "session-", "/v1/keys/", "0x", "a=b="):
+        for digits, n in (("0123456789ABCDEF", 32), ("0123456789ABCDEF", 64), ("0123456789abcdef", 23)):
+            key = "".join(r.choice(digits) for _ in range(n))
+            text = f"set {name}{key} now"
+            clean = secret_scan.redact(text, sum(secret_scan.find_secrets(text, allowed), []))
+            assert not any(key[i:i + 4] in clean for i in range(n - 3)), text
+    for text in ("id=123e4567-e89b-12d3-a456-426614174000",
+                 "integrity=sha256-q7Zp2LxV9mTr4KwB8nYc3HdFq7Zp2LxV9mTr4KwB8nY=", "see=the-river-runs-past-12-old-mills"):
+        assert secret_scan.find_secrets(text, allowed)[1] == []
+    # A value shorter than a window is found together with its name.
+    assert secret_scan.find_secrets("sig=Zx8Qw7Lp2Vt9Rk4Mb", allowed)[1]
+
+
 def test_window_entropy_matches_its_definition():
     text = words(5, 20).replace(" ", "")
     for threshold in (2.5, 3.0, 3.5):

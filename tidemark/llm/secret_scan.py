@@ -3,8 +3,9 @@
 Known forms are assignments to a password or key name, access key ids and long hexadecimal runs.
 Beyond these, a window slides over every long unbroken string of key characters. The window's
 Shannon entropy, kept up to date by incremental counts, is compared with a threshold for the
-string's character class; windows above it form a span. An allow-list suppresses strings that look
-random and aren't secret.
+string's character class; windows above it form a span. A string can hold a name and its value, or
+parts between separators, so its parts are judged by their own class as well. An allow-list
+suppresses strings and values that look random and aren't secret.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ KNOWN_FORMS = [
 ]
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+VALUE = re.compile(r"[^=]+(?:=+\Z)?")  # between equals signs, with trailing padding
+PART = re.compile(r"[A-Za-z0-9]{%d,}" % WINDOW)
+HEX_RUN = re.compile(r"[0-9a-f]{%d,}|[0-9A-F]{%d,}" % (WINDOW, WINDOW))
 # Least entropy in bits of a window of 20 characters, by character class. Random strings reach
 # about 3.3 (hexadecimal) and 4.0 (letters and digits); words joined by dashes stay near 3.5.
 THRESHOLDS = {"hex": 3.0, "alphanumeric": 3.75, "base64": 3.85}
@@ -75,6 +79,51 @@ def random_spans(text: str, threshold: float, window: int = WINDOW) -> list[tupl
     return spans
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans, with those that overlap or touch joined."""
+    result: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if result and start <= result[-1][1]:
+            result[-1] = (result[-1][0], max(end, result[-1][1]))
+        else:
+            result.append((start, end))
+    return result
+
+
+def candidate_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int]]:
+    """Random-looking spans of an unbroken string of key characters.
+
+    Allowed values are cut out. What lies between them is judged as a whole, then each part between
+    separators, then each hexadecimal run. A run with a random window is one key and counts whole.
+    """
+    if allowed.fullmatch(text):
+        return []
+    edges = [0]
+    for m in VALUE.finditer(text):
+        if m.end() - m.start() >= WINDOW and allowed.fullmatch(m[0]):
+            edges += m.span()
+    edges.append(len(text))
+    spans = []
+
+    def judge(start: int, end: int) -> None:
+        name = character_class(text[start:end])
+        if name:
+            found = random_spans(text[start:end], THRESHOLDS[name])
+            spans.extend([(start, end)] if found and name == "hex" else [(start + a, start + b) for a, b in found])
+
+    for start, end in zip(edges[::2], edges[1::2]):
+        judge(start, end)
+        for part in PART.finditer(text, start, end):
+            if allowed.fullmatch(part[0]):
+                continue
+            if part.span() != (start, end):
+                judge(*part.span())
+            for run in HEX_RUN.finditer(text, *part.span()):
+                if run.span() != part.span():
+                    judge(*run.span())
+    return merged(spans)
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> tuple[list, list]:
     """(known, random): spans (start, order of the kind, kind, end) sorted by start, then kind."""
     known = []
@@ -83,10 +132,8 @@ def find_secrets(text: str, allowed: re.Pattern) -> tuple[list, list]:
                   if m.end(group) - m.start(group) >= least]
     random = []
     for m in CANDIDATE.finditer(text):
-        name = character_class(m[0])
-        if name and not allowed.fullmatch(m[0]):
-            random += [(m.start() + a, len(KNOWN_FORMS), "entropy", m.start() + b)
-                       for a, b in random_spans(m[0], THRESHOLDS[name])]
+        random += [(m.start() + a, len(KNOWN_FORMS), "entropy", m.start() + b)
+                   for a, b in candidate_spans(m[0], allowed)]
     return sorted(known), sorted(random)
 
 
