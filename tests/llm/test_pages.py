@@ -39,6 +39,16 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert wrong.isEmpty()
 
 
+def test_text_of_pages_whose_head_has_no_end_tag():
+    head = "<html><head><meta charset=utf-8><script>var a = '<body>'</script><!-- <p> --><title>T</title><link href=/s>"
+    for start in ("<body class=x>", "", "<style>p{}</style>\n"):
+        assert warc.visible_text(head + start + "<p>Hello</p>world") == "Hello\nworld"
+    assert warc.visible_text(head + "Hello") == "Hello"
+    assert warc.visible_text(head + "<body>Hello<script>w.write('<head></head>')</script> you") == "Hello you"
+    assert warc.visible_text(head + "<x>gone</x></head><body>Hello") == "Hello"
+    assert warc.visible_text("<head><script>var a</head><body>Hello") == "Hello"
+
+
 def test_derivatives_refer_to_their_response(spark, tmp_path):
     page = ("<html lang=en><head><title>A &amp; B</title><style>p{}</style></head><body><p>Hello <b>w</b>orld</p>"
             "<script>var t='</p>'</script><ul><li>1 &lt; 2<li>x</ul><a href=/y>go</a><!-- no --></body></html>")

@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import blocks, map_arrow
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A head may lack its end tag. One that has it ends there, unless a body or another head starts before,
+# outside of comments and scripts. Any other ends behind its title; the rest of it holds no text.
+HIDDEN = re.compile(r"""
+    <!--.*?(?:-->|\Z)
+    | <(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)
+    | <head\b(?: <!--(?:(?!</head\s*>).)*?(?:-->|(?=</head\s*>)|\Z)
+                | <(script|style|noscript|template)\b(?:(?!</head\s*>).)*?(?:</\2\s*>|(?=</head\s*>)|\Z)
+                | (?!</head\s*>|<(?:head|body)\b). )*+</head\s*>
+    | <head\b[^>]*>(?: \s | <!--.*?--> | <(script|style|noscript|template)\b.*?</\3\s*> | <(?:meta|link|base)\b[^>]*>
+                      )*+(?:<title\b[^>]*>[^<]*</title\s*>)?
+    """, re.S | re.I | re.X)
 LINE_BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|section|article|nav|header|footer|main"
                         r"|aside|form|pre|blockquote)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[A-Za-z!?][^>]*(?:>|\Z)")
