@@ -170,6 +170,15 @@ def test_line_rules(docs, texts, nothing):
     assert line_rules.line_fails(b"The boats wait for spring.") is None
 
 
+def test_one_licence_line_does_not_count_as_lost(spark):
+    prose, licence = "The boats wait for spring in the cold grey sea.", "Licensed under the terms that the authors chose."
+    menu = "Home | News | Sport | Contact | Weather | Tides | Maps"
+    rows = {1: f"{prose}\n{licence}", 2: f"{prose}\n{licence} {licence}", 3: f"{prose}\n{menu}\n{menu} | Help",
+            4: f"{licence} {licence}", 5: f"{prose}\n{licence}\n{licence}\n{licence}"}
+    df = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    assert {r.doc_id for r in line_rules.judge_lines(df, max_repeated_pct=100).where("kept").collect()} == {1, 2}
+
+
 def test_secrets(spark, nothing):
     # All credentials here are made up for this test.
     key = "q7Zp2LxV9mTr4KwB8nYc3HdF"

@@ -24,6 +24,8 @@ BOILERPLATE = re.compile(
     rb"all rights reserved|licensed under|terms of (use|service)|privacy policy|cookie (policy|settings)"
     rb"|accept (all )?cookies|subscribe to our newsletter|enable javascript|click here|lorem ipsum", re.I)
 
+LICENCE = re.compile(rb"all rights reserved|licensed under", re.I)
+
 
 def line_fails(line: bytes) -> str | None:
     """The rule that a line with at least one word breaks, or None.
@@ -65,13 +67,14 @@ def repeated_words(words: list[bytes], size: int = 5) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def judge_lines(docs: DataFrame, min_words: int = 10, max_repeated_pct: int = 20, max_lost_pct: int = 75,
+def judge_lines(docs: DataFrame, min_words: int = 10, max_repeated_pct: int = 20, max_lost_pct: int = 50,
                 with_text: bool = False) -> DataFrame:
     """Counts and verdict of every document; with ``with_text`` also its cleaned text.
 
     ``kept`` is false when the text has fewer than ``min_words`` words, when more than
     ``max_repeated_pct`` per cent of its words repeat, or when cleaning removes more than
-    ``max_lost_pct`` per cent of its word characters. A null or empty text has no words.
+    ``max_lost_pct`` per cent of its word characters. One removed licence line doesn't count there, so
+    that a short text isn't rejected for it. A null or empty text has no words.
     """
     def judge(batch: pa.RecordBatch):
         for block in blocks(batch):
@@ -84,9 +87,11 @@ def judge_lines(docs: DataFrame, min_words: int = 10, max_repeated_pct: int = 20
                 bare = len(text.translate(None, WHITE_SPACE))
                 good = [line for line in lines if not line_fails(line)]
                 left = sum(len(line.translate(None, WHITE_SPACE)) for line in good)
+                licence = next((line for line in lines if LICENCE.search(line) and line_fails(line)), b"") if left else b""
+                judged_size = bare - len(licence.translate(None, WHITE_SPACE))
                 rows.append((len(words), n_chars - len(text) + bare, len(text) - len(text.translate(None, SYMBOLS)),
-                             len(lines) - len(set(lines)), repeated_words(words), 100 * (bare - left)
-                             <= max_lost_pct * bare))
+                             len(lines) - len(set(lines)), repeated_words(words), 100 * (judged_size - left)
+                             <= max_lost_pct * judged_size))
                 cleaned.append(b"\n".join(good).decode() if with_text else None)
             columns = list(zip(*rows)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
