@@ -49,6 +49,16 @@ def test_text_of_pages_whose_head_has_no_end_tag():
     assert warc.visible_text("<head><script>var a</head><body>Hello") == "Hello"
 
 
+def test_records_keep_the_digest_of_their_response(spark):
+    rows = [(1, "caf\u00e9", warc.digest("caf\u00e9".encode("latin-1"))), (2, "caf\u00e9", None)]
+    responses = spark.createDataFrame(rows, "page_id long, payload string, payload_digest string").withColumns(
+        {c: F.lit("x") for c in ("record_id", "target_uri", "date", "http_headers")})
+    records = warc.build_derivatives(responses).collect()
+    expected = {1: rows[0][2], 2: warc.digest("caf\u00e9".encode())}
+    assert len(records) == 4 and all(r.source_digest == expected[r.page_id] for r in records)
+    assert all(expected[r.page_id] in r.block for r in records if r.record_type == "metadata")
+
+
 def test_derivatives_refer_to_their_response(spark, tmp_path):
     page = ("<html lang=en><head><title>A &amp; B</title><style>p{}</style></head><body><p>Hello <b>w</b>orld</p>"
             "<script>var t='</p>'</script><ul><li>1 &lt; 2<li>x</ul><a href=/y>go</a><!-- no --></body></html>")

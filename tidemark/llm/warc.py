@@ -62,7 +62,7 @@ def fields(pairs: list[tuple[str, object]]) -> str:
 def derive(response: dict) -> list[tuple]:
     """The metadata and the conversion record of one response."""
     page = response["payload"] or ""
-    source = digest(page.encode())
+    source = response["payload_digest"] or digest(page.encode())
     title, language = TITLE.search(page), LANGUAGE.search(page)
     details = fields([("title", title and html.unescape(title[1])), ("language", language and language[1]),
                       ("outlinks", len(LINK.findall(page))), ("source-payload-digest", source)])
@@ -85,8 +85,12 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
     """Two rows for every row of ``responses`` (page_id, record_id, target_uri, date, http_headers, payload).
 
     A null payload is an empty page: its conversion record is empty. Null fields are left out of the
-    headers. Repeated responses give repeated records.
+    headers. Repeated responses give repeated records. An optional column payload_digest holds the
+    responses' own digests, which both records keep: the stored page may have had another encoding.
+    Where it is null, the digest is that of the payload in UTF-8.
     """
+    given = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None)
+
     def build(batch: pa.RecordBatch):
         for block in blocks(batch, "payload"):
             rows = [record for response in block.to_pylist() for record in derive(response)]
@@ -95,7 +99,7 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
                     [pa.array(c, pa.int64() if i == 0 else pa.string()) for i, c in enumerate(zip(*rows))],
                     names=[str(i) for i in range(9)])
 
-    return map_arrow(responses.select(*RESPONSE), build, "page_id long, record_type string, record_id string, "
+    return map_arrow(responses.select(*RESPONSE, given.cast("string").alias("payload_digest")), build, "page_id long, record_type string, record_id string, "
                      "refers_to string, target_uri string, source_digest string, block_digest string, "
                      "header string, block string")
 
