@@ -27,7 +27,7 @@ CACHE_ENTRIES = 300_000
 WORD_END = "</w>"
 # Texts whose words may be cut at any change between letters or digits and punctuation: no
 # apostrophes (contractions), special-token brackets or characters beyond Latin letters.
-NOT_PLAIN = re.compile("['\x00-\x08\x0e-\x1f\x7f-\xbf\xd7\xf7İɐ-\U0010ffff]|<\\|")
+NOT_PLAIN = re.compile("['\x00-\x08\x0e-\x1f\x7f-\xbf\xd7\xf7İ\u0180-\U0010ffff]|<\\|")
 PLAIN_WORD = re.compile("[0-9a-z\xc0-ɏ]+|[!-/:-@\\[-`{-~]+")
 ANY_WORD = re.compile("[^ \t\r\n]+")
 LETTERS = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
