@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import byte_characters
-from tidemark.llm.corpus import blocks, map_arrow, once, read_corpus, read_vocabulary
+from tidemark.llm.corpus import blocks, map_arrow, once, packed, read_corpus, read_vocabulary, spans, unpacked
 from tidemark.session import new_run_dir
 
 BLOCK_BYTES = 12_000_000
@@ -40,20 +40,6 @@ BLOCKS = ("block long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_
           "pairs binary, documents binary")
 
 
-def packed(values: np.ndarray, dtype: str) -> bytes:
-    data = np.asarray(values).astype(dtype).tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
-
-
-def unpacked(data: bytes, dtype: str) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), dtype)
-
-
-def spans(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its length, one stretch after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-
-
 def group_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of A and of B lie before each common end of the sorted end offsets ``a`` and ``b``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,21 @@ def blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_CHARS)
         yield batch.slice(start)
 
 
+def packed(values: np.ndarray, dtype: str) -> bytes:
+    """An array as compressed bytes, with its length before them; ``unpacked`` gives it back."""
+    data = np.asarray(values).astype(dtype).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, dtype: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), dtype)
+
+
+def spans(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, one stretch after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     """The bytes of a tokenizer file in ``folder`` (by default the one TOKENIZER_DIR names).
 
