@@ -216,7 +216,7 @@ def score_phrases(phrases: DataFrame, drop_pct: int, top: int) -> DataFrame:
     A phrase is worth its worst cut into two parts: floor(10^6 a^2 / (l r)), a, l and r being the counts of
     the phrase and its parts. It is dropped where a longer one holds it in ``drop_pct`` % of its places or more.
     """
-    known = broadcast_if_small(phrases.select("lang", "phrase", "n"))
+    known = phrases.select("lang", "phrase", "n")
     candidates = phrases.where("words > 1").withColumn("_w", F.split("phrase", " "))
     cuts = candidates.select("lang", "phrase", F.col("n").alias("a"), "_w", "words",
                              F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut"))
