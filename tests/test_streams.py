@@ -65,7 +65,7 @@ def live_run(spark, small_dir, scratch):
 
 
 def test_scored_stream_equals_batch(spark, small_dir, live_run):
-    got = logs.read_log(spark, f"{live_run}/{sr.SCORED_TABLE}").select(*rd.SCORED_COLUMNS)
+    got = sr.scored_readings(spark, live_run).select(*rd.SCORED_COLUMNS)
     want = live.score_zone_readings(spark, small_dir).where(F.col("anomaly_score").isNotNull()) \
         .select(*rd.SCORED_COLUMNS)
     assert got.count() == want.count()
@@ -111,6 +111,61 @@ def test_latest_state_and_ticks(spark, small_dir, live_run, scratch):
     assert got == want
 
 
+def _reading(reading_id, minute, zone="a", temp=12.0, arrived=None):
+    """A made-up reading ``minute`` minutes after midnight, delivered at ``arrived`` (or at once)."""
+    at = dt.datetime(2024, 7, 1) + dt.timedelta(minutes=minute)
+    return (reading_id, "buoy", zone, at, at if arrived is None else dt.datetime(2024, 7, 1) + dt.timedelta(minutes=arrived),
+            temp, 33.5, 6.0, 33.0, -119.0)
+
+
+def _score_batches(spark, small_dir, folder, batches):
+    """Scores each batch in a run of its own; returns the stream's output folder."""
+    landing, out = os.path.join(folder, "in"), os.path.join(folder, "out")
+    os.makedirs(landing)
+    zb, gb = offline.zone_baselines(spark, small_dir), offline.global_baselines(spark, small_dir)
+    for i, rows in enumerate(batches):
+        part = os.path.join(folder, f"part-{i}")
+        spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).coalesce(1).write.parquet(part)
+        _land([part], landing)
+        sr.score_stream(spark, landing, out, os.path.join(folder, "ck"), zb, gb).awaitTermination()
+    return out
+
+
+def test_redeliveries_of_any_age_count_once(spark, small_dir, scratch):
+    out = _score_batches(spark, small_dir, os.path.join(scratch, "again"), [
+        [_reading(1, 0), _reading(1, 0, temp=20.0, arrived=5), _reading(2, 1, temp=None)], [_reading(3, 2)],
+        [_reading(1, 0, temp=30.0, arrived=4000), _reading(2, 1, arrived=4000), _reading(4, 4000)]])
+    assert {r.reading_id: r.temp_c for r in sr.scored_readings(spark, out).collect()} == {1: 12.0, 3: 12.0, 4: 12.0}
+    assert sorted(r.seq for r in logs.read_log(spark, f"{out}/{sr.READINGS_LOG}").collect()) == [1, 2, 3]
+
+
+def test_a_rejected_reading_is_the_newest(spark, small_dir, scratch):
+    # The newest reading has no temperature. It closes the tick at minute 0, but has no tick of its own.
+    folder = os.path.join(scratch, "newest")
+    out = _score_batches(spark, small_dir, folder, [[_reading(1, 0)], [_reading(2, 45, temp=None)], [_reading(3, 3)]])
+    ticks = os.path.join(folder, "ticks")
+    for _ in range(2):
+        sr.worst_zone_stream(spark, f"{out}/{sr.SCORED_TABLE}", ticks, os.path.join(folder, "ticks-ck"),
+                             max_files_per_trigger=1).awaitTermination()
+    sr.close_ticks(spark, f"{out}/{sr.SCORED_TABLE}", ticks)
+    assert [(r.tick.minute, r.w.reading_id) for r in sr.published_ticks(spark, ticks).collect()] == [(0, 1)]
+
+
+def test_small_epochs_are_merged_and_half_an_epoch_is_not_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(logs, "SEGMENTS_TO_MERGE", 3)
+    root = os.path.join(scratch, "merged")
+    rows = lambda e: spark.range(e, e + 1).coalesce(1).withColumn("day", F.lit("x"))
+    for epoch in range(14):
+        logs.write_epoch(rows(epoch), f"{root}/t", epoch, partition_by=["day"])
+        logs.commit(spark, root, epoch, {"t": {"partition_by": ["day"]}}, {"next": epoch + 1})
+    logs.write_epoch(rows(999), f"{root}/t", 14, partition_by=["day"])  # written, but not committed
+    manifest = logs.read_manifest(spark, root)
+    assert manifest["state"] == {"next": 14}
+    assert [(s["first"], s["last"]) for s in manifest["tables"]["t"]] == [(0, 8), (9, 11), (12, 12), (13, 13)]
+    assert sorted((r.id, r.epoch, r.day) for r in logs.read_log(spark, f"{root}/t").collect()) == [
+        (e, e, "x") for e in range(14)]
+
+
 def _tick_run(spark, scratch, name, batches):
     """Ticks and late count after (minute, score) readings came in batches, with a restart for each."""
     scored, out = os.path.join(scratch, name, "scored"), os.path.join(scratch, name, "ticks")
@@ -159,7 +214,7 @@ def test_spoken_alert_stream_equals_batch(spark, small_dir, scratch):
     sa.spoken_alert_stream(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
     _land(files[1:], landing)
     sa.spoken_alert_stream(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
-    got = logs.read_log(spark, out).drop("epoch")
+    got = logs.read_log(spark, f"{out}/{sa.SPOKEN}").drop("epoch")
     want = at.dedup_spoken(texts)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 

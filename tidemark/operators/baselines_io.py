@@ -39,16 +39,18 @@ def _num(v):
         return None
     try:
         f = float(v)
-    except (TypeError, ValueError):
+    except (TypeError, ValueError, OverflowError):  # no number, or one of more than 308 digits
         return None
     return None if math.isnan(f) else f
 
 
 def _month(v):
+    """The month number, or None for anything that isn't a whole number within 32 bits."""
     try:
-        return int(v)
-    except (TypeError, ValueError):
+        month = int(v)
+    except (TypeError, ValueError, OverflowError):
         return None
+    return month if abs(month) < 2**31 else None
 
 
 def _entry(zone, pos, month, row):
@@ -69,7 +71,7 @@ def parse_document(body: str, shape: str):
     """Parse one document into (error, entries); entries keep their text position."""
     try:
         doc = json.loads(body, object_pairs_hook=_pairs)
-    except (ValueError, TypeError) as exc:
+    except (ValueError, TypeError, RecursionError) as exc:
         return {"error": f"invalid JSON: {exc}", "entries": []}
     entries, pos = [], 0
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import nan_to_null, precise_avg
 
-# month/day/year with one- or two-digit fields and a four-digit year, then h:m:s.
-_STAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# month/day/year with one- or two-digit fields and a four-digit year, then h:m:s, up to the very end:
+# "$" would also match before a final line feed.
+_STAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 OBSERVATION_COLUMNS = ["btl_cnt", "cast_id", "station_id", "ts", "month", "depth_m", "temp_c",
                        "salinity", "dissolved_oxygen", "ph", "station_lat", "station_lon"]

@@ -29,12 +29,28 @@ def first_arrivals(readings: DataFrame) -> DataFrame:
     The earliest delivery counts as a whole row, since a later one may carry other values; the
     aggregation is partial (map-side) before the shuffle.
     """
+    return _deliveries(readings)
+
+
+def _deliveries(readings: DataFrame, *extra: Column) -> DataFrame:
     others = ["buoy_id", "zone_key", "ts", *MEASURE_COLUMNS]
-    first = readings.groupBy("reading_id").agg(F.min(F.struct("arrived_at", *others)).alias("r"))
+    first = readings.groupBy("reading_id").agg(F.min(F.struct("arrived_at", *others)).alias("r"), *extra)
+    first = first if not extra else first.where("_first_batch = _last_batch")
     return first.select("reading_id", "r.buoy_id", "r.zone_key", "r.ts", "r.arrived_at",
                         *[nan_to_null(F.col("r." + c)).alias(c) for c in MEASURE_COLUMNS])
 
 
+def new_arrivals(readings: DataFrame) -> DataFrame:
+    """As ``first_arrivals`` for a stream: readings none of which arrived in an earlier micro-batch.
+
+    The state store is a keyed index of all readings so far. A batch looks up its own readings only, so
+    its cost doesn't depend on the length of the log, and a redelivery of any age is recognised. All rows
+    of a batch carry the batch's time, which a replay repeats.
+    """
+    return _deliveries(readings.withColumn("_batch", F.current_timestamp()), F.min("_batch").alias("_first_batch"),
+                       F.max("_batch").alias("_last_batch"))
+
+
 def _apply_baseline(df: DataFrame) -> DataFrame:
     return (df.withColumn("temp_z", serving_z("temp_c", "b_temp_mean", "b_temp_std"))
               .withColumn("sal_z", serving_z("salinity", "b_sal_mean", "b_sal_std"))

@@ -20,6 +20,8 @@ PAYLOAD_SCHEMA = T.StructType([
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                 "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
+# Microseconds since 1970 of the first and last instant that timestamps can show.
+YEARS_1_TO_9999 = (-62_135_596_800_000_000, 253_402_300_799_999_999)
 GRAVITY = 9.81
 # Threshold rule: temperature far from its nominal value, or strong turbulence.
 NOMINAL_TEMP = 14.2
@@ -32,6 +34,12 @@ TELEMETRY_COLUMNS = ["line_id", "device_id", "event_time", "ts_ms", "temp", "dis
                      "accel_y", "accel_z", "reported_turbulence", "turbulence", "threshold_anomaly", "spike"]
 
 
+def event_micros(boot_at, ts_ms) -> Column:
+    """Microseconds of ``boot_at`` plus ``ts_ms`` milliseconds; NULL beyond the years 1 to 9999."""
+    at = F.try_add(F.unix_micros(boot_at), F.try_multiply(ts_ms, F.lit(1000)))
+    return F.when(at.between(*YEARS_1_TO_9999), at)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Adds ``j`` (parsed payload), ``valid`` and ``reason`` (NULL when valid).
 
@@ -46,6 +54,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_text").isNull() | (F.col("_text") == ""), F.lit("empty line"))
               .when(~shaped | F.col("j").isNull(), F.lit("not a JSON object"))
               .when(F.col("j.ts").isNull(), F.lit("missing or non-integer ts")))
+    if "boot_at" in lines.columns:
+        shown = F.col("boot_at").isNull() | event_micros(F.col("boot_at"), F.col("j.ts")).isNotNull()
+        reason = reason.when(~shown, F.lit("ts out of range"))
     return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_text")
 
 
@@ -68,7 +79,7 @@ def threshold_anomaly(temp, turb) -> Column:
 def typed_lines(parsed: DataFrame) -> DataFrame:
     """Valid lines as typed readings (no spike yet), with the boot and payload that tell resends apart."""
     ax, ay, az = F.col("j.accel_x"), F.col("j.accel_y"), F.col("j.accel_z")
-    event_time = F.timestamp_micros(F.unix_micros("boot_at") + F.col("j.ts") * F.lit(1000))
+    event_time = F.timestamp_micros(event_micros(F.col("boot_at"), F.col("j.ts")))
     turb = F.when(ax.isNull() | ay.isNull() | az.isNull(), F.lit(None).cast("double")).otherwise(
         turbulence(ax, ay, az))
     out = parsed.where(F.col("valid")).select(

@@ -39,8 +39,7 @@ def run_scoring(spark: SparkSession, data_dir: str, mode: str = "zone", scorer=N
 
 
 def _scored(spark, out_dir, extra=()):
-    df = logs.read_log(spark, f"{out_dir}/{sr.SCORED_TABLE}")
-    return df.select(*rd.SCORED_COLUMNS, *extra)
+    return sr.scored_readings(spark, out_dir).select(*rd.SCORED_COLUMNS, *extra)
 
 
 def stream_score_readings(spark: SparkSession, data_dir: str, mode: str = "zone") -> DataFrame:
@@ -71,7 +70,7 @@ def alerts_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forest_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_scoring(spark, data_dir, "zone", scorer=models.forest_scorer(spark, data_dir))
-    return logs.read_log(spark, f"{out}/{sr.SCORED_TABLE}").select(*rd.SCORED_COLUMNS, "model_key")
+    return _scored(spark, out, ["model_key"])
 
 
 LATEST_STATE_SOURCE = "live-readings"
@@ -115,7 +114,7 @@ def stream_alert_state(spark: SparkSession, data_dir: str) -> DataFrame:
     dest = out + "/global_alert"
     sr.global_alert_stream(spark, f"{out}/{sr.SCORED_TABLE}", dest, out + "/_checkpoint_global").awaitTermination()
     zones = sr.tick_alert_rows(sr.published_ticks(spark, out + "/ticks"))
-    last = logs.read_log(spark, dest, before_epoch=None)
+    last = logs.read_log(spark, dest)
     if last is None:  # no anomalous reading without a zone arrived
         last = spark.createDataFrame([], ALERT_STATE_SCHEMA + ", epoch long")
     return zones.unionByName(last.join(last.agg(F.max("epoch").alias("epoch")), "epoch").drop("epoch"))
@@ -123,9 +122,9 @@ def stream_alert_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "spoken-alerts")
-    q = sa.spoken_alert_stream(spark, stream_source(data_dir, "alert_texts"), out + "/spoken", out + "/_checkpoint")
+    q = sa.spoken_alert_stream(spark, stream_source(data_dir, "alert_texts"), out, out + "/_checkpoint")
     q.awaitTermination()
-    return logs.read_log(spark, out + "/spoken").drop("epoch")
+    return logs.read_log(spark, f"{out}/{sa.SPOKEN}").drop("epoch")
 
 
 def stream_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

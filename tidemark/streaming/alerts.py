@@ -13,30 +13,36 @@ from tidemark.operators import alert_texts as at
 from tidemark.sources import logs
 from tidemark.sources.tables import SCHEMAS
 
+SPOKEN, LAST = "spoken", "last"
 # Sorts the carried narratives before every alert of a batch.
 BEFORE_ALL = "0001-01-02 00:00:00"
 
 
 def spoken_alert_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                         max_files_per_trigger=None):
+    """Writes the alerts to speak to the log SPOKEN below ``out_dir``, and each zone's last one to LAST."""
     r = spark.readStream.schema(SCHEMAS["alert_texts"])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    last_dir = out_dir.rstrip("/") + "-last"
 
     def store(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        if logs.read_manifest(session, out_dir, epoch) is not None:
+            return  # stored before a failure
         rows = batch.where(F.col("narrative").isNotNull()).withColumn("carried", F.lit(False))
-        last = logs.read_log(batch.sparkSession, last_dir, before_epoch=epoch)
-        if last is not None:
-            rows = rows.unionByName(last.where(F.col("epoch") == epoch - 1).drop("epoch").withColumns(
+        if logs.read_manifest(session, out_dir, epoch - 1) is not None:
+            last = session.read.schema("zone_key string, alert_id long, raised_at timestamp, narrative string").parquet(
+                f"{out_dir}/{LAST}/epoch={epoch - 1}")
+            rows = rows.unionByName(last.withColumns(
                 {"raised_at": F.lit(BEFORE_ALL).cast("timestamp"), "carried": F.lit(True)}))
         rows = rows.persist()
         try:
             spoken = at.changed_narratives(rows).where(~F.col("carried"))
-            logs.write_epoch(spoken.select(*at.SPOKEN_COLUMNS), out_dir, epoch)
+            logs.write_epoch(spoken.select(*at.SPOKEN_COLUMNS), f"{out_dir}/{SPOKEN}", epoch)
             newest = rows.groupBy("zone_key").agg(F.max_by(F.struct("alert_id", "raised_at", "narrative"),
                                                            F.struct("raised_at", "alert_id")).alias("r"))
-            logs.write_epoch(newest.select("zone_key", "r.*"), last_dir, epoch)
+            logs.write_epoch(newest.select("zone_key", "r.*"), f"{out_dir}/{LAST}", epoch)
+            logs.commit(session, out_dir, epoch, {SPOKEN: {}})
         finally:
             rows.unpersist()
 

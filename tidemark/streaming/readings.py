@@ -26,7 +26,6 @@ ALERTS_LOG = "alerts_log"
 REJECTS = "rejects"
 PAYLOADS = "alert_payloads"
 LATE = "late_counts"
-LAST_SEQ = "last_seq"
 LATE_AFTER_MINUTES = 10
 TICK_MINUTES = 10
 
@@ -80,32 +79,17 @@ class ScoreBatch:
     def _write(self, df: DataFrame, name: str, epoch: int, fmt: str = "parquet") -> None:
         logs.write_epoch(df, f"{self.out_dir}/{name}", epoch, fmt)
 
-    def _unseen(self, b: DataFrame, epoch: int) -> DataFrame:
-        """Readings that no earlier batch has stored; only files that overlap the batch's ids are read."""
-        low, high = b.agg(F.min("reading_id"), F.max("reading_id")).first()
-        for name in (SCORED_TABLE, REJECTS):
-            stored = logs.read_log(b.sparkSession, f"{self.out_dir}/{name}", before_epoch=epoch)
-            if stored is not None and low is not None:
-                b = b.join(stored.where(F.col("reading_id").between(low, high)).select("reading_id"),
-                           "reading_id", "left_anti")
-        return b
-
-    def _last_seq(self, spark: SparkSession, epoch: int) -> int:
-        """The readings log's last number before this batch; every batch stores its own."""
-        last = logs.read_log(spark, f"{self.out_dir}/{LAST_SEQ}", before_epoch=epoch)
-        if last is None:
-            return 0
-        row = last.where(F.col("epoch") == epoch - 1).first() or last.agg(F.max("seq").alias("seq")).first()
-        return row.seq or 0
-
     def __call__(self, batch: DataFrame, epoch: int) -> None:
+        """Scores readings that arrive for the first time, each once, and commits all tables together."""
         spark = batch.sparkSession
-        first = rd.first_arrivals(batch).persist()
-        b = self._unseen(first, epoch)
-        b = b.withColumn("reason", reject_reason(b)).persist()
+        if logs.read_manifest(spark, self.out_dir, epoch) is not None:
+            return  # stored before a failure
+        base = ((logs.read_manifest(spark, self.out_dir, epoch - 1) or {}).get("state") or {}).get("seq", 0)
+        b = batch.withColumn("reason", reject_reason(batch)).persist()
         scored = None
         try:
-            self._write(b.where(F.col("reason").isNotNull()), REJECTS, epoch)
+            rejected = b.where(F.col("reason").isNotNull())
+            self._write(rejected, REJECTS, epoch)
             late = F.col("arrived_at") > F.col("ts") + F.expr(f"INTERVAL {self.late_after_minutes} MINUTES")
             self._write(b.where(late).groupBy("zone_key").agg(F.count(F.lit(1)).alias("n")), LATE, epoch)
             good = b.where(F.col("reason").isNull()).drop("reason")
@@ -115,35 +99,49 @@ class ScoreBatch:
                 scored = rd.score_global(good, self.global_rows)
                 scored = scored if self.scorer is None else self.scorer(scored)
             scored = scored.persist()
-            self._write(scored, SCORED_TABLE, epoch)
-            base = self._last_seq(spark, epoch)
+            # Rejected readings have arrived, so streams that read this table must see how new they are.
+            mark = rejected.agg(F.max("ts").alias("ts")).where(F.col("ts").isNotNull())
+            self._write(scored.unionByName(mark, allowMissingColumns=True), SCORED_TABLE, epoch)
             logged = scored.where(F.col("anomaly_score").isNotNull())
             numbered = positions(logged, [], ["arrived_at", "reading_id"], even_buckets(logged, "arrived_at"), "seq",
                                  base + 1)
             self._write(numbered.select(*LOG_COLUMNS), READINGS_LOG, epoch)
-            self._write(logged.agg((F.count(F.lit(1)) + base).alias("seq")), LAST_SEQ, epoch)
             alerts = alert_log_rows(rd.alert_records(scored))
             self._write(alerts, ALERTS_LOG, epoch)
             archive = alerts.select(F.to_json(F.struct(F.col("reading_id").alias("alert_id"),
                                                        F.col("raw_payload").alias("payload"))).alias("value"))
             self._write(archive, PAYLOADS, epoch, fmt="text")
+            tables = {name: {} for name in (SCORED_TABLE, REJECTS, LATE, READINGS_LOG, ALERTS_LOG)}
+            logs.commit(spark, self.out_dir, epoch, tables | {PAYLOADS: {"fmt": "text"}}, {"seq": base + logged.count()})
         finally:
-            for df in (scored, b, first):
+            for df in (scored, b):
                 if df is not None:
                     df.unpersist()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """State of new streams goes to local disk and the checkpoint folder instead of executor memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def score_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, zone_rows: DataFrame,
                  global_rows: DataFrame, mode: str = "zone", scorer=None, max_files_per_trigger=None,
                  available_now: bool = True, late_after_minutes: int = LATE_AFTER_MINUTES):
     """Start the scoring stream; returns the StreamingQuery."""
+    keep_state_on_disk(spark)
     work = ScoreBatch(out_dir, zone_rows, global_rows, mode, scorer, late_after_minutes)
-    w = (reading_stream(spark, source, max_files_per_trigger).writeStream
+    w = (rd.new_arrivals(reading_stream(spark, source, max_files_per_trigger)).writeStream.outputMode("update")
          .foreachBatch(work).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="2 seconds")
     return w.start()
 
 
+def scored_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All readings that the scoring stream has scored, without its time marks."""
+    return logs.read_log(spark, f"{out_dir}/{SCORED_TABLE}").where(F.col("reading_id").isNotNull())
+
+
 def turned_away_or_late(spark: SparkSession, out_dir: str) -> DataFrame:
     """What the stream rejected, row by row with the measures missing, and how many readings came late by zone."""
     measures = ["temp_c", "salinity", "dissolved_oxygen"]

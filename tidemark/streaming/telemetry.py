@@ -34,9 +34,9 @@ STORED_SCHEMA = ("line_id long, device_id string, boot_at timestamp, payload str
                  "deleted boolean, epoch long, day date")
 
 
-def stored_telemetry(spark: SparkSession, out_dir: str, before_epoch: int | None = None) -> DataFrame | None:
+def stored_telemetry(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """All stored versions of the stream's telemetry rows."""
-    return logs.read_log(spark, out_dir + "/telemetry", T._parse_datatype_string(STORED_SCHEMA), before_epoch)
+    return logs.read_log(spark, out_dir + "/telemetry", T._parse_datatype_string(STORED_SCHEMA))
 
 
 def current_telemetry(versions: DataFrame) -> DataFrame:
@@ -113,14 +113,17 @@ def telemetry_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     """Typed telemetry (``telemetry``, newest version per line wins) and ``quarantine`` tables."""
     def store(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
+        if logs.read_manifest(session, out_dir, epoch) is not None:
+            return  # stored before a failure
         parsed = tm.parse_lines(batch).persist()
         new = tm.typed_readings(parsed).persist()
         try:
-            stored = stored_telemetry(session, out_dir, before_epoch=epoch)
+            stored = stored_telemetry(session, out_dir) if logs.read_manifest(session, out_dir) else None
             near = None if stored is None or new.isEmpty() else neighbouring_rows(stored, new)
             rows = merge_telemetry(new, near).withColumn("day", F.to_date("event_time"))
             logs.write_epoch(rows, f"{out_dir}/telemetry", epoch, partition_by=["day"])
             logs.write_epoch(tm.quarantine(parsed), f"{out_dir}/quarantine", epoch)
+            logs.commit(session, out_dir, epoch, {"telemetry": {"partition_by": ["day"]}, "quarantine": {}})
         finally:
             new.unpersist()
             parsed.unpersist()
