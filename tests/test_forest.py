@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import forest as fr
+from tidemark.operators.quantiles import exact_quantiles
 
 
 def test_avg_path_values():
@@ -97,13 +98,34 @@ def test_small_model_uses_every_row(spark):
     assert len(per_tree) == 5 and all(r.n == 40 for r in per_tree)
 
 
-def test_scoring_in_model_batches_equals_one_broadcast(spark, synthetic, monkeypatch):
-    two = synthetic.unionByName(synthetic.withColumn("model_key", F.lit("other")))
-    nodes, meta = fr.fit_forests(two, 20, 0.25, seed=42)
-    rows = two.withColumnRenamed("model_key", "zone_key").withColumnRenamed("row_key", "btl_cnt")
-    one = fr.score_rows(spark, nodes, meta, rows)
-    per_model = nodes.groupBy("model_key").count().agg(F.max("count")).first()[0]
-    monkeypatch.setattr(fr, "BROADCAST_NODE_LIMIT", per_model + 1)
-    assert len(fr.model_batches(nodes)) == 2
+def test_a_large_models_rows_are_split(spark, synthetic, monkeypatch):
+    nodes, meta = fr.fit_forests(synthetic, 20, 0.25, seed=42)
+    rows = synthetic.withColumnRenamed("model_key", "zone_key").withColumnRenamed("row_key", "btl_cnt")
+    whole = fr.score_rows(spark, nodes, meta, rows).collect()
+    monkeypatch.setattr(fr, "SLICE_ROWS", 100)
     split = fr.score_rows(spark, nodes, meta, rows)
-    assert one.exceptAll(split).isEmpty() and split.exceptAll(one).isEmpty()
+    assert sorted(split.collect()) == sorted(whole) and len(whole) == 1500
+
+
+def test_many_small_models_are_fitted_and_scored_at_once(spark):
+    n = 300
+    rows = spark.range(20 * n).select(
+        F.concat(F.lit("zone "), (F.col("id") % n).cast("string")).alias("model_key"), F.col("id").alias("row_key"),
+        *[(F.pmod(F.xxhash64("id", F.lit(c)), F.lit(1000)) / 1000).alias(c) for c in fr.FEATURES])
+    nodes, meta = fr.fit_forests(rows, 3, 0.25, seed=1)
+    assert meta.count() == n and {r.n_train for r in meta.collect()} == {20}
+    unknown = spark.createDataFrame([("nowhere", -1, 0.0, 0.0, 0.0)], rows.schema)
+    scored = fr.raw_scores(fr.pack_models(nodes, meta), rows.unionByName(unknown)).collect()
+    assert len(scored) == 20 * n + 1 and [r.row_key for r in scored if r.raw_score is None] == [-1]
+
+
+def test_quantiles_equal_percentiles(spark):
+    rng = np.random.default_rng(3)
+    values = {"normal": rng.normal(size=5000), "ties": rng.integers(0, 3, 999) / 7, "one": [2.5], "two": [1.0, 4.0],
+              "equal": [3.0] * 50, "wide": [*rng.normal(size=200) * 1e-9, 1e12, -1e12]}
+    df = spark.createDataFrame([(k, float(x)) for k, xs in values.items() for x in xs] + [("one", None), ("none", None)],
+                               "k string, x double")
+    for share in (0.0, 0.2, 0.25, 0.5, 1.0):
+        got = {r.k: r.q for r in exact_quantiles(df, "k", "x", share, "q").collect()}
+        want = {r.k: r.q for r in df.where("x is not null").groupBy("k").agg(F.percentile("x", F.lit(share)).alias("q")).collect()}
+        assert got == want

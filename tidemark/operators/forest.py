@@ -5,34 +5,38 @@
 * Growing: trees are grown in Python, one ``applyInPandas`` group per block of trees, each group
   holding at most block x psi rows. A random non-constant feature and a uniform split between its
   bounds are drawn until a node has one row, identical rows, or depth ceil(log2 psi).
-* Scoring: node arrays of the needed models are broadcast (their size is bounded by
-  trees x 511 nodes and checked), and an Arrow-batched function walks all trees of a model with
-  vectorised NumPy steps. Path length is leaf depth + c(leaf size); the raw score is
+* Scoring: rows and models meet by the model's key, a large model's rows in several slices, and all
+  trees of a model are walked with vectorised NumPy steps. Path length is leaf depth + c(leaf size); the raw score is
   -2^(-mean path / c(psi)); the model offset is the ``contamination`` quantile of the training
   rows' raw scores, so a score below 0 marks the expected share of training rows.
 """
 
 from __future__ import annotations
 
+import io
 import math
 import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.quantiles import exact_quantiles
 from tidemark.operators.sequencing import positions
+from tidemark.session import cut_lineage
 
 FEATURES = ["temp_z", "sal_z", "oxygen_z"]
 MAX_SAMPLE = 256
 TREE_BLOCK = 16
 # Rows of a model that one task numbers.
 NUMBERING_ROWS = 200_000
-# Largest number of nodes broadcast for scoring (about 60 MB of node arrays).
-BROADCAST_NODE_LIMIT = 2_000_000
+# Rows that are scored in one task, and at once.
+SLICE_ROWS = 200_000
+BATCH_ROWS = 10_000
 EULER_GAMMA = 0.5772156649
 
 NODE_SCHEMA = T.StructType([
@@ -145,121 +149,85 @@ def fit_nodes(samples: DataFrame, seed: int) -> DataFrame:
         lambda pdf: grow(pdf.drop(columns=["_block"])), NODE_SCHEMA)
 
 
-class ForestArrays:
-    """Dense per-model node arrays for vectorised traversal."""
-
-    def __init__(self, nodes: pd.DataFrame, sample_sizes: dict[str, int]):
-        self.models = {}
-        for model_key, g in nodes.groupby("model_key"):
-            n_trees = int(g["tree_id"].max()) + 1
-            width = int(g["node_id"].max()) + 1
-            feat = np.full((n_trees, width), -1, dtype=np.int64)
-            thr = np.zeros((n_trees, width))
-            left = np.zeros((n_trees, width), dtype=np.int64)
-            right = np.zeros((n_trees, width), dtype=np.int64)
-            leaf = np.zeros((n_trees, width))
-            t, i = g["tree_id"].to_numpy(), g["node_id"].to_numpy()
-            feat[t, i] = g["feature"].to_numpy()
-            thr[t, i] = g["threshold"].to_numpy()
-            left[t, i] = np.maximum(g["left"].to_numpy(), 0)
-            right[t, i] = np.maximum(g["right"].to_numpy(), 0)
-            leaf[t, i] = g["depth"].to_numpy() + _avg_path_array(g["size"].to_numpy())
-            depth = int(g["depth"].max())
-            psi = sample_sizes[model_key]
-            self.models[model_key] = (feat, thr, left, right, leaf, depth, psi)
-
-    def raw_scores(self, model_key: str, x: np.ndarray) -> np.ndarray:
-        feat, thr, left, right, leaf, depth, psi = self.models[model_key]
-        n_trees = feat.shape[0]
-        rows = np.arange(len(x))
-        node = np.zeros((n_trees, len(x)), dtype=np.int64)
-        tree = np.arange(n_trees)[:, None]
-        for _ in range(depth):
-            f = feat[tree, node]
-            inner = f >= 0
-            v = x[rows[None, :], np.maximum(f, 0)]
-            nxt = np.where(v <= thr[tree, node], left[tree, node], right[tree, node])
-            node = np.where(inner, nxt, node)
-        mean_path = leaf[tree, node].mean(axis=0)
+class Forest:
+    """One model's nodes as dense arrays (trees x nodes) for vectorised traversal."""
+
+    FIELDS = ["feat", "thr", "left", "right", "leaf", "depth", "psi"]
+
+    def __init__(self, **arrays: np.ndarray):
+        self.arrays = arrays
+
+    @classmethod
+    def of_nodes(cls, g: pd.DataFrame, sample_size: int) -> Forest:
+        shape = int(g["tree_id"].max()) + 1, int(g["node_id"].max()) + 1
+        feat, (left, right) = np.full(shape, -1, np.int8), np.zeros((2, *shape), np.int16)
+        thr, leaf = np.zeros((2, *shape))
+        t, i = g["tree_id"].to_numpy(), g["node_id"].to_numpy()
+        feat[t, i] = g["feature"].to_numpy()
+        thr[t, i] = g["threshold"].to_numpy()
+        left[t, i] = np.maximum(g["left"].to_numpy(), 0)
+        right[t, i] = np.maximum(g["right"].to_numpy(), 0)
+        leaf[t, i] = g["depth"].to_numpy() + _avg_path_array(g["size"].to_numpy())
+        return cls(feat=feat, thr=thr, left=left, right=right, leaf=leaf, depth=np.array(g["depth"].max()),
+                   psi=np.array(sample_size))
+
+    def to_bytes(self) -> bytes:
+        out = io.BytesIO()
+        np.savez_compressed(out, **self.arrays)
+        return out.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Forest:
+        with np.load(io.BytesIO(data)) as arrays:
+            return cls(**{name: arrays[name] for name in cls.FIELDS})
+
+    def raw_scores(self, x: np.ndarray) -> np.ndarray:
+        feat, thr, left, right, leaf, depth, psi = (self.arrays[name] for name in self.FIELDS)
         if psi <= 1:
             return np.full(len(x), -0.5)
-        return -np.power(2.0, -mean_path / avg_path(psi))
-
-
-def model_batches(nodes: DataFrame, limit: int | None = None) -> list[list[str]]:
-    """Model keys grouped so that each group's node count stays within ``limit``.
-
-    One model has at most trees x 511 nodes, so a group always fits; many models are split over
-    several broadcasts instead of one that grows with the number of models.
-    """
-    limit = BROADCAST_NODE_LIMIT if limit is None else limit
-    counts = sorted((r.model_key, r.n) for r in nodes.groupBy("model_key").agg(F.count(F.lit(1)).alias("n"))
-                    .collect())
-    batches, current, size = [], [], 0
-    for key, n in counts:
-        if current and size + n > limit:
-            batches.append(current)
-            current, size = [], 0
-        current.append(key)
-        size += n
-    if current:
-        batches.append(current)
-    return batches
-
-
-def load_arrays(nodes: DataFrame, meta: DataFrame, keys: list[str] | None = None) -> ForestArrays:
-    """Collect the node tables of ``keys`` (all models by default) into arrays; their size is
-    checked against the broadcast limit."""
-    if keys is not None:
-        nodes = nodes.where(F.col("model_key").isin(keys))
-    n_nodes = nodes.count()
-    if n_nodes > BROADCAST_NODE_LIMIT:
-        raise ValueError(f"{n_nodes} forest nodes exceed the broadcast limit {BROADCAST_NODE_LIMIT}; "
-                         "use model_batches to split the models")
-    pdf = nodes.toPandas()
-    sizes = {r["model_key"]: int(r["sample_size"]) for r in meta.select("model_key", "sample_size").collect()}
-    return ForestArrays(pdf, sizes)
-
-
-def raw_score_column(arrays, features: DataFrame,
-                     model_col: str = "model_key", name: str = "raw_score") -> DataFrame:
-    """Adds ``name``: the raw isolation score of each row under the model in ``model_col``.
-
-    ``arrays`` is a broadcast of ``ForestArrays``.
-    """
-    schema = T.StructType(features.schema.fields + [T.StructField(name, T.DoubleType())])
+        rows, tree = np.arange(len(x))[None, :], np.arange(feat.shape[0])[:, None]
+        node = np.zeros((feat.shape[0], len(x)), dtype=np.int64)
+        for _ in range(int(depth)):
+            f = feat[tree, node]
+            nxt = np.where(x[rows, np.maximum(f, 0)] <= thr[tree, node], left[tree, node], right[tree, node])
+            node = np.where(f >= 0, nxt, node)
+        return -np.power(2.0, -leaf[tree, node].mean(axis=0) / avg_path(int(psi)))
 
-    def score(batches):
-        forest = arrays.value
-        for pdf in batches:
-            out = np.full(len(pdf), np.nan)
-            x = pdf[FEATURES].to_numpy(dtype=float)
-            keys = pdf[model_col].to_numpy()
-            for key in pd.unique(keys):
-                sel = keys == key
-                if key in forest.models:
-                    out[sel] = forest.raw_scores(key, x[sel])
-            pdf[name] = out
-            yield pdf
 
-    return features.mapInPandas(score, schema)
+def pack_models(nodes: DataFrame, meta: DataFrame) -> DataFrame:
+    """(model_key, forest): each model's node arrays in one row. A model has trees x 511 nodes at most."""
+    def pack(g: pd.DataFrame) -> pd.DataFrame:
+        forest = Forest.of_nodes(g, int(g["sample_size"].iloc[0]))
+        return pd.DataFrame({"model_key": g["model_key"].iloc[:1], "forest": [forest.to_bytes()]})
 
+    sized = nodes.join(broadcast_if_small(meta.select("model_key", "sample_size")), "model_key")
+    return sized.groupBy("model_key").applyInPandas(pack, "model_key string, forest binary")
 
-def broadcast_models(spark: SparkSession, nodes: DataFrame, meta: DataFrame) -> list:
-    """(model keys, broadcast node arrays) in groups of bounded size."""
-    return [(keys, spark.sparkContext.broadcast(load_arrays(nodes, meta, keys))) for keys in model_batches(nodes)]
 
+def raw_scores(models: DataFrame, rows: DataFrame) -> DataFrame:
+    """Adds ``raw_score`` under the model in ``model_key``; NULL where there is no such model.
 
-def raw_scores(models: list, rows: DataFrame) -> DataFrame:
-    """Adds ``raw_score`` under the model in ``model_key``; each group of models scores its own rows."""
-    if len(models) == 1:
-        return raw_score_column(models[0][1], rows)
-    known = [key for keys, _ in models for key in keys]
-    scored = rows.where(~F.coalesce(F.col("model_key").isin(known), F.lit(False))).withColumn(
-        "raw_score", F.lit(None).cast("double"))
-    for keys, arrays in models:
-        scored = scored.unionByName(raw_score_column(arrays, rows.where(F.col("model_key").isin(keys))))
-    return scored
+    Rows and models (see ``pack_models``) meet by key, however many models there are, and neither passes
+    the driver. A model's rows are split into slices of about SLICE_ROWS, each of which gets the model.
+    """
+    slices = rows.groupBy("model_key").agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).cast("int").alias("_slices"))
+    columns = rows.columns
+    number = F.pmod(F.xxhash64(*columns), F.coalesce("_slices", F.lit(1)))  # the same if a task is repeated
+    dealt = rows.join(slices, "model_key", "left").withColumn("_slice", number.cast("int")).drop("_slices")
+    copies = models.join(slices, "model_key").select(
+        "model_key", "forest", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
+
+    def score(table: pa.Table, model: pa.Table) -> pa.Table:
+        scores = pa.nulls(table.num_rows, pa.float64())
+        if table.num_rows and model.num_rows:
+            forest = Forest.from_bytes(model.column("forest")[0].as_py())
+            x = np.column_stack([table.column(f).to_numpy() for f in FEATURES]).astype(float)
+            scores = pa.array(np.concatenate([forest.raw_scores(x[i:i + BATCH_ROWS]) for i in range(0, len(x), BATCH_ROWS)]))
+        return table.select(columns).append_column("raw_score", scores)
+
+    schema = T.StructType(rows.schema.fields + [T.StructField("raw_score", T.DoubleType())])
+    keys = ["model_key", "_slice"]
+    return dealt.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(score, schema)
 
 
 def fit_forests(features: DataFrame, n_trees: int, contamination: float, seed: int = 42):
@@ -267,8 +235,6 @@ def fit_forests(features: DataFrame, n_trees: int, contamination: float, seed: i
 
     Returns (nodes, metadata) DataFrames, both stored below the shared folder.
     """
-    spark = features.sparkSession
-    from tidemark.session import cut_lineage
     # The training table feeds sampling, counts and offset scoring: compute it once.
     features = cut_lineage(features.select("model_key", "row_key", *FEATURES))
     trees = features.select("model_key").distinct().withColumn("n_trees", F.lit(int(n_trees)))
@@ -280,8 +246,8 @@ def fit_forests(features: DataFrame, n_trees: int, contamination: float, seed: i
     base = (n.join(trees, "model_key").join(sizes, "model_key")
             .withColumn("contamination", F.lit(float(contamination))))
     base = cut_lineage(base)
-    scored = cut_lineage(raw_scores(broadcast_models(spark, nodes, base), features).select("model_key", "raw_score"))
-    off = scored.groupBy("model_key").agg(F.percentile("raw_score", F.lit(float(contamination))).alias("offset"))
+    scored = cut_lineage(raw_scores(pack_models(nodes, base), features).select("model_key", "raw_score"))
+    off = cut_lineage(exact_quantiles(scored, "model_key", "raw_score", contamination, "offset"))
     share = scored.join(broadcast_if_small(off), "model_key").groupBy("model_key").agg(
         F.avg(F.when(F.col("raw_score") - F.col("offset") < 0, 1.0).otherwise(0.0)).alias("share_below_zero"))
     meta = (base.join(off, "model_key").join(share, "model_key")
@@ -299,5 +265,5 @@ def score_rows(spark: SparkSession, nodes: DataFrame, meta: DataFrame, rows: Dat
     r = rows.join(broadcast_if_small(keys), F.col(zone_col) == F.col("_mk"), "left")
     r = r.withColumn("model_key", F.coalesce(F.col("_mk"), F.lit(fallback))).drop("_mk", "offset")
     r = r.join(broadcast_if_small(meta.select("model_key", "offset")), "model_key", "left")
-    scored = raw_scores(broadcast_models(spark, nodes, meta), r)
+    scored = raw_scores(pack_models(nodes, meta), r)
     return scored.withColumn("anomaly_score", F.col("raw_score") - F.col("offset")).drop("raw_score", "offset")

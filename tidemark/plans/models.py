@@ -120,9 +120,11 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorer_of(spark: SparkSession, nodes: DataFrame, meta: DataFrame):
     """A scorer that replaces the rule score with the forests' score (zone model, else global).
 
-    The node arrays are loaded and broadcast once per scorer.
+    The models are packed once per scorer and read from the shared folder by every batch.
     """
-    forests = fr.broadcast_models(spark, nodes, meta)
+    path = new_run_dir(spark, "packed-forests")
+    fr.pack_models(nodes, meta).write.parquet(path)
+    forests = spark.read.parquet(path)
     keys = meta.select("model_key", "offset")
 
     def score(df: DataFrame) -> DataFrame:
@@ -156,12 +158,13 @@ def evaluate_global_forest(spark: SparkSession, data_dir: str) -> DataFrame:
           .withColumn("zone_key", F.lit(None).cast("string")))
     nodes, meta = global_model(spark, data_dir)
     scored = fr.score_rows(spark, nodes, meta, s)
-    preview = F.slice(F.array_sort(F.collect_list(F.struct("ts", "temp_c", "anomaly_score"))), 1, PREVIEW_ROWS)
-    return scored.agg(F.count(F.lit(1)).alias("rows"),
-                      round_even(F.min("anomaly_score"), 4).alias("min_score"),
-                      round_even(F.max("anomaly_score"), 4).alias("max_score"),
-                      F.count_if(F.col("anomaly_score") < EVALUATION_FLAG_BELOW).alias("n_flagged"),
-                      preview.alias("preview"))
+    first = scored.select("ts", "temp_c", "anomaly_score").orderBy("ts", "temp_c", "anomaly_score").limit(PREVIEW_ROWS).agg(
+        F.array_sort(F.collect_list(F.struct("ts", "temp_c", "anomaly_score"))).alias("preview"))
+    summary = scored.agg(F.count(F.lit(1)).alias("rows"),
+                         round_even(F.min("anomaly_score"), 4).alias("min_score"),
+                         round_even(F.max("anomaly_score"), 4).alias("max_score"),
+                         F.count_if(F.col("anomaly_score") < EVALUATION_FLAG_BELOW).alias("n_flagged"))
+    return summary.crossJoin(F.broadcast(first))  # one row each
 
 
 def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
