@@ -35,7 +35,7 @@ TREE_BLOCK = 16
 # Rows of a model that one task numbers.
 NUMBERING_ROWS = 200_000
 # Rows that are scored in one task, and at once.
-SLICE_ROWS = 200_000
+SLICE_ROWS = 20_000
 BATCH_ROWS = 10_000
 EULER_GAMMA = 0.5772156649
 
@@ -84,11 +84,13 @@ def sample_rows(features: DataFrame, trees: DataFrame, seed: int) -> DataFrame:
     def draw(batches):
         for pdf in batches:
             for m in pdf.itertuples():
-                for tree in range(m.n_trees):
-                    numbers = _tree_rng(seed, m.model_key, tree).choice(m.n, m.psi, replace=False, shuffle=False)
-                    yield pd.DataFrame({"model_key": m.model_key, "tree_id": tree, "_number": numbers + 1})
+                numbers = [_tree_rng(seed, m.model_key, tree).choice(m.n, m.psi, replace=False, shuffle=False)
+                           for tree in range(m.n_trees)]
+                yield pd.DataFrame({"model_key": m.model_key, "tree_id": np.repeat(np.arange(m.n_trees), m.psi),
+                                    "_number": np.concatenate(numbers) + 1})
 
-    draws = plan.mapInPandas(draw, "model_key string, tree_id int, _number long")
+    tasks = features.sparkSession.sparkContext.defaultParallelism
+    draws = plan.repartition(tasks, "model_key").mapInPandas(draw, "model_key string, tree_id int, _number long")
     largest = n.agg(F.max("n")).first()[0] or 0
     hashed = features.withColumn("_u", _unit_hash(F.lit(seed), F.col("model_key"), F.col("row_key")))
     numbered = positions(hashed, ["model_key"], ["_u", "row_key"],
@@ -173,7 +175,7 @@ class Forest:
 
     def to_bytes(self) -> bytes:
         out = io.BytesIO()
-        np.savez_compressed(out, **self.arrays)
+        np.savez(out, **self.arrays)
         return out.getvalue()
 
     @classmethod
@@ -227,7 +229,11 @@ def raw_scores(models: DataFrame, rows: DataFrame) -> DataFrame:
 
     schema = T.StructType(rows.schema.fields + [T.StructField("raw_score", T.DoubleType())])
     keys = ["model_key", "_slice"]
-    return dealt.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(score, schema)
+    # Slices are small but take long, so they aren't left to be joined into few tasks by their size.
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return dealt.repartition(tasks, *keys).groupBy(*keys).cogroup(
+        copies.repartition(tasks, *keys).groupBy(*keys)).applyInArrow(score, schema)
 
 
 def fit_forests(features: DataFrame, n_trees: int, contamination: float, seed: int = 42):
@@ -240,10 +246,8 @@ def fit_forests(features: DataFrame, n_trees: int, contamination: float, seed: i
     trees = features.select("model_key").distinct().withColumn("n_trees", F.lit(int(n_trees)))
     samples = sample_rows(features, trees, seed)
     nodes = cut_lineage(fit_nodes(samples, seed))
-    sizes = samples.groupBy("model_key", "tree_id").agg(F.count(F.lit(1)).alias("s")) \
-        .groupBy("model_key").agg(F.max("s").alias("sample_size"))
     n = features.groupBy("model_key").agg(F.count(F.lit(1)).alias("n_train"))
-    base = (n.join(trees, "model_key").join(sizes, "model_key")
+    base = (n.join(trees, "model_key").withColumn("sample_size", F.least(F.col("n_train"), F.lit(MAX_SAMPLE)))
             .withColumn("contamination", F.lit(float(contamination))))
     base = cut_lineage(base)
     scored = cut_lineage(raw_scores(pack_models(nodes, base), features).select("model_key", "raw_score"))

@@ -11,7 +11,7 @@ from tidemark.operators import cleaning, features as ft, forest as fr
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.zones import box_members
 from tidemark.plans import offline, series, sqltext, store
-from tidemark.session import new_run_dir
+from tidemark.session import cut_lineage, new_run_dir
 from tidemark.sources.tables import Tables
 
 # Global model: trees, contamination. Zone models: trees, contamination. Shared seed.
@@ -113,7 +113,8 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score feature rows with the zone's stored model, else the global one."""
     nodes, meta = all_models(spark, data_dir)
-    s = fr.score_rows(spark, nodes, meta, scoring_features(spark, data_dir))
+    # Scoring counts the rows of each model first, so they are computed once and stored.
+    s = fr.score_rows(spark, nodes, meta, cut_lineage(scoring_features(spark, data_dir)))
     return s.select("zone_key", "btl_cnt", "model_key", "anomaly_score")
 
 
