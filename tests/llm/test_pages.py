@@ -4,6 +4,7 @@ import base64
 import gzip
 import glob
 import hashlib
+import time
 
 from pyspark.sql import functions as F
 
@@ -83,3 +84,16 @@ def test_derivatives_refer_to_their_response(spark, tmp_path):
         assert head.startswith(b"WARC/1.1") and rest[size:size + 4] == b"\r\n\r\n"
         data, count = rest[size + 4:], count + 1
     assert count == 4
+
+
+def test_broken_pages_and_long_hosts_take_linear_time(spark):
+    start = time.monotonic()
+    for tag in ("<a ", "<p ", "<title ", "<title>", "<head ", "<head>", "<html ", "<script ", "<!--", "<meta ", "&lt"):
+        page = tag * (1_000_000 // len(tag))
+        warc.derive({"page_id": 1, "record_id": "r", "target_uri": "u", "date": "d", "http_headers": "", "payload": page,
+                     "payload_digest": None})
+    assert time.monotonic() - start < 60
+    url = "http://" + "a." * 4000 + "example.com/en/x"
+    pages = spark.createDataFrame([(1, url), (2, "http://net/es/")], "page_id long, url string")
+    assert {r.page_id: r.rule for r in url_filter.filter_urls(pages).collect()} == {1: "example.com/en/", 2: "net/es/"}
+    assert time.monotonic() - start < 90

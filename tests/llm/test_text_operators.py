@@ -260,3 +260,12 @@ def test_grammar_weighs_clauses():
     weight = lambda *symbols: toxicity.clause_weight([(s, 1.0) for s in symbols], grammar)
     assert weight("violence") == 0 and weight("intent", "violence") > 1
     assert weight("target", "insult") > weight("insult") > weight("report", "insult") > weight("negation", "insult")
+
+
+def test_alphabets_are_no_secrets_but_keys_with_a_stretch_of_one_are():
+    # Made-up keys.
+    allowed = re.compile("|".join(f"(?:{a})" for a in secret_scan.ALLOWED))
+    find = lambda text: secret_scan.find_secrets("see " + text + " here", allowed)[1]
+    assert find("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") == []
+    for key in ("q8Zt0123456789Xv3LkPw7RnB2", "Rk3abcdefghijT9wQz71LmX0pV5"):
+        assert [(start, end) for start, _, _, end in find(key)] == [(4, 4 + len(key))]

@@ -39,7 +39,7 @@ THRESHOLDS = {"hex": 3.0, "alphanumeric": 3.75, "base64": 3.85}
 ALLOWED = [
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
     r"(sha(1|256|384|512)|md5)-[A-Za-z0-9+/=]+",  # published digests
-    r"[A-Za-z0-9+/]*(0123456789|abcdefghij|ABCDEFGHIJ)[A-Za-z0-9+/=]*",  # alphabets
+    r"(.{0,4}(0123456789|abcdefghij[k-z]*|ABCDEFGHIJ[K-Z]*))+.{0,4}",  # alphabets, with a few other characters
 ]
 PLACEHOLDER = "[secret]"
 # x log2(x) of the counts in a window, by count.

@@ -31,6 +31,8 @@ from tidemark.session import new_run_dir
 
 SHINGLE = 5
 BLOCK_BYTES = 6_000_000
+# Text for each range of hashes: one task counts a range, and holds about a byte for each byte of text.
+RANGE_BYTES, LEAST_RANGES = 64_000_000, 64
 SHARED_HERE = 65535  # owner of a hash that several documents of a block have; no block has that many
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
@@ -61,7 +63,8 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
 
     ``shared`` is never too low. It can be too high, by hash collisions and by copies.
     """
-    ranges = 2 * max(16, docs.rdd.getNumPartitions())
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(LEAST_RANGES, n_bytes // RANGE_BYTES)
     schema = ("part int, block long, hashes binary, owners binary, doc_ids array<long>, sizes array<long>, "
               "signatures array<binary>, shared array<long>")
 

@@ -1,7 +1,8 @@
 """URL rules applied through a cascade of Bloom filters, with DataFrame functions only.
 
 Rules name a host and the start of a path. The keys of a URL are its host and parent domains, each
-with the starts of its path, so a rule fits a URL exactly when it is one of the URL's keys.
+with the starts of its path, so a rule fits a URL exactly when it is one of the URL's keys. Only keys
+that are as long as some rule are built.
 
 Whether a key is listed is answered without a join. Level 0 of the cascade is a Bloom filter of the
 listed keys. Level 1 holds the corpus keys that level 0 wrongly accepts, level 2 the listed keys
@@ -98,13 +99,12 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
-def url_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
-    """Every host suffix at a dot, joined with the path's starts of the given lengths."""
+def url_keys(host: Column, path: Column, host_labels: Sequence[int], path_lengths: Sequence[int]) -> Column:
+    """The host's last labels, as many as given, each joined with the path's starts of the given lengths."""
     labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.filter(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths]),
-                      lambda start: start.isNotNull())
+    known = lambda values: F.filter(F.array(*values), lambda value: value.isNotNull())
+    hosts = known([F.when(F.size(labels) >= n, F.array_join(F.slice(labels, -n, n), ".")) for n in host_labels])
+    starts = known([F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths])
     return F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda start: F.concat(h, start))))
 
 
@@ -117,9 +117,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = URL_RULES,
     """
     spark = pages.sparkSession
     lengths = sorted({len(rule) - rule.index("/") for _, rule in rules})
+    labels = sorted({rule[:rule.index("/")].count(".") + 1 for _, rule in rules})
     host, path = url_parts(F.col("url"))
     keyed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
-        "_keys", url_keys(F.col("host"), F.col("path"), lengths or [1]))
+        "_keys", url_keys(F.col("host"), F.col("path"), labels or [1], lengths or [1]))
     universe = keyed.select(F.explode("_keys").alias("key"))
     cascades = {}
     for verdict in ("allow", "block"):

@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,22 +29,33 @@ HIDDEN = re.compile(r"""
     | <head\b(?: <!--(?:(?!</head\s*>).)*?(?:-->|(?=</head\s*>)|\Z)
                 | <(script|style|noscript|template)\b(?:(?!</head\s*>).)*?(?:</\2\s*>|(?=</head\s*>)|\Z)
                 | (?!</head\s*>|<(?:head|body)\b). )*+</head\s*>
-    | <head\b[^>]*>(?: \s | <!--.*?--> | <(script|style|noscript|template)\b.*?</\3\s*> | <(?:meta|link|base)\b[^>]*>
+    | <head\b[^<>]*>(?: \s | <!--.*?--> | <(script|style|noscript|template)\b.*?</\3\s*> | <(?:meta|link|base)\b[^>]*>
                       )*+(?:<title\b[^>]*>[^<]*</title\s*>)?
     """, re.S | re.I | re.X)
 LINE_BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|section|article|nav|header|footer|main"
-                        r"|aside|form|pre|blockquote)\b[^>]*>", re.I)
+                        r"|aside|form|pre|blockquote)\b[^>]*(?:>|\Z)", re.I)
 TAG = re.compile(r"</?[A-Za-z!?][^>]*(?:>|\Z)")
 BLANKS = re.compile(r"[^\S\n]+")
 EMPTY_LINES = re.compile(r" ?\n[ \n]*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=", re.I)
+TITLE_END = re.compile("</title", re.I)
+LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+LINK = re.compile(r"\bhref\s*=", re.I)
 END = "\r\n"
 
 RESPONSE = ["page_id", "record_id", "target_uri", "date", "http_headers", "payload"]
 
 
+def tags(page: str, name: str) -> Iterator[re.Match]:
+    """The start tags of a name, each up to its end or that of the page. They don't overlap, so this takes linear time."""
+    return re.finditer(rf"<{name}\b[^>]*", page, re.I)
+
+
+def title_of(page: str) -> str | None:
+    first = next(tags(page, "title"), None)
+    end = first and TITLE_END.search(page, first.end() + 1)
+    return html.unescape(page[first.end() + 1:end.start()]) if end else None
+
+
 def visible_text(page: str) -> str:
     """The text a reader sees, one line for each block element."""
     text = TAG.sub("", LINE_BREAK.sub("\n", HIDDEN.sub(" ", page)))
@@ -63,9 +75,10 @@ def derive(response: dict) -> list[tuple]:
     """The metadata and the conversion record of one response."""
     page = response["payload"] or ""
     source = response["payload_digest"] or digest(page.encode())
-    title, language = TITLE.search(page), LANGUAGE.search(page)
-    details = fields([("title", title and html.unescape(title[1])), ("language", language and language[1]),
-                      ("outlinks", len(LINK.findall(page))), ("source-payload-digest", source)])
+    language = next((m for tag in tags(page, "html") if (m := LANGUAGE.search(tag[0]))), None)
+    details = fields([("title", title_of(page)), ("language", language and language[1]),
+                      ("outlinks", sum(1 for tag in tags(page, "a") if LINK.search(tag[0]))),
+                      ("source-payload-digest", source)])
     headers = "".join(line.strip() + END for line in (response["http_headers"] or "").splitlines() if line.strip())
     records = []
     for kind, content_type, block in (("metadata", "application/warc-fields", details + headers),
