@@ -269,3 +269,15 @@ def test_alphabets_are_no_secrets_but_keys_with_a_stretch_of_one_are():
     assert find("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") == []
     for key in ("q8Zt0123456789Xv3LkPw7RnB2", "Rk3abcdefghijT9wQz71LmX0pV5"):
         assert [(start, end) for start, _, _, end in find(key)] == [(4, 4 + len(key))]
+
+
+def test_components_grow_with_further_links(spark):
+    frame = lambda pairs: spark.createDataFrame(pairs, "a long, b long")
+    chain = [(i, i + 1) for i in range(10, 30)]
+    known = similarity.components(frame(chain + [(40, 41), (41, 40), (50, 51), (52, 50)]))
+    first = {**{i: 10 for i in range(10, 31)}, 40: 40, 41: 40, 50: 50, 51: 50, 52: 50}
+    assert dict(map(tuple, known.collect())) == first
+    assert similarity.joined_further(known, frame([])).count() == len(first)
+    more = similarity.joined_further(known, frame([(30, 41), (60, 52), (5, 60), (70, 71)]))
+    assert sorted(map(tuple, more.collect())) == sorted(
+        {**first, 40: 10, 41: 10, **{i: 5 for i in (5, 50, 51, 52, 60)}, 70: 70, 71: 70}.items())

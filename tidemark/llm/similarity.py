@@ -189,23 +189,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(id, component) of every linked id, the component being its smallest id.
 
-    Alternates two steps until nothing changes: each id hands its larger, then its smaller
-    neighbours to the smallest id it knows. Chains shorten to a fraction each time.
+    Alternates two steps: each id hands its larger, then its smaller neighbours to the smallest id it
+    knows. Chains shorten to a fraction each time. It ends when every id is linked to its smallest one only.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
     while True:
+        ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            edges.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        if ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty():
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        state = now
+
+
+def joined_further(known: DataFrame, links: DataFrame) -> DataFrame:
+    """``known`` components (id, component) after more links; only the components that these join change."""
+    if links.isEmpty():
+        return known
+    of = lambda name: known.select(F.col("id").alias(name), F.col("component").alias("of_" + name))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    merged = stored(components(between.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+                               .where("a <> b")), "joined-components")
+    every = known.unionByName(merged.join(known, "id", "left_anti").select("id", F.col("id").alias("component")))
+    return every.join(merged.select(F.col("id").alias("component"), F.col("component").alias("_least")), "component", "left").select(
+        "id", F.coalesce("_least", "component").alias("component"))
 
 
 def link_classes(sets: DataFrame) -> DataFrame:
@@ -217,7 +229,7 @@ def link_classes(sets: DataFrame) -> DataFrame:
     pairs = lists.alias("x").join(centre.alias("y"), "shingle").where(f"x.id <> y.id and {can_link('x', 'y')}").groupBy(
         F.col("x.id").alias("a")).agg(F.min(F.struct("y.place", "y.id")).alias("y")).select("a", F.col("y.id").alias("b"))
     links = stored(verify(pairs, sets), "links")
-    joined = components(links)
+    joined = stored(components(links), "components")
 
     placed = stored(lists.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")), "short-lists")
     sizes = placed.groupBy("shingle", "component").count()
@@ -229,7 +241,7 @@ def link_classes(sets: DataFrame) -> DataFrame:
         f"x.component <> y.component and {can_link('x', 'y')}").select(
         F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     more = stored(verify(rest, sets), "links")
-    return components(links.unionByName(more))
+    return joined_further(joined, more)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
