@@ -27,8 +27,8 @@ from tidemark.operators.joins import broadcast_if_small
 from tidemark.session import new_run_dir
 
 CHUNK_WORDS = 16
-PARSE_BYTES = 12_000_000  # text that is parsed at once
-BLOCK_BYTES = 16_000_000  # text for each block of the dictionary
+PARSE_BYTES = 8_000_000  # text that is parsed at once
+BLOCK_BYTES = 8_000_000  # text for each block of the dictionary
 LEAST_BLOCKS = 64
 # A-Z in lower case, all marks that end a piece as a comma, and tabs as spaces.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else 44 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256))
@@ -42,19 +42,19 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(32))) * MIX
 
 
-def numbered(text: bytes) -> tuple[list[bytes], np.ndarray, dict[bytes, int], np.ndarray]:
-    """Words and marks of a text, their numbers, the number of each distinct one, and their hashes."""
-    words = text.split()
+def numbered(words: list[bytes]) -> tuple[np.ndarray, dict[bytes, int], np.ndarray]:
+    """The numbers of words and marks, the number of each distinct one, and the hashes of these."""
     number = defaultdict(count().__next__)
     number[PIECE_END], number[CONTINUES]  # are 0 and 1
-    ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-    return words, ids, number, np.fromiter(map(xxhash.xxh3_64_intdigest, number), np.uint64, len(number))
+    ids = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
+    return ids, number, np.fromiter(map(xxhash.xxh3_64_intdigest, number), np.uint64, len(number))
 
 
 def parse(texts: list[bytes], max_words: int) -> Counter:
     """Chunks of the texts with their frequencies. One that another chunk follows ends with CONTINUES."""
     text = PIECE_END.join(texts).translate(FOLD) + PIECE_END
-    words, ids, _, hashes = numbered(text.replace(PIECE_END, b" , "))
+    words = text.replace(PIECE_END, b" , ").split()
+    ids, _, hashes = numbered(words)
     is_word = ids > 1
     ends = np.flatnonzero(~is_word)
     overlap = max_words - 1
@@ -120,18 +120,18 @@ class Phrases:
     """All distinct phrases of up to ``max_words`` words in a block of the dictionary, in the order of their hashes."""
 
     def __init__(self, lang: str, chunks: bytes, size: int, counts: bytes, max_words: int):
-        text = pa.decompress(chunks, size, "zstd", asbytes=True).replace(b"\n", b" , ") + b" , "
-        _, ids, number, hashes = numbered(text)
+        # The list of all words is large, so it isn't kept.
+        ids, number, hashes = numbered((pa.decompress(chunks, size, "zstd", asbytes=True).replace(b"\n", b" , ") + b" , ").split())
         self.words = list(number)
         weights = unpacked(counts, "<i8")[np.cumsum(ids == 0) - (ids == 0)]
         starts = ids > 1
         for at in range(1, max_words):  # phrases that start in the shared window belong to the next chunk
             starts[:-at] &= ids[at:] != 1
         self.n_words = int(weights[starts].sum())
-        at, group = np.flatnonzero(starts), ids[starts]
+        at, group = np.flatnonzero(starts), ids[starts].astype(np.int64)
         found = []  # for each length: words, hashes and counts of its distinct phrases
         key = np.full(len(hashes), xxhash.xxh3_64_intdigest(lang), np.uint64)
-        members = np.zeros((len(hashes), 0), np.int64)
+        members = np.zeros((len(hashes), 0), np.int32)
         for length in range(1, max_words + 1):
             if length > 1:
                 inside = ids[np.minimum(at + length - 1, len(ids) - 1)] > 1
@@ -140,11 +140,11 @@ class Phrases:
                 before, last = np.divmod(pairs, len(hashes))
             else:
                 before = last = np.arange(len(hashes))
-            members = np.column_stack([members[before], last])
+            members = np.column_stack([members[before], last.astype(np.int32)])
             key = mixed(key[before], hashes[last])
             n = np.zeros(len(last), np.int64)
             np.add.at(n, group, weights[at])
-            found.append((np.column_stack([members, np.full((len(last), max_words - length), -1)]), key, n))
+            found.append((np.column_stack([members, np.full((len(last), max_words - length), -1, np.int32)]), key, n))
         members, self.hashes, self.counts = (np.concatenate(c) for c in zip(*found))
         order = np.argsort(self.hashes, kind="stable")
         order = order[self.counts[order] > 0]
