@@ -109,12 +109,34 @@ def test_benchmark_phrases(spark, docs, texts, nothing):
     assert decontamination.contaminated_documents(nothing, benchmark).collect() == []
 
 
+def brute_near(text, phrase, tolerance):
+    """Whether some start has every word of the phrase within ``tolerance`` of its place."""
+    found = decontamination.words_of(text.encode())
+    return any(all(w in found[max(0, s + i - tolerance):max(0, s + i + tolerance + 1)] for i, w in enumerate(phrase))
+               for s in range(-tolerance, len(found)))
+
+
 def test_phrases_near_each_other(spark):
-    index = decontamination.build_index(spark.createDataFrame([(1, "red big boat"), (2, "red x y z boat")],
-                                                              "doc_id long, text string"))
-    item = spark.createDataFrame([(1, "red boat")], "item_id long, text string")
-    near = decontamination.find_phrases(index, item, tolerance=1).where("n_hit > 0").collect()
-    assert [r.doc_id for r in near] == [1]
+    r = random.Random(3)
+    texts = {i: " ".join(r.choice("red big boat sails far".split()) for _ in range(r.randrange(1, 9))) for i in range(120)}
+    items = {1: "red boat", 2: "boat sails far", 3: "big", 4: "far red big boat"}
+    frame = lambda rows, name: spark.createDataFrame(list(rows.items()), f"{name} long, text string")
+    index = decontamination.build_index(frame(texts, "doc_id").coalesce(1))
+    for tolerance in (0, 1, 2):
+        rows = decontamination.find_phrases(index, frame(items, "item_id"), tolerance=tolerance).collect()
+        assert {r.doc_id: r.near_ids for r in rows} == {i: [str(k) for k, item in items.items() if brute_near(
+            t, decontamination.words_of(item.encode()), tolerance)] for i, t in texts.items()}
+
+
+def test_benchmark_of_several_tables(spark, docs, texts, monkeypatch):
+    w = texts[6].split()
+    items = [(k, " ".join(w[k:k + 14])) for k in (0, 4, 18, 40)] + [(None, "two words")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    twice = docs.unionByName(docs)
+    found = lambda: sorted(map(str, decontamination.contaminated_documents(twice, benchmark, tolerance=1).collect()))
+    at_once = found()
+    monkeypatch.setattr(decontamination, "WORDS_PER_BROADCAST", 10)
+    assert found() == at_once and len(at_once) == 2 * len(texts)
 
 
 def brute_components(texts):
