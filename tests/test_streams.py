@@ -5,10 +5,13 @@ the second run resumes from the first run's checkpoint after more files have lan
 """
 
 import datetime as dt
+import glob
 import os
 import tempfile
+import time
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -263,3 +266,61 @@ def test_telemetry_lines_that_come_days_late(spark, scratch):
     assert got == {5: False, 13: True, 11: False, 14: False, 15: True}
     everything = spark.createDataFrame([r for rows in batches for r in rows], SCHEMAS["device_lines"])
     assert got == {r.line_id: r.spike for r in tm.ingest(everything)[0].collect()}
+
+
+def test_a_batch_reads_the_nearest_measured_days_only(spark):
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
+    measured = spark.createDataFrame([("a", day(n)) for n in (0, 3, 90, 200, 300)] + [("b", day(5))], "device_id string, day date")
+    # Readings on two days far apart; the later day has no turbulence.
+    new = spark.createDataFrame([("a", dt.datetime(2024, 1, 11), 0.1), ("a", dt.datetime(2024, 7, 29), None)],
+                                "device_id string, event_time timestamp, turbulence double")
+    got = {(r.device_id, r.day): r.open for r in st.days_to_read(measured, new).collect()}
+    assert got == {("a", day(3)): False, ("a", day(10)): True, ("a", day(90)): True,
+                   ("a", day(200)): False, ("a", day(210)): True, ("a", day(300)): True}
+
+
+class Clock:
+    """State of one device under a clock that the test sets."""
+
+    def __init__(self):
+        self.now, self.value, self.due = 0, None, None
+
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+    hasTimedOut = property(lambda self: self.due is not None and self.due < self.now)
+
+    def update(self, value):
+        self.value = value
+
+    def setTimeoutDuration(self, ms):
+        self.due = self.now + ms
+
+
+def test_idle_device_is_emitted_again_when_its_timer_runs_out():
+    state, rows = Clock(), pd.DataFrame({"event_time": pd.to_datetime(["2024-07-01", "2024-07-02"]), "temp": [4.0, 5.0],
+                                         "distance_mm": [1.0, 2.0], "turbulence": [0.1, None]})
+    first = [f.readings[0] for f in st._buffer_update(("moor",), [rows], state, 15_000)]
+    state.now = 14_000
+    assert not state.hasTimedOut
+    for state.now in (30_000, 60_000):
+        assert state.hasTimedOut
+        again = [f.readings[0] for f in st._buffer_update(("moor",), [], state, 15_000)]
+        assert again == first and len(first[0]) == 2 and not state.hasTimedOut
+
+
+def test_running_stream_emits_idle_devices(spark, scratch):
+    # Made-up line of a device that then falls silent.
+    boot = dt.datetime(2024, 7, 1)
+    landing, out, ck = (os.path.join(scratch, "idle-" + n) for n in ("lines", "out", "ck"))
+    spark.createDataFrame([(1, "moor", boot, boot, '{"ts": 1000, "temp": 4.0}')], SCHEMAS["device_lines"]).write.parquet(landing)
+    query = st.buffer_snapshot_stream(spark, landing, out, ck, interval_ms=1000, available_now=False)
+    try:
+        end = time.monotonic() + 90
+        emitted = 0
+        while emitted < 3 and time.monotonic() < end and query.isActive:
+            time.sleep(1)
+            written = logs.read_log(spark, out) if glob.glob(out + "/epoch=*/_SUCCESS") else None
+            emitted = 0 if written is None else written.where("device_id = 'moor' and size(readings) = 1").count()
+    finally:
+        query.stop()
+    assert emitted >= 3

@@ -1,19 +1,17 @@
 """Device telemetry as a stream.
 
-Each micro-batch is parsed and typed as in the batch job. The stored telemetry is the stream's memory:
-of it, a batch reads the rows of its own devices on the days around its own readings, which is enough
-to recognise resent lines and to compare each reading with the device's previous one by event time,
-however late a line arrives. A stored reading whose flag changes is written again; the newest version
-of a line counts, so the table's content equals the batch result.
+Each micro-batch is parsed and typed as in the batch job. The stored telemetry is the stream's memory.
+A small table of the days on which each device measured turbulence tells which stored days a batch
+needs: those of its own readings, and the nearest measured day on either side. That is enough to
+recognise resent lines and to compare each reading with the device's previous one by event time,
+however late a line arrives or how long a device was silent. A stored reading whose flag changes is
+written again; the newest version of a line counts, so the table's content equals the batch result.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import re
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -24,14 +22,13 @@ from tidemark.sources import logs
 from tidemark.sources.tables import SCHEMAS
 
 BUFFER_SIZE = 10
-# Days read before and after a batch's readings; widened by this factor until neighbours are found.
-REACH_DAYS = 1
-REACH_GROWTH = 8
+MEASURED_DAYS = "measured_days"
 
 STORED_SCHEMA = ("line_id long, device_id string, boot_at timestamp, payload string, event_time timestamp, "
                  "ts_ms long, temp double, distance_mm double, accel_x double, accel_y double, accel_z double, "
                  "reported_turbulence double, turbulence double, threshold_anomaly boolean, spike boolean, "
                  "deleted boolean, epoch long, day date")
+DAY_SCHEMA = "device_id string, day date, epoch long"
 
 
 def stored_telemetry(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -44,42 +41,42 @@ def current_telemetry(versions: DataFrame) -> DataFrame:
     return logs.latest_per_key(versions, ["line_id"]).where(~F.col("deleted"))
 
 
-def _stored_days(stored: DataFrame) -> tuple[dt.date, dt.date] | None:
-    """First and last stored day, from the names of the partition folders."""
-    days = re.findall(r"/day=(\d{4}-\d\d-\d\d)/", "\n".join(stored.inputFiles()))
-    return (dt.date.fromisoformat(min(days)), dt.date.fromisoformat(max(days))) if days else None
+def measured_days(readings: DataFrame) -> DataFrame:
+    """(device_id, day) of every day with a turbulence.
+
+    A resend has the payload of the line it replaces, so a day that was measured once stays measured.
+    """
+    return readings.where(F.col("turbulence").isNotNull()).select(
+        "device_id", F.to_date("event_time").alias("day")).distinct()
 
 
-def neighbouring_rows(stored: DataFrame, new: DataFrame) -> DataFrame | None:
-    """Stored rows of the devices in ``new``, from before each one's first new reading to after its last.
+def days_to_read(measured: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored days that a batch needs: (device_id, day, open).
 
-    They include the nearest stored turbulence on both sides, unless there is none.
+    For each day with new readings, these are the day itself and the nearest measured days before and
+    after it. Flags can change on ``open`` days; the others only tell what came before.
     """
-    known = _stored_days(stored)
-    if known is None:
-        return None
-    at = F.struct("event_time", "line_id")
-    spans = new.groupBy("device_id").agg(F.min(at).alias("_from"), F.max(at).alias("_to"))
-    first, last = spans.agg(F.to_date(F.min("_from.event_time")), F.to_date(F.max("_to.event_time"))).first()
-    reach = REACH_DAYS
-    while True:
-        near = stored.where(F.col("day").between(first - dt.timedelta(reach), last + dt.timedelta(reach))).join(
-            broadcast_if_small(spans), "device_id").where(F.col("day").between(
-                F.date_sub(F.to_date("_from.event_time"), reach), F.date_add(F.to_date("_to.event_time"), reach)))
-        # Every stored day lies within reach of each device's readings, or each has neighbours there.
-        latest_from, earliest_to = spans.agg(F.to_date(F.max("_from.event_time")),
-                                             F.to_date(F.min("_to.event_time"))).first()
-        before_done = latest_from - dt.timedelta(reach) <= known[0]
-        after_done = earliest_to + dt.timedelta(reach) >= known[1]
-        if not (before_done and after_done):
-            some = near.where(F.col("turbulence").isNotNull() & ~F.col("deleted")).groupBy("device_id").agg(
-                F.bool_or(at < F.col("_from")).alias("before"), F.bool_or(at > F.col("_to")).alias("after"))
-            lacking = spans.join(some, "device_id", "left").agg(
-                F.count_if(~F.coalesce("before", F.lit(False))), F.count_if(~F.coalesce("after", F.lit(False)))).first()
-            before_done, after_done = before_done or lacking[0] == 0, after_done or lacking[1] == 0
-        if before_done and after_done:
-            return near.drop("_from", "_to", "day")
-        reach *= REACH_GROWTH
+    touched = new.select("device_id", F.to_date("event_time").alias("day"), F.lit(True).alias("touched"))
+    known = measured.unionByName(measured_days(new)).withColumn("measured", F.lit(True))
+    days = known.unionByName(touched, allowMissingColumns=True).groupBy("device_id", "day").agg(
+        F.max("measured").alias("measured"), F.max("touched").alias("touched"))
+    in_order = Window.partitionBy("device_id").orderBy("day")
+    measured_day = F.when(F.col("measured"), F.col("day"))
+    before = F.last(measured_day, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first(measured_day, ignorenulls=True).over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    entry = lambda day, is_open: F.struct(day.alias("day"), F.lit(is_open).alias("open"))
+    near = days.select("device_id", "day", "touched", before.alias("before"), after.alias("after")).where("touched")
+    return near.select("device_id", F.explode(F.array(
+        entry(F.col("day"), True), entry(F.col("before"), False), entry(F.col("after"), True))).alias("d")).where(
+        "d.day is not null").groupBy("device_id", F.col("d.day").alias("day")).agg(F.max("d.open").alias("open"))
+
+
+def neighbouring_rows(stored: DataFrame, measured: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored versions of the lines on the days that ``new`` needs, with ``open`` as in ``days_to_read``."""
+    needed = days_to_read(measured, new)
+    # Calendar days, whatever the number of devices: the scan opens only their folders.
+    dates = [r.day for r in needed.select("day").distinct().collect()]
+    return stored.where(F.col("day").isin(dates)).join(broadcast_if_small(needed), ["device_id", "day"]).drop("day")
 
 
 def merge_telemetry(new: DataFrame, near: DataFrame | None) -> DataFrame:
@@ -87,18 +84,15 @@ def merge_telemetry(new: DataFrame, near: DataFrame | None) -> DataFrame:
 
     ``near`` holds the stored versions around ``new`` (see ``neighbouring_rows``).
     """
-    new = new.withColumn("_was", F.lit(None).cast("boolean"))
     if near is None:
-        return tm.with_spikes(new).withColumn("deleted", F.lit(False)).drop("_was")
+        return tm.with_spikes(new).withColumn("deleted", F.lit(False))
+    new = new.withColumns({"_was": F.lit(None).cast("boolean"), "open": F.lit(True)})
     old = current_telemetry(near).withColumnRenamed("spike", "_was").select(*new.columns)
-    merged = old.unionByName(new)
-    kept = tm.without_resends(merged)
-    first = new.groupBy("device_id").agg(F.min(F.struct("event_time", "line_id")).alias("_from"))
-    flagged = tm.with_spikes(kept).join(broadcast_if_small(first), "device_id").where(
-        F.struct("event_time", "line_id") >= F.col("_from")).where(~F.col("_was").eqNullSafe(F.col("spike")))
+    kept = tm.without_resends(old.unionByName(new))
+    flagged = tm.with_spikes(kept).where(F.col("open") & ~F.col("_was").eqNullSafe(F.col("spike")))
     replaced = old.join(kept.select("line_id"), "line_id", "left_anti")
-    return flagged.withColumn("deleted", F.lit(False)).drop("_was", "_from").unionByName(
-        replaced.withColumnRenamed("_was", "spike").withColumn("deleted", F.lit(True)))
+    return flagged.withColumn("deleted", F.lit(False)).drop("_was", "open").unionByName(
+        replaced.withColumnRenamed("_was", "spike").withColumn("deleted", F.lit(True)).drop("open"))
 
 
 def _line_stream(spark, source, max_files_per_trigger):
@@ -119,11 +113,13 @@ def telemetry_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
         new = tm.typed_readings(parsed).persist()
         try:
             stored = stored_telemetry(session, out_dir) if logs.read_manifest(session, out_dir) else None
-            near = None if stored is None or new.isEmpty() else neighbouring_rows(stored, new)
+            near = None if stored is None or new.isEmpty() else neighbouring_rows(
+                stored, logs.read_log(session, f"{out_dir}/{MEASURED_DAYS}", DAY_SCHEMA).drop("epoch"), new)
             rows = merge_telemetry(new, near).withColumn("day", F.to_date("event_time"))
             logs.write_epoch(rows, f"{out_dir}/telemetry", epoch, partition_by=["day"])
+            logs.write_epoch(measured_days(new), f"{out_dir}/{MEASURED_DAYS}", epoch)
             logs.write_epoch(tm.quarantine(parsed), f"{out_dir}/quarantine", epoch)
-            logs.commit(session, out_dir, epoch, {"telemetry": {"partition_by": ["day"]}, "quarantine": {}})
+            logs.commit(session, out_dir, epoch, {"telemetry": {"partition_by": ["day"]}, MEASURED_DAYS: {}, "quarantine": {}})
         finally:
             new.unpersist()
             parsed.unpersist()
@@ -159,7 +155,7 @@ BUFFER_OUT = T.StructType([T.StructField("device_id", T.StringType()),
 BUFFER_STATE = T.StructType([T.StructField("readings", BUFFER_OUT["readings"].dataType)])
 
 
-def _buffer_update(key, pdfs, state, timeout_ms: int | None = 30_000):
+def _buffer_update(key, pdfs, state, timeout_ms: int | None):
     old = [r.asDict() if hasattr(r, "asDict") else dict(r) for r in (state.get[0] if state.exists else [])]
     if state.hasTimedOut:
         new = []
@@ -176,15 +172,16 @@ def _buffer_update(key, pdfs, state, timeout_ms: int | None = 30_000):
 
 
 def buffer_snapshot_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           interval: str = "30 seconds", available_now: bool = True,
+                           interval_ms: int = 30_000, available_now: bool = True,
                            max_files_per_trigger=None):
-    """Every ``interval`` of processing time, each device's last 10 readings (if it has any).
+    """Every ``interval_ms`` of processing time, each device's last 10 readings (if it has any).
 
-    Devices without new lines are re-emitted when their processing-time timeout fires.
+    Devices without new lines are emitted again by a timer in their state. It is set to half the
+    interval, so that it has always run out by the next trigger.
     """
     typed = tm.typed_lines(tm.parse_lines(_line_stream(spark, source, max_files_per_trigger)))
     # Run-to-completion (available-now) runs have no idle timeout, so that they end.
-    timeout_ms = None if available_now else 30_000
+    timeout_ms = None if available_now else interval_ms // 2
     snap = typed.groupBy("device_id").applyInPandasWithState(
         lambda k, p, s: _buffer_update(k, p, s, timeout_ms), BUFFER_OUT, BUFFER_STATE, "append",
         GroupStateTimeout.NoTimeout if available_now else GroupStateTimeout.ProcessingTimeTimeout)
@@ -193,5 +190,5 @@ def buffer_snapshot_stream(spark: SparkSession, source: str, out_dir: str, check
         logs.write_epoch(batch, out_dir, epoch)
 
     w = snap.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{interval_ms} milliseconds")
     return w.start()
