@@ -165,6 +165,20 @@ def test_near_duplicates(spark, docs, texts, nothing):
     assert similarity.near_duplicates(nothing).collect() == []
 
 
+def test_pairs_are_dropped_by_their_count_only_if_they_cannot_link(spark):
+    r = random.Random(11)
+    sets = {}
+    for i in range(60):  # sets of all sizes, with 60 to 100 % in common within each family of ten
+        base = range(i // 10 * 1000, i // 10 * 1000 + r.randrange(3, 80))
+        kept = [k for k in base if r.random() > r.choice((0, 0.05, 0.2))]
+        sets[i] = set(kept) | {7, 8} | {100_000 + 100 * i + k for k in range(r.randrange(4))}
+    df = spark.createDataFrame([(i, len(s), sorted(s)) for i, s in sets.items()], "id long, n long, shingles array<long>")
+    pairs = [(a, b) for a in sets for b in sets if a < b]
+    left = {tuple(p) for p in similarity.often_enough(spark.createDataFrame(pairs, "a long, b long"), similarity.short_parts(df)).collect()}
+    linked = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert linked and linked <= left and len(left) < len(pairs) / 4
+
+
 def test_repeated_rows_in_partitions_of_their_own(spark):
     twice = [(1, words(1, 60)), (2, words(2, 40))] * 2 + [(None, None)] * 4 + [(None, words(k, 30)) for k in range(4, 8)]
     df = spark.createDataFrame(spark.sparkContext.parallelize(twice, 6), "doc_id long, text string")

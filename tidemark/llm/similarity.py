@@ -7,9 +7,9 @@ inverted lists, done in steps that keep only what can still reach T:
    document. Sorted blocks of hashes, dealt by hash range, count that for the whole corpus without
    a row for each shingle. Most documents end here. Equal shingle sets become one class.
 2. DivideSkip. A class's inverted lists are divided into its shortest, just enough that every
-   partner is in one of them, and the long rest. The short lists are merged by their shingle. A
-   candidate's long lists are not merged: its sorted set is probed by binary search until the
-   overlap is known.
+   partner is in one of them, and the long rest. The short lists are merged by their shingle, and
+   the occurrences of each candidate in them counted. The long lists are not merged: only where the
+   count and all long lists together could reach T is the candidate's sorted set probed by binary search.
 3. Components. Large groups of copies would make a pair for every two members. So each class is
    first compared with one centre of its lists only; the links join most of a group into one
    component. After that, only candidates from different components are compared.
@@ -138,21 +138,42 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
         F.sum("shared").alias("shared")).drop("block", "place")
 
 
-def short_lists(sets: DataFrame) -> DataFrame:
-    """The short inverted lists: (shingle, id, n, place) for the rarest shingles of each set.
+def short_parts(sets: DataFrame) -> DataFrame:
+    """Each set's shingles with short inverted lists: (id, n, alone, short), the rarest first.
 
-    ``place`` is the shingle's rank in its set, rarest first. A partner shares at least 80 % of the
-    set, hence one of the remaining 20 % + 1 rarest. Lists of a single set are left out.
+    A partner shares at least 80 % of the set, hence one of the remaining 20 % + 1 rarest. ``alone`` of
+    those are in no other set; they come first and are left out.
     """
     lists = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     lengths = lists.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
     ranked = lists.join(lengths, "shingle").groupBy("id", "n").agg(
         F.array_sort(F.collect_list(F.struct("length", "shingle"))).alias("known"))
-    alone = F.col("n") - F.size("known")  # shingles that no other set has come first
-    room = F.expr("n - (4 * n + 4) div 5 + 1") - alone
+    alone = F.col("n") - F.size("known")
+    room = F.expr(f"n - {long_part('n')}") - alone
     return ranked.where(room > 0).select(
-        "id", "n", alone.alias("alone"), F.posexplode(F.slice("known", F.lit(1), room.cast("int")))).select(
-        F.col("col.shingle").alias("shingle"), "id", "n", (F.col("alone") + F.col("pos")).alias("place"))
+        "id", "n", alone.alias("alone"), F.slice("known.shingle", F.lit(1), room.cast("int")).alias("short"))
+
+
+def long_part(n: str) -> str:
+    """How many of a set's n shingles have long lists: one fewer than a partner must share."""
+    return f"((4 * {n} + 4) div 5 - 1)"
+
+
+def short_lists(parts: DataFrame) -> DataFrame:
+    """The short inverted lists: (shingle, id, n, place), ``place`` being the shingle's rank in its set."""
+    return parts.select("id", "n", "alone", F.posexplode("short").alias("pos", "shingle")).select(
+        "shingle", "id", "n", (F.col("alone") + F.col("pos")).alias("place"))
+
+
+def often_enough(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The pairs (a, b) that occur together in so many short lists that they can reach the required overlap.
+
+    All sets rank shingles alike. So what the set whose short part ends first shares beyond the counted
+    occurrences lies in its long part.
+    """
+    side = lambda name: parts.select(F.col("id").alias(name), F.col("n").alias("n_" + name), F.col("short").alias("short_" + name))
+    most = f"least(n_a, n_b, size(array_intersect(short_a, short_b)) + greatest({long_part('n_a')}, {long_part('n_b')}))"
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(f"9 * {most} >= 4 * (n_a + n_b)").select("a", "b")
 
 
 def can_link(a: str, b: str) -> str:
@@ -222,13 +243,14 @@ def joined_further(known: DataFrame, links: DataFrame) -> DataFrame:
 
 def link_classes(sets: DataFrame) -> DataFrame:
     """(id, component) of every set of ``sets`` (id, n, shingles) that links with another."""
-    lists = stored(short_lists(sets), "short-lists")
+    parts = stored(short_parts(sets), "short-parts")
+    lists = short_lists(parts)
     # One centre for each list: the set in which its shingle ranks first has the fewest of its own.
     centre = lists.groupBy("shingle").agg(F.min(F.struct("place", "id", "n")).alias("c")).select(
         "shingle", F.col("c.place").alias("place"), F.col("c.id").alias("id"), F.col("c.n").alias("n"))
     pairs = lists.alias("x").join(centre.alias("y"), "shingle").where(f"x.id <> y.id and {can_link('x', 'y')}").groupBy(
         F.col("x.id").alias("a")).agg(F.min(F.struct("y.place", "y.id")).alias("y")).select("a", F.col("y.id").alias("b"))
-    links = stored(verify(pairs, sets), "links")
+    links = stored(verify(often_enough(pairs, parts), sets), "links")
     joined = stored(components(links), "components")
 
     placed = stored(lists.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")), "short-lists")
@@ -240,7 +262,7 @@ def link_classes(sets: DataFrame) -> DataFrame:
     rest = left.where("component <> main").alias("x").join(left.alias("y"), "shingle").where(
         f"x.component <> y.component and {can_link('x', 'y')}").select(
         F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    more = stored(verify(rest, sets), "links")
+    more = stored(verify(often_enough(rest, parts), sets), "links")
     return joined_further(joined, more)
 
 
