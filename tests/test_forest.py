@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,34 @@ def test_a_large_models_rows_are_split(spark, synthetic, monkeypatch):
     assert sorted(split.collect()) == sorted(whole) and len(whole) == 1500
 
 
+def test_tables_of_path_lengths_equal_walks():
+    rng = np.random.default_rng(5)
+    nodes = []
+    for tree in range(12):
+        x = rng.normal(0, 1, size=(fr.MAX_SAMPLE if tree else 2, 3)).round(1)
+        nodes += [(tree, i, *node) for i, node in enumerate(fr.grow_tree(x, rng, 8))]
+    table = pd.DataFrame(nodes, columns=fr.NODE_SCHEMA.fieldNames()[1:])
+    forest = fr.Forest.from_bytes(fr.Forest.of_nodes(table, 256).to_bytes())
+    rows = rng.normal(0, 2, size=(fr.BATCH_ROWS + 10, 3))
+    rows[:500, 1] = table["threshold"][:500]  # a row on a threshold goes left
+    rows[500:503] = [[np.nan] * 3, [np.inf, 0, -np.inf], [0, np.nan, 0]]
+    assert (forest._looked_up_paths(rows)[:2000] == forest._walked_paths(rows[:2000])).all()
+    assert (forest.raw_scores(rows)[-50:] == forest.raw_scores(rows[-50:])).all()
+
+
+def test_rows_of_one_model_do_not_meet_in_one_task(spark, synthetic):
+    models = spark.createDataFrame([("global", b"")], "model_key string, forest binary")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # joins that are left to the planner shuffle rows by their key
+    try:
+        quantile = exact_quantiles(synthetic, "model_key", "temp_z", 0.25, "q")
+        for df in (quantile, fr.raw_scores(models, synthetic)):
+            assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_many_small_models_are_fitted_and_scored_at_once(spark):
     n = 300
     rows = spark.range(20 * n).select(

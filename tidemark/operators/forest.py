@@ -5,8 +5,9 @@
 * Growing: trees are grown in Python, one ``applyInPandas`` group per block of trees, each group
   holding at most block x psi rows. A random non-constant feature and a uniform split between its
   bounds are drawn until a node has one row, identical rows, or depth ceil(log2 psi).
-* Scoring: rows and models meet by the model's key, a large model's rows in several slices, and all
-  trees of a model are walked with vectorised NumPy steps. Path length is leaf depth + c(leaf size); the raw score is
+* Scoring: rows and models meet by the model's key, a large model's rows in several slices. Few rows walk
+  down the trees; for many rows each tree becomes a table of path lengths between its thresholds, in which
+  all rows are looked up at once. Path length is leaf depth + c(leaf size); the raw score is
   -2^(-mean path / c(psi)); the model offset is the ``contamination`` quantile of the training
   rows' raw scores, so a score below 0 marks the expected share of training rows.
 """
@@ -35,8 +36,10 @@ TREE_BLOCK = 16
 # Rows of a model that one task numbers.
 NUMBERING_ROWS = 200_000
 # Rows that are scored in one task, and at once.
-SLICE_ROWS = 20_000
-BATCH_ROWS = 10_000
+SLICE_ROWS = 100_000
+BATCH_ROWS = 32_768
+# From this number of rows on, tables of path lengths take less time than walks.
+TABLE_ROWS = 2_000
 EULER_GAMMA = 0.5772156649
 
 NODE_SCHEMA = T.StructType([
@@ -184,16 +187,73 @@ class Forest:
             return cls(**{name: arrays[name] for name in cls.FIELDS})
 
     def raw_scores(self, x: np.ndarray) -> np.ndarray:
-        feat, thr, left, right, leaf, depth, psi = (self.arrays[name] for name in self.FIELDS)
+        psi = int(self.arrays["psi"])
         if psi <= 1:
             return np.full(len(x), -0.5)
+        paths = self._looked_up_paths(x) if len(x) >= TABLE_ROWS else self._walked_paths(x)
+        return -np.power(2.0, -paths / self.arrays["feat"].shape[0] / avg_path(psi))
+
+    def _walked_paths(self, x: np.ndarray) -> np.ndarray:
+        """Each row's path lengths in all trees, added up: all trees are walked level by level."""
+        feat, thr, left, right, leaf, depth, _ = (self.arrays[name] for name in self.FIELDS)
         rows, tree = np.arange(len(x))[None, :], np.arange(feat.shape[0])[:, None]
         node = np.zeros((feat.shape[0], len(x)), dtype=np.int64)
         for _ in range(int(depth)):
             f = feat[tree, node]
             nxt = np.where(x[rows, np.maximum(f, 0)] <= thr[tree, node], left[tree, node], right[tree, node])
             node = np.where(f >= 0, nxt, node)
-        return -np.power(2.0, -leaf[tree, node].mean(axis=0) / avg_path(int(psi)))
+        return leaf[tree, node].sum(axis=0)
+
+    def _boxes(self):
+        """Per tree the leaves that can be reached, as boxes: lower bounds (exclusive), upper bounds, path lengths."""
+        feat, thr, left, right, leaf, depth, _ = (self.arrays[name] for name in self.FIELDS)
+        low = np.full((*feat.shape, len(FEATURES)), -np.inf)
+        high = np.full_like(low, np.inf)
+        tree, node = np.arange(feat.shape[0]), np.zeros(feat.shape[0], np.int64)
+        leaves = np.zeros(feat.shape, bool)
+        for _ in range(int(depth) + 1):
+            f = feat[tree, node]
+            leaves[tree[f < 0], node[f < 0]] = True
+            tree, node, f = tree[f >= 0], node[f >= 0], f[f >= 0]
+            t, lower, upper = thr[tree, node], left[tree, node], right[tree, node]
+            for child in (lower, upper):
+                low[tree, child], high[tree, child] = low[tree, node], high[tree, node]
+            high[tree, lower, f] = np.minimum(high[tree, lower, f], t)
+            low[tree, upper, f] = np.maximum(low[tree, upper, f], t)
+            tree, node = np.tile(tree, 2), np.concatenate([lower, upper])
+        for t, held in enumerate(leaves):
+            yield low[t, held], high[t, held], leaf[t, held]
+
+    def _looked_up_paths(self, x: np.ndarray) -> np.ndarray:
+        """The same sums by tables: a tree's thresholds cut the space into cells of equal path length.
+
+        Rows are sorted by each feature once, so a tree's thresholds find the cells of all rows by few searches.
+        """
+        order = np.argsort(x[:, 0], kind="stable")  # neighbours then read neighbouring cells
+        batches = []
+        for start in range(0, len(x), BATCH_ROWS):
+            rows = x[order[start:start + BATCH_ROWS]]
+            ranks = np.argsort(rows, axis=0, kind="stable")
+            batches.append((start, np.take_along_axis(rows, ranks, 0).T.copy(), np.argsort(ranks, axis=0).T.copy()))
+        total = np.zeros(len(x))
+        for low, high, paths in self._boxes():
+            cuts = [np.unique(bounds[bounds < np.inf]) for bounds in high.T]
+            sizes = [len(c) + 1 for c in cuts]
+            firsts = np.column_stack([c.searchsorted(b, "right") for c, b in zip(cuts, low.T)]).tolist()
+            ends = np.column_stack([c.searchsorted(b) + 1 for c, b in zip(cuts, high.T)]).tolist()
+            table = np.zeros(sizes)
+            for first, end, path in zip(firsts, ends, paths.tolist()):
+                table[tuple(map(slice, first, end))] = path
+            steps = [np.arange(n) * (stride // table.itemsize) for n, stride in zip(sizes, table.strides)]
+            for start, ordered, places in batches:
+                cell = np.zeros(ordered.shape[1], np.int64)
+                for values, place, cut, step in zip(ordered, places, cuts, steps):
+                    edges = np.concatenate([[0], values.searchsorted(cut, "right"), [len(values)]])
+                    cell += np.repeat(step, edges[1:] - edges[:-1])[place]
+                total[start:start + len(cell)] += table.ravel()[cell]
+        sums = np.empty(len(x))
+        sums[order] = total
+        return sums
 
 
 def pack_models(nodes: DataFrame, meta: DataFrame) -> DataFrame:
@@ -212,7 +272,8 @@ def raw_scores(models: DataFrame, rows: DataFrame) -> DataFrame:
     Rows and models (see ``pack_models``) meet by key, however many models there are, and neither passes
     the driver. A model's rows are split into slices of about SLICE_ROWS, each of which gets the model.
     """
-    slices = rows.groupBy("model_key").agg(F.ceil(F.count(F.lit(1)) / SLICE_ROWS).cast("int").alias("_slices"))
+    sizes = cut_lineage(rows.groupBy("model_key").agg(F.count(F.lit(1)).alias("_rows")))
+    slices = broadcast_if_small(sizes.select("model_key", F.ceil(F.col("_rows") / SLICE_ROWS).cast("int").alias("_slices")))
     columns = rows.columns
     number = F.pmod(F.xxhash64(*columns), F.coalesce("_slices", F.lit(1)))  # the same if a task is repeated
     dealt = rows.join(slices, "model_key", "left").withColumn("_slice", number.cast("int")).drop("_slices")
@@ -224,14 +285,15 @@ def raw_scores(models: DataFrame, rows: DataFrame) -> DataFrame:
         if table.num_rows and model.num_rows:
             forest = Forest.from_bytes(model.column("forest")[0].as_py())
             x = np.column_stack([table.column(f).to_numpy() for f in FEATURES]).astype(float)
-            scores = pa.array(np.concatenate([forest.raw_scores(x[i:i + BATCH_ROWS]) for i in range(0, len(x), BATCH_ROWS)]))
+            scores = pa.array(forest.raw_scores(x))
         return table.select(columns).append_column("raw_score", scores)
 
     schema = T.StructType(rows.schema.fields + [T.StructField("raw_score", T.DoubleType())])
     keys = ["model_key", "_slice"]
     # Slices are small but take long, so they aren't left to be joined into few tasks by their size.
     spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism,
+                (sizes.agg(F.sum("_rows")).first()[0] or 0) // SLICE_ROWS)
     return dealt.repartition(tasks, *keys).groupBy(*keys).cogroup(
         copies.repartition(tasks, *keys).groupBy(*keys)).applyInArrow(score, schema)
 
