@@ -218,7 +218,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
 
     A null or empty text has no words and no hits; repeated rows are each searched.
     """
-    return find_phrases(stored(build_index(docs), "word-index"), benchmark, window, tolerance)
+    return find_phrases(stored(build_index(docs), "word-index", large_rows=True), benchmark, window, tolerance)
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

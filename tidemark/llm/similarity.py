@@ -200,10 +200,16 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_arrow(both, probe, "a long, b long")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+# Rows of megabytes: Parquet measures a row group after each row, not after a hundred, and ends it early.
+# Writers and readers hold a row group in memory.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,
+              "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """``df`` written to the shared folder and read back: later steps don't recompute it."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**(LARGE_ROWS if large_rows else {})).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
