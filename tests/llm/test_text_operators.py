@@ -109,6 +109,19 @@ def test_benchmark_phrases(spark, docs, texts, nothing):
     assert decontamination.contaminated_documents(nothing, benchmark).collect() == []
 
 
+def test_readers_of_the_word_index_hold_few_segments(spark, monkeypatch):
+    """A task reads a row group at once, so a partition's index has several of them."""
+    import pyarrow.parquet as pq
+    texts = spark.range(12).coalesce(1).select(F.col("id").alias("doc_id"), F.expr(
+        "concat_ws(' ', transform(sequence(1, 150000), i -> hex(hash(i, id))))").alias("text"))
+    monkeypatch.setattr(decontamination, "find_phrases", lambda index, *rest: index)
+    files = decontamination.contaminated_documents(texts, None).inputFiles()
+    stored = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in files]
+    groups = [m.row_group(i) for m in stored for i in range(m.num_row_groups)]
+    assert sum(g.total_byte_size for g in groups) > 30_000_000
+    assert max(g.total_byte_size for g in groups) < 25_000_000
+
+
 def brute_near(text, phrase, tolerance):
     """Whether some start has every word of the phrase within ``tolerance`` of its place."""
     found = decontamination.words_of(text.encode())
