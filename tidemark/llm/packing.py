@@ -11,7 +11,6 @@ few thousand entries at most. Pieces are then numbered within their length and l
 
 from __future__ import annotations
 
-import re
 import zlib
 
 import numpy as np
@@ -19,59 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.bpe import SpeculativeEncoder
 from tidemark.llm.corpus import blocks, map_arrow, once, read_corpus, read_vocabulary
 from tidemark.session import new_run_dir
 
 CAPACITY = 2048
-CACHE_ENTRIES = 300_000
-WORD_END = "</w>"
-# Texts whose words may be cut at any change between letters or digits and punctuation: no
-# apostrophes (contractions), special-token brackets or characters beyond Latin letters.
-NOT_PLAIN = re.compile("['\x00-\x08\x0e-\x1f\x7f-\xbf\xd7\xf7İ\u0180-\U0010ffff]|<\\|")
-PLAIN_WORD = re.compile("[0-9a-z\xc0-ɏ]+|[!-/:-@\\[-`{-~]+")
-ANY_WORD = re.compile("[^ \t\r\n]+")
-LETTERS = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
-
-
-class WordEncoder:
-    """Token ids of texts from the tokenizer's ids of their distinct words.
-
-    The tokenizer drops white space and never joins words, so the ids of a text are those of its
-    words in order. Ids are kept as little-endian unsigned 32-bit bytes.
-    """
-
-    def __init__(self, vocabulary: bytes):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]
-        self.is_end = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
-        self.is_end[ends] = True
-        self.cache: dict[str, bytes] = {}
-
-    def learn(self, words: list[str]) -> None:
-        plain = [w for w in words if LETTERS.fullmatch(w)]
-        for i in range(0, len(plain), 2000):
-            # Words of letters alone are encoded many at a time; each ends with its only end token.
-            part = plain[i:i + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.is_end[ids]) + 1
-            raw, at = ids.tobytes(), 0
-            for word, end in zip(part, (ends * 4).tolist(), strict=True):
-                self.cache[word] = raw[at:end]
-                at = end
-        other = [w for w in words if w not in self.cache]
-        for word, encoding in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)):
-            self.cache[word] = np.array(encoding.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [ANY_WORD.findall(t) if NOT_PLAIN.search(t) else PLAIN_WORD.findall(t.lower()) for t in texts]
-        distinct = set().union(*words)
-        if len(self.cache) > CACHE_ENTRIES:
-            self.cache.clear()
-        self.learn(sorted(w for w in distinct if w not in self.cache))
-        return [b"".join(map(self.cache.__getitem__, w)) for w in words]
-
-
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -83,10 +34,10 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, s
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     end = np.array([separator], "<u4").tobytes()
-    key = ("word encoder", zlib.crc32(vocabulary))
+    key = ("speculative encoder", zlib.crc32(vocabulary))
 
     def tokenize(batch: pa.RecordBatch):
-        encoder = once(key, lambda: WordEncoder(shared.value))
+        encoder = once(key, lambda: SpeculativeEncoder(shared.value))
         for block in blocks(batch):
             rows, ids = [], []
             texts = [t or "" for t in block.column("text").to_pylist()]
