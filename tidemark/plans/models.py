@@ -178,7 +178,7 @@ def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "model-copy")
     _write_model(nodes, meta, out)
     nodes2, meta2 = spark.read.parquet(out + "/nodes"), spark.read.parquet(out + "/meta")
-    feats = scoring_features(spark, data_dir)
+    feats = cut_lineage(scoring_features(spark, data_dir))  # read by both scorings
     a = fr.score_rows(spark, nodes, meta, feats).select("zone_key", "btl_cnt", "model_key",
                                                           F.col("anomaly_score").alias("a"))
     b = fr.score_rows(spark, nodes2, meta2, feats).select("zone_key", "btl_cnt", "model_key",
