@@ -158,8 +158,8 @@ def evaluate_global_forest(spark: SparkSession, data_dir: str) -> DataFrame:
           .withColumn("oxygen_z", training_z("dissolved_oxygen", "b_oxygen_mean", "b_oxygen_std"))
           .withColumn("zone_key", F.lit(None).cast("string")))
     nodes, meta = global_model(spark, data_dir)
-    scored = fr.score_rows(spark, nodes, meta, s)
-    first = scored.select("ts", "temp_c", "anomaly_score").orderBy("ts", "temp_c", "anomaly_score").limit(PREVIEW_ROWS).agg(
+    scored = cut_lineage(fr.score_rows(spark, nodes, meta, cut_lineage(s)).select("ts", "temp_c", "anomaly_score"))
+    first = scored.orderBy("ts", "temp_c", "anomaly_score").limit(PREVIEW_ROWS).agg(
         F.array_sort(F.collect_list(F.struct("ts", "temp_c", "anomaly_score"))).alias("preview"))
     summary = scored.agg(F.count(F.lit(1)).alias("rows"),
                          round_even(F.min("anomaly_score"), 4).alias("min_score"),
