@@ -273,10 +273,13 @@ def global_alert_stream(spark: SparkSession, scored_dir: str, out_dir: str, chec
                         max_files_per_trigger=None):
     """Global mode: the alert of the last-arriving anomalous reading without a zone, kept forever."""
     s = scored_stream(spark, scored_dir, max_files_per_trigger=max_files_per_trigger)
-    a = rd.alert_records(s.where(F.col("zone_key").isNull()))
-    agg = a.groupBy().agg(F.max_by(F.struct("active", "ts", "location", "narrative", "urgency", "threat",
-                                             "zone", "zone_key"), F.struct("arrived_at", "reading_id")).alias("a"))
-    out = agg.select(F.lit(None).cast("timestamp").alias("tick"), "a.*")
+    last = s.where(F.col("zone_key").isNull() & F.col("is_anomaly")).groupBy().agg(
+        F.max_by(F.struct("reading_id", "ts", "station_lat", "station_lon", "is_anomaly", "zone", "zone_key"),
+                 F.struct("arrived_at", "reading_id")).alias("a"))
+    # Only the last anomaly gets its texts.
+    out = rd.alert_records(last.select("a.*")).select(
+        F.lit(None).cast("timestamp").alias("tick"), "active", "ts", "location", "narrative", "urgency", "threat", "zone",
+        "zone_key")
 
     def sink(batch, epoch):
         logs.write_epoch(batch.where(F.col("active").isNotNull()), out_dir, epoch)
