@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (decontamination, line_rules, packing, quality, secret_scan, similarity, token_counts,
                           toxicity)
-from tidemark.llm.corpus import read_vocabulary
+from tidemark.llm.corpus import map_arrow, read_vocabulary
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 WORDS = "the river runs past old mills and quiet farms toward a cold grey sea where boats wait for spring".split()
@@ -122,6 +122,17 @@ def test_readers_of_the_word_index_hold_few_segments(spark, monkeypatch):
     assert max(g.total_byte_size for g in groups) < 25_000_000
 
 
+def test_python_gets_few_segments_of_the_word_index_at_once(spark):
+    """A task holds each batch several times over, so a batch doesn't grow with the partition."""
+    import pyarrow as pa
+    texts = spark.range(12).coalesce(1).select(F.col("id").alias("doc_id"), F.expr(
+        "concat_ws(' ', transform(sequence(1, 150000), i -> hex(hash(i, id))))").alias("text"))
+    index = decontamination.stored(decontamination.build_index(texts), "word-index", large_rows=True).coalesce(1)
+    sizes = [r.size for r in map_arrow(index, lambda batch: [pa.RecordBatch.from_arrays(
+        [pa.array([batch.nbytes])], names=["size"])], "size long").collect()]
+    assert sum(sizes) > 30_000_000 and max(sizes) < 12_000_000
+
+
 def brute_near(text, phrase, tolerance):
     """Whether some start has every word of the phrase within ``tolerance`` of its place."""
     found = decontamination.words_of(text.encode())

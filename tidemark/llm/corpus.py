@@ -36,6 +36,7 @@ def map_arrow(df: DataFrame, fn: Callable[[pa.RecordBatch], Iterable[pa.RecordBa
     """``mapInArrow`` of a function over single batches, with the result cast to ``schema``."""
     from pyspark.sql.pandas.types import to_arrow_schema
     target = to_arrow_schema(T._parse_datatype_string(schema))
+    prepare(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

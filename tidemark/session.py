@@ -46,11 +46,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
 
 _SHIPPED: set[str] = set()
 
+# Rows pass between the JVM and Python in batches of about this size. Each task holds a batch several times
+# over, and rows of megabytes fill whatever size is allowed.
+BATCH_CONF, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
+
 
 def prepare(spark: SparkSession) -> None:
-    """What every job needs of its session: months, days and ticks in UTC, and the package on workers."""
+    """What every job needs of its session: months, days and ticks in UTC, small batches, and the package on workers.
+
+    A size of batches that the session sets itself is kept.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, str(BATCH_BYTES))
     ship_package(spark)
 
 
