@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import forest as fr
+from tidemark.operators.features import normal_core_by_zone
 from tidemark.operators.quantiles import exact_quantiles
 
 
@@ -158,3 +159,11 @@ def test_quantiles_equal_percentiles(spark):
         got = {r.k: r.q for r in exact_quantiles(df, "k", "x", share, "q").collect()}
         want = {r.k: r.q for r in df.where("x is not null").groupBy("k").agg(F.percentile("x", F.lit(share)).alias("q")).collect()}
         assert got == want
+
+
+def test_zone_features_are_stored_before_their_core_is_taken(spark):
+    rows = [("a", 1, 1, 0.1, 0.2, 0.3), ("a", 2, 1, 2.0, 0.0, 0.0), ("b", 3, 1, 5.0, 0.0, 0.0), (None, 4, 1, 0.0, 0.0, 0.0)]
+    core = normal_core_by_zone(spark.createDataFrame(
+        rows, "zone_key string, btl_cnt long, month int, temp_z double, sal_z double, oxygen_z double"))
+    assert sorted(r.btl_cnt for r in core.collect()) == [1, 3]  # zone b has no core and keeps its row
+    assert core.inputFiles()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.scoring import training_z
 from tidemark.operators.baselines import STAT_COLUMNS
 from tidemark.operators.joins import broadcast_if_small
+from tidemark.session import cut_lineage
 
 Z_COLUMNS = ["temp_z", "sal_z", "oxygen_z"]
 # Absolute z-score limits of the normal core: global model and zone models.
@@ -63,8 +64,11 @@ def normal_core(features: DataFrame, limit: float = GLOBAL_CORE_LIMIT, check: bo
 
 
 def normal_core_by_zone(features: DataFrame, limit: float = ZONE_CORE_LIMIT) -> DataFrame:
-    """Per zone, its core (all |z| within ``limit``); a zone with an empty core keeps all rows."""
-    f = features.withColumn("_core", _in_core(limit))
-    has = f.groupBy("zone_key").agg(F.bool_or("_core").alias("_has"))  # one row per zone
+    """Per zone, its core (all |z| within ``limit``); a zone with an empty core keeps all rows.
+
+    The features are stored first, since they are read twice and take long to compute.
+    """
+    f = cut_lineage(features).withColumn("_core", _in_core(limit))
+    has = cut_lineage(f.groupBy("zone_key").agg(F.bool_or("_core").alias("_has")))  # one row per zone
     return (f.join(broadcast_if_small(has), "zone_key").where(F.col("_core") | ~F.col("_has"))
             .drop("_core", "_has"))

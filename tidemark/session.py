@@ -100,20 +100,16 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the shared folder."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base + "/rdd-checkpoints")
-    return base
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a job (never reused or cleared)."""
     return f"{shared_dir(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df):
-    """Materialise ``df`` reliably in the shared checkpoint folder and return the short-lineage copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written once to the shared folder and read back, with a short lineage.
+
+    It is stored by column, so steps that go through it again and again read only what they need.
+    """
+    path = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
