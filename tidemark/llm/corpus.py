@@ -43,6 +43,7 @@ def map_arrow(df: DataFrame, fn: Callable[[pa.RecordBatch], Iterable[pa.RecordBa
             for out in fn(batch):
                 yield pa.RecordBatch.from_arrays(
                     [column.cast(field.type) for column, field in zip(out.columns, target)], schema=target)
+        pa.default_memory_pool().release_unused()  # the worker stays while other steps need the memory
 
     return df.mapInArrow(run, schema)
 
