@@ -69,6 +69,19 @@ def test_expanded_zone_square(spark):
     assert other.source == "global" and other.radius_deg_used is None
 
 
+def optimized(df):
+    """The optimized plan's text, which shows how often a costly step runs for each row."""
+    return df._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_cast_time_is_taken_apart_once(spark):
+    casts = spark.createDataFrame([("3/1/1949", "10:20:30")], "d string, t string").repartition(2)
+    parsed = casts.select(cleaning.parse_cast_time(F.col("d"), F.col("t")).alias("ts")).where("ts is not null")
+    # Once for the filter and once for the result.
+    assert sum(optimized(parsed).count(name) for name in ("rlike", "regexp_extract(", "split(")) <= 4
+    assert parsed.first().ts == dt.datetime(1949, 3, 1, 10, 20, 30)
+
+
 def test_box_and_nearest_zone(spark):
     z = spark.createDataFrame(ZONES, ZONE_SCHEMA)
     pt = spark.createDataFrame([(1, 32.60, -117.20), (2, None, -117.2), (3, 40.0, -120.0)],

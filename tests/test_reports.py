@@ -138,6 +138,20 @@ def test_scorer_agreement_with_the_rule_itself(spark, small_dir):
     assert rows and all(r["forest_" + r.rule_label.lower()] == r.readings for r in rows)
 
 
+def test_forests_get_only_the_columns_they_need(spark, small_dir, monkeypatch):
+    seen = []
+
+    def scorer(df):
+        seen.append(set(df.columns))
+        return df
+
+    monkeypatch.setattr(models, "forest_scorer", lambda spark, data_dir: scorer)
+    own = reports.scorer_agreement(spark, small_dir)
+    assert sorted(map(str, own.collect())) == sorted(map(str, reports.scorer_agreement(spark, small_dir, scorer).collect()))
+    assert {"temp_z", "sal_z", "oxygen_z"} < seen[0] and not {"zone", "station_lat", "arrived_at"} & seen[0]
+    assert {"zone", "station_lat", "arrived_at"} < seen[1]
+
+
 def test_buffer_snapshots_hold_the_latest_readings(spark, small_dir):
     got = {r.device_id: [x.event_time for x in r.readings] for r in streams.stream_buffer_snapshot(spark, small_dir)
            .collect()}

@@ -28,15 +28,17 @@ def parse_cast_time(date_col, time_col):
     matched against an anchored pattern and the fields are range-checked before
     ``try_make_timestamp_ntz`` rejects calendar-impossible days.
     """
-    text = F.concat_ws(" ", date_col, F.coalesce(time_col, F.lit("00:00:00")))
-    text = F.when(date_col.isNull(), F.lit(None).cast("string")).otherwise(text)
-    part = [F.regexp_extract(text, _STAMP, i) for i in range(1, 7)]
-    ok = text.rlike(_STAMP)
-    month, day, year, hour, minute, second = [p.try_cast("int") for p in part]
-    valid = ok & month.between(1, 12) & day.between(1, 31) & hour.between(0, 23) \
-        & minute.between(0, 59) & second.between(0, 59)
-    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
-    return F.when(valid, stamp)
+    text = F.concat(date_col, F.lit(" "), F.coalesce(time_col, F.lit("00:00:00")))
+    fields = F.when(text.rlike(_STAMP), F.split(text, "[/ :]").try_cast("array<int>"))
+
+    def stamp(f):
+        month, day, year, hour, minute, second = [f[i] for i in range(6)]
+        valid = month.between(1, 12) & day.between(1, 31) & hour.between(0, 23) \
+            & minute.between(0, 59) & second.between(0, 59)
+        return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")))
+
+    # As the argument of a function, the fields are taken from the text once, not at each of their uses.
+    return F.transform(F.array(fields), stamp)[0]
 
 
 def first_cast_lines(casts: DataFrame) -> DataFrame:

@@ -233,8 +233,9 @@ class Forest:
         batches = []
         for start in range(0, len(x), BATCH_ROWS):
             rows = x[order[start:start + BATCH_ROWS]]
-            ranks = np.argsort(rows, axis=0, kind="stable")
-            batches.append((start, np.take_along_axis(rows, ranks, 0).T.copy(), np.argsort(ranks, axis=0).T.copy()))
+            ranks = np.argsort(rows[:, 1:], axis=0, kind="stable")
+            ordered = [rows[:, 0].copy(), *np.take_along_axis(rows[:, 1:], ranks, 0).T.copy()]
+            batches.append((start, ordered, [None, *np.argsort(ranks, axis=0).T.copy()]))  # the first is in place
         total = np.zeros(len(x))
         for low, high, paths in self._boxes():
             cuts = [np.unique(bounds[bounds < np.inf]) for bounds in high.T]
@@ -246,11 +247,12 @@ class Forest:
                 table[tuple(map(slice, first, end))] = path
             steps = [np.arange(n) * (stride // table.itemsize) for n, stride in zip(sizes, table.strides)]
             for start, ordered, places in batches:
-                cell = np.zeros(ordered.shape[1], np.int64)
+                cell = np.zeros(len(ordered[0]), np.int64)
                 for values, place, cut, step in zip(ordered, places, cuts, steps):
                     edges = np.concatenate([[0], values.searchsorted(cut, "right"), [len(values)]])
-                    cell += np.repeat(step, edges[1:] - edges[:-1])[place]
-                total[start:start + len(cell)] += table.ravel()[cell]
+                    cells = np.repeat(step, edges[1:] - edges[:-1])
+                    cell += cells if place is None else cells.take(place)
+                total[start:start + len(cell)] += table.ravel().take(cell)
         sums = np.empty(len(x))
         sums[order] = total
         return sums

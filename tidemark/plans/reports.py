@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import cleaning, reports as rp
 from tidemark.operators import telemetry as tm
 from tidemark.operators.baselines_io import load_zone_baselines, normalize_baselines
+from tidemark.operators.forest import FEATURES
 from tidemark.operators.zones import box_members
 from tidemark.plans import devices, live, models, offline, series, serving
 from tidemark.sources.tables import Tables
@@ -21,8 +22,15 @@ def zone_risk(spark: SparkSession, data_dir: str, base_health: float = 100.0,
 
 
 def scorer_agreement(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
-    """Where another scorer (the stored forests by default) labels live readings otherwise than the rule."""
-    return rp.scorer_agreement(live.scored_by_zone(spark, data_dir), scorer or models.forest_scorer(spark, data_dir))
+    """Where another scorer (the stored forests by default) labels live readings otherwise than the rule.
+
+    A caller's scorer gets the readings with all their columns, the forests only those that they need.
+    """
+    scored = live.scored_by_zone(spark, data_dir)
+    if scorer is None:
+        scored = scored.select("reading_id", "zone_key", *FEATURES, "anomaly_score", "anomaly_label")
+        scorer = models.forest_scorer(spark, data_dir)
+    return rp.scorer_agreement(scored, scorer)
 
 
 def prompt_table(spark: SparkSession, data_dir: str) -> DataFrame:
