@@ -82,6 +82,13 @@ def test_cast_time_is_taken_apart_once(spark):
     assert parsed.first().ts == dt.datetime(1949, 3, 1, 10, 20, 30)
 
 
+def test_nearest_zone_is_searched_for_once(spark):
+    points = spark.createDataFrame([(1, 32.66, -117.24), (2, 50.0, -117.24)], "btl_cnt long, station_lat double, station_lon double")
+    near = zones.nearest_zone(points, spark.createDataFrame(ZONES, ZONE_SCHEMA))
+    assert optimized(near).count("array_min(") == 1
+    assert [(r.btl_cnt, r.zone_key) for r in near.collect()] == [(1, "point-loma")]
+
+
 def test_box_and_nearest_zone(spark):
     z = spark.createDataFrame(ZONES, ZONE_SCHEMA)
     pt = spark.createDataFrame([(1, 32.60, -117.20), (2, None, -117.2), (3, 40.0, -120.0)],

@@ -96,8 +96,8 @@ def nearest_zone(df: DataFrame, zones: DataFrame, max_dist: float = NEAREST_MAX_
                                                          z["zone_order"].alias("zone_order"),
                                                          z["zone_key"].alias("zone_key")))
     best = F.array_min(F.filter(cands, lambda s: s["distance"] < F.lit(d)))
-    out = rows.join(zc, ["_clat", "_clon"], "inner").withColumn("_best", best)
-    out = out.where(F.col("_best").isNotNull())
+    # Exploding drops rows without a zone; a filter would search for each row's zone a second time.
+    out = rows.join(zc, ["_clat", "_clon"], "inner").withColumn("_best", F.explode(F.array_compact(F.array(best))))
     return out.withColumn("zone_key", F.col("_best.zone_key")) \
               .withColumn("distance", F.col("_best.distance")) \
               .drop("_clat", "_clon", "_zs", "_best")
