@@ -96,6 +96,16 @@ def test_positions_in_even_buckets(spark):
     assert got == {i: n for n, (_, i) in enumerate(sorted((t, i) for i, t in enumerate(times)))}
 
 
+def test_even_buckets_are_found_by_a_binary_search(spark):
+    df = spark.range(64).select(F.timestamp_seconds("id").alias("t"))
+    bucket = even_buckets(df, "t", rows=1)
+    assert "lambda" not in str(bucket)  # no comparison with every bound
+    rows = df.unionByName(spark.sql("select cast(null as timestamp) as t")).select("t", bucket.alias("b")).collect()
+    found = [r.b for r in sorted(rows, key=lambda r: (r.t is not None, r.t))]
+    assert found == sorted(found) and found[0] == 0 and len(set(found)) >= 60  # no time comes first
+    assert [r.b for r in rows if r.t is None] == [0]
+
+
 def test_prompts_hold_their_evidence(spark, small_dir):
     prompts = live.alert_prompts(spark, small_dir)
     assert prompts.count() == live.alert_records(spark, small_dir).count() > 0

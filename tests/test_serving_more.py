@@ -21,6 +21,26 @@ def test_forest_scored_stream_equals_batch_scoring(spark, small_dir):
     assert got.where(F.col("zone_key").isin(list(zone_models)) & (F.col("model_key") != F.col("zone_key"))).isEmpty()
 
 
+def test_forests_do_not_move_the_scores_that_they_replace(spark, monkeypatch):
+    seen, raw_scores = [], fr.raw_scores
+
+    def scores(forests, rows):
+        seen.append(set(rows.columns))
+        return raw_scores(forests, rows)
+
+    rows = spark.range(50).select(
+        F.lit("global").alias("model_key"), F.col("id").alias("row_key"),
+        *[(F.pmod(F.xxhash64("id", F.lit(c)), F.lit(1000)) / 1000).alias(c) for c in fr.FEATURES])
+    scorer = models.scorer_of(spark, *fr.fit_forests(rows, 3, 0.25))
+    monkeypatch.setattr(fr, "raw_scores", scores)
+    ruled = rows.select("row_key", F.lit("a").alias("zone_key"), *fr.FEATURES, F.lit(9.0).alias("anomaly_score"),
+                        F.lit("none").alias("anomaly_label"), F.lit(None).cast("boolean").alias("is_anomaly"))
+    got = scorer(ruled).collect()
+    assert not {"anomaly_score", "anomaly_label", "is_anomaly", "offset"} & seen[0]
+    assert len(got) == 50 and all(r.anomaly_score < 1 and r.anomaly_label != "none" and r.model_key == "global" for r in got)
+    assert all(r.is_anomaly == (r.anomaly_score < -0.05) for r in got)
+
+
 def test_current_baseline_without_state_uses_clock_month(spark, small_dir):
     row = live.current_baseline(spark, small_dir, as_of="2000-03-15 12:00:00").collect()
     assert len(row) == 1 and row[0].zone_key is None and row[0].month == 3

@@ -78,6 +78,11 @@ def test_scored_stream_equals_batch(spark, small_dir, live_run):
     assert rejects.count() + got.count() == n_all
 
 
+def test_a_batch_stores_the_changes_of_its_state_only(live_run, scratch):
+    state = os.path.join(scratch, "live-ck", "state")
+    assert glob.glob(f"{state}/0/*/1*.changelog") and not glob.glob(f"{state}/0/*/1*.zip")
+
+
 def test_rejects_and_late_counts_match_sql(spark, small_dir, live_run):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")

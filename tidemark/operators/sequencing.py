@@ -36,7 +36,16 @@ def even_buckets(df: DataFrame, time: str, rows: int = BUCKET_ROWS) -> Column:
         return F.lit(0)
     parts = -(-n // rows)
     bounds = df.agg(F.percentile_approx(t, [i / parts for i in range(1, parts)], 100 * parts)).first()[0]
-    return F.size(F.filter(F.array(*[F.lit(b) for b in sorted(set(bounds))]), lambda b: b <= t))
+    bounds = sorted(set(bounds))
+
+    def passed(first: int, last: int) -> Column:
+        """How many bounds ``t`` has reached, if they are ``first`` to ``last``: a binary search."""
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(t >= bounds[middle], passed(middle + 1, last)).otherwise(passed(first, middle))
+
+    return passed(0, len(bounds))
 
 
 def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], null_keys: bool = False) -> DataFrame:

@@ -130,10 +130,10 @@ def scorer_of(spark: SparkSession, nodes: DataFrame, meta: DataFrame):
 
     def score(df: DataFrame) -> DataFrame:
         zones = broadcast_if_small(keys.select(F.col("model_key").alias("_mk")))
-        r = df.join(zones, F.col("zone_key") == F.col("_mk"), "left")
+        r = df.drop("anomaly_score", "anomaly_label", "is_anomaly")  # all replaced
+        r = r.join(zones, F.col("zone_key") == F.col("_mk"), "left")
         r = r.withColumn("model_key", F.coalesce(F.col("_mk"), F.lit("global"))).drop("_mk")
-        r = r.join(broadcast_if_small(keys), "model_key", "left")
-        scored = fr.raw_scores(forests, r)
+        scored = fr.raw_scores(forests, r).join(broadcast_if_small(keys), "model_key", "left")
         s = scored.withColumn("anomaly_score", F.col("raw_score") - F.col("offset")).drop("raw_score", "offset")
         return (s.withColumn("anomaly_label", severity_label("anomaly_score"))
                  .withColumn("is_anomaly", is_anomaly("anomaly_score")))

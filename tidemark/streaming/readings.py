@@ -79,6 +79,11 @@ class ScoreBatch:
     def _write(self, df: DataFrame, name: str, epoch: int, fmt: str = "parquet") -> None:
         logs.write_epoch(df, f"{self.out_dir}/{name}", epoch, fmt)
 
+    def _store(self, df: DataFrame, name: str, epoch: int) -> DataFrame:
+        """Writes ``df`` and returns it as stored, so that what follows from it reads the columns it needs."""
+        self._write(df, name, epoch)
+        return df.sparkSession.read.schema(df.schema).parquet(f"{self.out_dir}/{name}/epoch={epoch}")
+
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         """Scores readings that arrive for the first time, each once, and commits all tables together."""
         spark = batch.sparkSession
@@ -86,7 +91,6 @@ class ScoreBatch:
             return  # stored before a failure
         base = ((logs.read_manifest(spark, self.out_dir, epoch - 1) or {}).get("state") or {}).get("seq", 0)
         b = batch.withColumn("reason", reject_reason(batch)).persist()
-        scored = None
         try:
             rejected = b.where(F.col("reason").isNotNull())
             self._write(rejected, REJECTS, epoch)
@@ -98,31 +102,31 @@ class ScoreBatch:
             else:
                 scored = rd.score_global(good, self.global_rows)
                 scored = scored if self.scorer is None else self.scorer(scored)
-            scored = scored.persist()
             # Rejected readings have arrived, so streams that read this table must see how new they are.
             mark = rejected.agg(F.max("ts").alias("ts")).where(F.col("ts").isNotNull())
-            self._write(scored.unionByName(mark, allowMissingColumns=True), SCORED_TABLE, epoch)
-            logged = scored.where(F.col("anomaly_score").isNotNull())
-            numbered = positions(logged, [], ["arrived_at", "reading_id"], even_buckets(logged, "arrived_at"), "seq",
-                                 base + 1)
-            self._write(numbered.select(*LOG_COLUMNS), READINGS_LOG, epoch)
-            alerts = alert_log_rows(rd.alert_records(scored))
-            self._write(alerts, ALERTS_LOG, epoch)
-            archive = alerts.select(F.to_json(F.struct(F.col("reading_id").alias("alert_id"),
-                                                       F.col("raw_payload").alias("payload"))).alias("value"))
-            self._write(archive, PAYLOADS, epoch, fmt="text")
-            tables = {name: {} for name in (SCORED_TABLE, REJECTS, LATE, READINGS_LOG, ALERTS_LOG)}
-            logs.commit(spark, self.out_dir, epoch, tables | {PAYLOADS: {"fmt": "text"}}, {"seq": base + logged.count()})
+            scored = self._store(scored.unionByName(mark, allowMissingColumns=True), SCORED_TABLE, epoch)
         finally:
-            for df in (scored, b):
-                if df is not None:
-                    df.unpersist()
+            b.unpersist()
+        logged = scored.where(F.col("anomaly_score").isNotNull())  # the mark has no score either
+        numbered = positions(logged, [], ["arrived_at", "reading_id"], even_buckets(logged, "arrived_at"), "seq", base + 1)
+        self._write(numbered.select(*LOG_COLUMNS), READINGS_LOG, epoch)
+        alerts = self._store(alert_log_rows(rd.alert_records(scored)), ALERTS_LOG, epoch)
+        archive = alerts.select(F.to_json(F.struct(F.col("reading_id").alias("alert_id"),
+                                                   F.col("raw_payload").alias("payload"))).alias("value"))
+        self._write(archive, PAYLOADS, epoch, fmt="text")
+        tables = {name: {} for name in (SCORED_TABLE, REJECTS, LATE, READINGS_LOG, ALERTS_LOG)}
+        logs.commit(spark, self.out_dir, epoch, tables | {PAYLOADS: {"fmt": "text"}}, {"seq": base + logged.count()})
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:
-    """State of new streams goes to local disk and the checkpoint folder instead of executor memory."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """State of new streams goes to local disk and the checkpoint folder instead of executor memory.
+
+    Batches store their changes only, and write keys without looking them up again to count them.
+    """
+    store = "spark.sql.streaming.stateStore"
+    spark.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set(f"{store}.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def score_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, zone_rows: DataFrame,
